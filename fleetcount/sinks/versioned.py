@@ -1,0 +1,111 @@
+"""Versioned Parquet tables for the readings store.
+
+Plain Parquet has no transactions, so every change is written to a new folder and only
+then recorded in a small Parquet log (``_log``).  Readers see the latest snapshot plus
+the increments appended after it; a writer that dies mid-way leaves an unlisted folder
+and the table unchanged.  Each log entry carries the highest id ever issued, so deleted
+ids are never reused, and an optional stream epoch, so a replayed micro-batch is
+recognised and written at most once.  One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetcount import schemas
+from fleetcount.operators.listing import with_day
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), False),
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("path", T.StringType(), False),
+    T.StructField("max_issued_id", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("written_at", T.TimestampType(), False),
+])
+
+
+class VersionedReadings:
+    """A readings table kept as versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
+
+    # -- log -----------------------------------------------------------------------------
+    def log(self) -> list:
+        try:
+            return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect(), key=lambda r: r.version)
+        except Exception as err:  # no log yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+
+    def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None, rows: int | None) -> int:
+        entries = self.log()
+        version = (entries[-1].version + 1) if entries else 1
+        row = (version, kind, path, max_issued_id, epoch, rows, datetime.now(timezone.utc))
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
+
+    def current_entries(self) -> list:
+        entries = self.log()
+        last_snapshot = max((i for i, e in enumerate(entries) if e.kind == "snapshot"), default=None)
+        return [] if last_snapshot is None else entries[last_snapshot:]
+
+    def max_issued_id(self) -> int | None:
+        values = [e.max_issued_id for e in self.log() if e.max_issued_id is not None]
+        return max(values) if values else None
+
+    def committed_epochs(self) -> set[int]:
+        return {e.epoch for e in self.log() if e.epoch is not None}
+
+    def exists(self) -> bool:
+        return bool(self.current_entries())
+
+    # -- read ----------------------------------------------------------------------------
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        """The current rows (five reading columns).  ``before_epoch`` hides increments of that
+        stream epoch and later ones, so a replayed micro-batch sees the table as it was."""
+        parts = None
+        for entry in self.current_entries():
+            if before_epoch is not None and entry.epoch is not None and entry.epoch >= before_epoch:
+                continue
+            part = self.spark.read.parquet(entry.path).select(*schemas.READING_COLUMNS)
+            parts = part if parts is None else parts.unionByName(part)
+        if parts is None:
+            return self.spark.createDataFrame([], schemas.READINGS)
+        return parts
+
+    # -- write ---------------------------------------------------------------------------
+    def adopt(self, path: str, max_issued_id: int | None) -> int:
+        """Register existing readings files (e.g. the operational export) as the first snapshot, without copying."""
+        return self._record("snapshot", path, max_issued_id, None, None)
+
+    def _write(self, rows: DataFrame, name: str) -> str:
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        with_day(rows).write.mode("errorifexists").partitionBy("day").parquet(path)
+        return path
+
+    def write_snapshot(self, rows: DataFrame, max_issued_id: int | None) -> int:
+        """Write the whole table as a new version, partitioned by UTC day."""
+        return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id, None, None)
+
+    def append(self, rows: DataFrame, max_issued_id: int | None, epoch: int | None = None) -> int | None:
+        """Add rows as a new version; a stream epoch already in the log is skipped."""
+        if epoch is not None and epoch in self.committed_epochs():
+            return None
+        path = self._write(rows, "append")
+        return self._record("append", path, max_issued_id, epoch, None)
+
+
+def highest_id(readings: DataFrame) -> int | None:
+    """The largest id in a readings DataFrame (a single aggregate row)."""
+    return readings.agg(F.max("id")).first()[0]
