@@ -7,3 +7,15 @@ readings table answers the dashboard's ridership questions.  Every step is a pla
 """
 
 __all__ = ["session", "schemas"]
+
+
+def _ship_by_value() -> None:
+    """Pickle fleetcount's functions by value, so Python workers need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

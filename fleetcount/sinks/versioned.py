@@ -31,6 +31,9 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+_STORED = T.StructType(schemas.READINGS.fields + [T.StructField("day", T.DateType())])
+
+
 class VersionedReadings:
     """A readings table kept as versions under ``root``."""
 
@@ -78,7 +81,7 @@ class VersionedReadings:
         for entry in self.current_entries():
             if before_epoch is not None and entry.epoch is not None and entry.epoch >= before_epoch:
                 continue
-            part = self.spark.read.parquet(entry.path).select(*schemas.READING_COLUMNS)
+            part = self.spark.read.schema(_STORED).parquet(entry.path).select(*schemas.READING_COLUMNS)
             parts = part if parts is None else parts.unionByName(part)
         if parts is None:
             return self.spark.createDataFrame([], schemas.READINGS)
@@ -94,6 +97,11 @@ class VersionedReadings:
         with_day(rows).write.mode("errorifexists").partitionBy("day").parquet(path)
         return path
 
+    def _empty_path(self) -> str:
+        path = f"{self.root}/empty-{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame([], _STORED).write.mode("errorifexists").parquet(path)
+        return path
+
     def write_snapshot(self, rows: DataFrame, max_issued_id: int | None) -> int:
         """Write the whole table as a new version, partitioned by UTC day."""
         return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id, None, None)
@@ -102,6 +110,8 @@ class VersionedReadings:
         """Add rows as a new version; a stream epoch already in the log is skipped."""
         if epoch is not None and epoch in self.committed_epochs():
             return None
+        if rows.isEmpty():
+            return self._record("append", self._empty_path(), max_issued_id, epoch, 0)
         path = self._write(rows, "append")
         return self._record("append", path, max_issued_id, epoch, None)
 
