@@ -8,6 +8,8 @@ de-duplication of individuals is attempted.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,50 +58,62 @@ def detect_objects(images: DataFrame, detector_factory=MarkerDetector, keys: lis
     return map_rows(images, one, schema, setup=detector_factory)
 
 
-VOLUMES = T.StructType([
+COUNTED = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
+    T.StructField("record_time", T.TimestampType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("bus_id", T.IntegerType()),
+    T.StructField("route", T.IntegerType()),
     T.StructField("volume", T.IntegerType()),
     T.StructField("error", T.StringType()),
+    T.StructField("volume_message", T.StringType()),
 ])
 
 
+def volume_message(raw: bytes, volume: int) -> str:
+    """The volume message: the camera message's keys in their original order without the
+    frame payloads (the privacy boundary), then ``volume``."""
+    doc = json.loads(bytes(raw).decode("utf-8"))
+    out = {k: v for k, v in doc.items() if k not in ("frames", "frame")}
+    out.pop("volume", None)
+    out["volume"] = volume
+    return json.dumps(out)
+
+
 def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_id: int = 0,
                      max_bytes: int = codecs.MAX_DECODED_BYTES) -> DataFrame:
     """Per valid camera message: unpack every frame, detect, count persons per frame and take
     the largest count (0 for a message with no frames).  If any frame fails to unpack, the
     message gets error and a null volume, since a maximum over the rest could undercount.
+    ``volume_message`` is the outgoing volume message text for counted messages.
 
-    Decoding, detection and the maximum happen inside one task per message, so pixels are
-    never shuffled; the result joins back to the message fields without a shuffle.
+    Decoding, detection and the maximum happen inside one task per message and the message
+    fields ride along, so pixels are never shuffled and no join is needed afterwards.  The
+    same function serves batch jobs and streams.
     """
-    valid = parsed.where(F.col("reason").isNull())
+    valid = parsed.where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route", "frames", "value")
     limit_arrow_batches(parsed.sparkSession)
+    carried = ("topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route")
 
     def one(row, detector):
-        base = {"topic": row["topic"], "partition": row["partition"], "offset": row["offset"]}
+        base = {k: row[k] for k in carried}
         images = []
         for text in row["frames"]:
             try:
                 images.append(codecs.unpack_literal(text, max_bytes=max_bytes))
             except codecs.FrameError as err:
-                yield {**base, "volume": None, "error": f"frame_{len(images)}:{err}"}
+                yield {**base, "volume": None, "error": f"frame_{len(images)}:{err}", "volume_message": None}
                 return
         if getattr(detector, "channels", "RGB") == "BGR":
             images = [i[:, :, ::-1] for i in images]
         counts = [person_count(b, class_id) for b in detector.detect(images)] if images else []
-        yield {**base, "volume": max(counts, default=0), "error": None}
-
-    counted = map_rows(valid.select("topic", "partition", "offset", "frames"), one, VOLUMES, setup=detector_factory)
-    return counted
-
+        volume = max(counts, default=0)
+        yield {**base, "volume": volume, "error": None, "volume_message": volume_message(row["value"], volume)}
 
-def with_volumes(parsed: DataFrame, counted: DataFrame) -> DataFrame:
-    """Message fields beside their volume (a join on the message key)."""
-    fields = parsed.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route")
-    return fields.join(counted, ["topic", "partition", "offset"])
+    return map_rows(valid, one, COUNTED, setup=detector_factory)
 
 
 def count_persons(detections: DataFrame, class_id: int = 0) -> DataFrame:

@@ -77,9 +77,8 @@ def export_frames(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def count_passengers(spark: SparkSession, folder: str, detector_factory=MarkerDetector) -> DataFrame:
-    parsed = _camera(spark, folder).persist()
-    counted = occupancy.count_passengers(parsed, detector_factory)
-    return occupancy.with_volumes(parsed, counted).select(
+    counted = occupancy.count_passengers(_camera(spark, folder), detector_factory)
+    return counted.select(
         "partition", "offset", "timestamp", "bus_id", "route", "volume", "error")
 
 
