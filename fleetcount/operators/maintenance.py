@@ -44,43 +44,48 @@ def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[st
     """Admit incoming rows whose (bus_id, timestamp) is new to the table and to earlier
     incoming rows (by ``order_cols``); the stored row always wins.
 
-    Returns (admitted, rejects).  rejects has the incoming row, reason ("duplicate_incoming"
-    or "exists") and the clashing key: the winning incoming row or the stored reading id.
-    The earliest row per key comes from a hash aggregate (map-side combine, so a hot key
-    costs one row per task); the stored table is probed with a single left join.
+    Returns (admitted, rejects).  rejects has the incoming row, reason ("exists" or
+    "duplicate_incoming") and the clashing key: the stored reading id or the winning
+    incoming row.  The earliest row per key comes from a hash aggregate (combined map-side,
+    so even a key holding a third of the rows costs one row per task before the shuffle);
+    the incoming rows then meet the winners and the stored keys in two joins on the same
+    key, so the incoming side is shuffled once.  The decision is persisted once and split.
     """
-    winner = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_winner")
-    winners = incoming.groupBy(*KEY).agg(winner)
-    tagged = incoming.join(winners, KEY)
-    is_winner = F.struct(*[F.col(c) for c in order_cols]) == F.col("_winner")
-    dup = tagged.where(~is_winner).select(
-        *incoming.columns, F.lit("duplicate_incoming").alias("reason"),
-        F.to_json(F.col("_winner")).alias("clashes_with"))
-    first = tagged.where(is_winner).drop("_winner")
+    incoming = incoming.persist()
+    winners = incoming.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_winner"))
     stored = readings.select(*KEY, F.col("id").alias("_stored_id"))
-    probed = first.join(stored, KEY, "left")
-    admitted = probed.where(F.col("_stored_id").isNull()).drop("_stored_id")
-    exists = probed.where(F.col("_stored_id").isNotNull()).select(
-        *incoming.columns, F.lit("exists").alias("reason"),
-        F.concat(F.lit('{"id":'), F.col("_stored_id").cast("string"), F.lit("}")).alias("clashes_with"))
-    return admitted, dup.unionByName(exists)
-
-
-def append_readings(readings: DataFrame, admitted: DataFrame, max_issued_id: int | None) -> tuple[DataFrame, DataFrame]:
-    """Give admitted rows new ids above every id issued so far.  Returns (new_rows, table)."""
+    tagged = incoming.join(winners, KEY).join(stored, KEY, "left")
+    is_winner = F.struct(*[F.col(c) for c in order_cols]) == F.col("_winner")
+    decided = tagged.select(
+        *incoming.columns,
+        F.when(F.col("_stored_id").isNotNull(), F.lit("exists"))
+        .when(~is_winner, F.lit("duplicate_incoming")).alias("reason"),
+        F.when(F.col("_stored_id").isNotNull(), F.concat(F.lit('{"id":'), F.col("_stored_id").cast("string"), F.lit("}")))
+        .when(~is_winner, F.to_json(F.col("_winner"))).alias("clashes_with"),
+    ).persist()
+    admitted = decided.where(F.col("reason").isNull()).drop("reason", "clashes_with")
+    rejects = decided.where(F.col("reason").isNotNull())
+    return admitted, rejects
+
+
+def append_readings(readings: DataFrame, admitted: DataFrame, max_issued_id: int | None) -> tuple[DataFrame, DataFrame, int | None]:
+    """Give admitted rows new ids above every id issued so far.
+
+    Returns (new_rows, table, last_issued_id)."""
     base = admitted.select(*[c for c in schemas.READING_COLUMNS if c != "id"])
-    numbered = assign_new_ids(base, max_issued_id, KEY).select(*schemas.READING_COLUMNS)
-    return numbered, readings.select(*schemas.READING_COLUMNS).unionByName(numbered)
+    numbered, last = assign_new_ids(base, max_issued_id, KEY)
+    numbered = numbered.select(*schemas.READING_COLUMNS)
+    return numbered, readings.select(*schemas.READING_COLUMNS).unionByName(numbered), last
 
 
 def ingest_submissions(readings: DataFrame, submissions: DataFrame, max_issued_id: int | None,
-                       time_source: str = "capture") -> tuple[DataFrame, DataFrame, DataFrame]:
+                       time_source: str = "capture") -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
     """Bulk create: validate, drop existing and repeated keys, append with new ids.
 
-    Returns (new_rows, table_after, rejects).  Re-running on the same input adds nothing:
+    Returns (new_rows, table_after, rejects, last_issued_id).  Re-running on the same input adds nothing:
     every key it would add is then already stored.
     """
-    checked = validate_readings(submissions)
+    checked = validate_readings(submissions).persist()
     bad = checked.where(F.col("reason").isNotNull()).select(
         "request_id", "received_at", F.lit(None).cast("int").alias("bus_id"), F.lit(None).cast("int").alias("route"),
         F.lit(None).cast("int").alias("passengers"), F.col("timestamp"),
@@ -88,8 +93,8 @@ def ingest_submissions(readings: DataFrame, submissions: DataFrame, max_issued_i
     valid = checked.where(F.col("reason").isNull()).select(
         "request_id", "received_at", *FIELDS, submission_time(checked, time_source).alias("timestamp"))
     admitted, clashes = enforce_unique(readings, valid, ["request_id"])
-    new_rows, table = append_readings(readings, admitted, max_issued_id)
-    return new_rows, table, bad.unionByName(clashes.select(*bad.columns))
+    new_rows, table, last = append_readings(readings, admitted, max_issued_id)
+    return new_rows, table, bad.unionByName(clashes.select(*bad.columns)), last
 
 
 # -- queued PUT / PATCH / DELETE requests ---------------------------------------------------
@@ -208,16 +213,19 @@ def volumes_to_candidates(volumes: DataFrame) -> DataFrame:
     return valid
 
 
-def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | None
+                 ) -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
     """Add counted volume messages to readings by capture time.
 
     A candidate is dropped when readings, or an earlier candidate (record time, partition,
-    offset), already has its (bus_id, timestamp).  Returns (new_rows, table_after, rejects).
+    offset), already has its (bus_id, timestamp).  Returns (new_rows, table_after, rejects,
+    last_issued_id).
     """
+    volumes = volumes.persist()
     candidates = volumes_to_candidates(volumes)
     admitted, clashes = enforce_unique(readings, candidates, ["record_time", "partition", "offset"])
-    new_rows, table = append_readings(readings, admitted, max_issued_id)
+    new_rows, table, last = append_readings(readings, admitted, max_issued_id)
     rejects = volumes.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", F.lit(None).cast("string").alias("clashes_with")).unionByName(
         clashes.select("topic", "partition", "offset", "reason", "clashes_with"))
-    return new_rows, table, rejects
+    return new_rows, table, rejects, last

@@ -18,8 +18,11 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); overlapping exports repeat rows exactly."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).  Overlapping exports repeat whole rows exactly,
+    so a plain ``distinct`` (a hash aggregate with map-side combining) removes them; a
+    key-only ``dropDuplicates`` would need ``first()`` over the binary value, which falls
+    back to a sort-based aggregate."""
+    return records.distinct()
 
 
 def _text(value: str = "value") -> Column:
@@ -36,17 +39,22 @@ def read_messages(records: DataFrame) -> DataFrame:
         F.make_valid_utf8(_text()).alias("value"))
 
 
-def _json_object(value: str = "value") -> tuple[Column, Column]:
-    """(variant, reason): the value parsed as one JSON object, or null with why not."""
-    text = _text(value)
-    utf8 = F.is_valid_utf8(text)
-    v = F.when(utf8, F.try_parse_json(text))
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
+def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``v``, the value parsed once into a VARIANT when it is UTF-8 text of one JSON
+    object, and ``object_reason`` saying why not otherwise.
+
+    The parse is its own projection, referenced by later steps, so each value is parsed
+    exactly once.  A valid JSON text is an object exactly when it starts with "{".
+    """
+    text = F.col(value).cast("string")
+    utf8 = recs.select("*", F.is_valid_utf8(text).alias("_utf8"))
+    parsed = utf8.select("*", F.when(F.col("_utf8"), F.try_parse_json(F.col(value).cast("string"))).alias("_parsed"))
+    is_object = F.ltrim(F.col(value).cast("string")).startswith("{")
     reason = (F.when(F.col(value).isNull(), F.lit("no_value"))
-              .when(~utf8, F.lit("not_utf8"))
-              .when(v.isNull(), F.lit("not_json"))
+              .when(~F.col("_utf8"), F.lit("not_utf8"))
+              .when(F.col("_parsed").isNull(), F.lit("not_json"))
               .when(~is_object, F.lit("not_an_object")))
-    return F.when(reason.isNull(), v), reason
+    return parsed.select(*recs.columns, F.when(reason.isNull(), F.col("_parsed")).alias("v"), reason.alias("object_reason"))
 
 
 def _timestamp_field(v: Column) -> tuple[Column, Column]:
@@ -71,8 +79,7 @@ def parse_camera_messages(records: DataFrame) -> DataFrame:
     """
     recs = distinct_records(records).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
-    v, not_object = _json_object()
-    parsed = recs.select("*", v.alias("v"), not_object.alias("object_reason"))
+    parsed = with_json_object(recs)
     v = F.col("v")
     route = F.when(variant_has(v, "$.route"), variant_int32(v, "$.route")).otherwise(variant_int32(v, "$.route_id"))
     frames_kind = F.schema_of_variant(F.variant_get(v, "$.frames", "variant"))
@@ -127,8 +134,7 @@ def parse_volume_messages(records: DataFrame) -> DataFrame:
     """
     recs = distinct_records(records).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
-    v, not_object = _json_object()
-    parsed = recs.select("*", v.alias("v"), not_object.alias("object_reason"))
+    parsed = with_json_object(recs)
     v = F.col("v")
     route = F.when(variant_has(v, "$.route"), variant_int32(v, "$.route")).otherwise(variant_int32(v, "$.route_id"))
     ts, _ = _timestamp_field(v)
@@ -148,14 +154,13 @@ def to_documents(records: DataFrame) -> DataFrame:
     """Archive form of any topic: each JSON-object value becomes a document without its
     ``frames``/``frame`` payloads.  Columns: doc_id, topic, partition, offset, record_time,
     doc (JSON text, null when rejected), reason."""
-    recs = distinct_records(records)
-    v, not_object = _json_object()
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    recs = with_json_object(distinct_records(records))
+    fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
     doc = F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("frames", "frame")))
     return recs.select(
         F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-        doc.alias("doc"), not_object.alias("reason"), "value")
+        doc.alias("doc"), F.col("object_reason").alias("reason"), "value")
 
 
 def repeated_messages(records: DataFrame) -> DataFrame:
@@ -186,8 +191,8 @@ def transport_lag_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFr
     ``percentile_approx`` keeps a mergeable sketch per group, so no partition's lags are
     ever gathered in one place; with accuracy 10000 the rank error is at most n/10000.
     """
-    recs = distinct_records(records)
-    v, not_object = _json_object()
+    recs = with_json_object(distinct_records(records))
+    v = F.col("v")
     ts_text = F.when(F.schema_of_variant(F.variant_get(v, "$.timestamp", "variant")) == "STRING",
                      F.try_variant_get(v, "$.timestamp", "string"))
     sent = parse_iso_with_offset(ts_text)

@@ -42,15 +42,18 @@ def enforce_unique(spark: SparkSession, folder: str) -> DataFrame:
     return admitted.select("request_id", "bus_id", "route", "passengers", "timestamp")
 
 
+def _store_new_rows(store: VersionedReadings, new_rows: DataFrame, last_id, rejects: DataFrame, label: str,
+                    epoch: int | None = None) -> None:
+    version = store.append(new_rows, last_id, epoch=epoch, known_empty=(last_id == store.max_issued_id()))
+    rejects.write.parquet(f"{store.root}/_rejects/{label}-{version}")
+
+
 def ingest_submissions(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Bulk create from the submissions table; returns readings after the new version."""
     store = open_store(spark, folder, table_root)
     before, max_id = store.read(), store.max_issued_id()
-    new_rows, _, rejects = maintenance.ingest_submissions(before, read_table(spark, folder, "submissions"), max_id)
-    new_rows = new_rows.persist()
-    store.append(new_rows, _highest(highest_id(new_rows), max_id))
-    new_rows.unpersist()
-    rejects.write.parquet(f"{store.root}/_rejects/ingest-{store.log()[-1].version}")
+    new_rows, _, rejects, last = maintenance.ingest_submissions(before, read_table(spark, folder, "submissions"), max_id)
+    _store_new_rows(store, new_rows, last, rejects, "ingest")
     return store.read()
 
 
@@ -59,8 +62,8 @@ def apply_reading_changes(spark: SparkSession, folder: str, table_root: str | No
     store = open_store(spark, folder, table_root)
     before, max_id = store.read(), store.max_issued_id()
     after, outcomes = maintenance.apply_reading_changes(before, read_table(spark, folder, "reading_changes"))
-    store.write_snapshot(after, max_id)
-    outcomes.write.parquet(f"{store.root}/_outcomes/changes-{store.log()[-1].version}")
+    version = store.write_snapshot(after, max_id)
+    outcomes.write.parquet(f"{store.root}/_outcomes/changes-{version}")
     return store.read()
 
 
@@ -69,9 +72,6 @@ def volumes_to_readings(spark: SparkSession, folder: str, table_root: str | None
     store = open_store(spark, folder, table_root)
     before, max_id = store.read(), store.max_issued_id()
     volumes = messages.parse_volume_messages(read_table(spark, folder, "volume_records"))
-    new_rows, _, rejects = maintenance.load_volumes(before, volumes, max_id)
-    new_rows = new_rows.persist()
-    store.append(new_rows, _highest(highest_id(new_rows), max_id))
-    new_rows.unpersist()
-    rejects.write.parquet(f"{store.root}/_rejects/volumes-{store.log()[-1].version}")
+    new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_id)
+    _store_new_rows(store, new_rows, last, rejects, "volumes")
     return store.read()

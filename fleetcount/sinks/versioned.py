@@ -41,21 +41,27 @@ class VersionedReadings:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._log_cache = None
 
     # -- log -----------------------------------------------------------------------------
     def log(self) -> list:
-        try:
-            return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect(), key=lambda r: r.version)
-        except Exception as err:  # no log yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """Log entries in version order (cached; this object is the only writer)."""
+        if self._log_cache is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception as err:  # no log yet
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            self._log_cache = sorted(rows, key=lambda r: r.version)
+        return self._log_cache
 
     def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None, rows: int | None) -> int:
         entries = self.log()
         version = (entries[-1].version + 1) if entries else 1
         row = (version, kind, path, max_issued_id, epoch, rows, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_cache = None
         return version
 
     def current_entries(self) -> list:
@@ -106,11 +112,13 @@ class VersionedReadings:
         """Write the whole table as a new version, partitioned by UTC day."""
         return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id, None, None)
 
-    def append(self, rows: DataFrame, max_issued_id: int | None, epoch: int | None = None) -> int | None:
-        """Add rows as a new version; a stream epoch already in the log is skipped."""
+    def append(self, rows: DataFrame, max_issued_id: int | None, epoch: int | None = None,
+               known_empty: bool | None = None) -> int | None:
+        """Add rows as a new version; a stream epoch already in the log is skipped.
+        ``known_empty`` spares a Spark job when the caller already knows the row count."""
         if epoch is not None and epoch in self.committed_epochs():
             return None
-        if rows.isEmpty():
+        if known_empty if known_empty is not None else rows.isEmpty():
             return self._record("append", self._empty_path(), max_issued_id, epoch, 0)
         path = self._write(rows, "append")
         return self._record("append", path, max_issued_id, epoch, None)

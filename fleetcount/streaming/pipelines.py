@@ -22,11 +22,8 @@ def _highest(*ids):
     return max(known) if known else None
 
 
-def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_before) -> None:
-    new_rows = new_rows.persist()
-    top = new_rows.agg(F.max("id")).first()[0]
-    store.append(new_rows, _highest(top, max_before), epoch=epoch)
-    new_rows.unpersist()
+def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_before, last) -> None:
+    store.append(new_rows, _highest(last, max_before), epoch=epoch, known_empty=(last == max_before))
 
 
 def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector):
@@ -69,8 +66,8 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
         before = store.read(before_epoch=epoch)
         max_before = store.max_issued_id()
         admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"])
-        new_rows, _ = maintenance.append_readings(before, admitted, max_before)
-        _append_new(store, new_rows, epoch, max_before)
+        new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
+        _append_new(store, new_rows, epoch, max_before, last)
         rejects = messages.rejected_messages(parsed).select("partition", "offset", "reason").unionByName(
             counted.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason"))
         ).unionByName(counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
@@ -107,8 +104,8 @@ def submissions_stream(submissions_stream: DataFrame, store: VersionedReadings,
             return
         before = store.read(before_epoch=epoch)
         max_before = store.max_issued_id()
-        new_rows, _, rejects = maintenance.ingest_submissions(before, batch, max_before, time_source)
-        _append_new(store, new_rows, epoch, max_before)
+        new_rows, _, rejects, last = maintenance.ingest_submissions(before, batch, max_before, time_source)
+        _append_new(store, new_rows, epoch, max_before, last)
         write_epoch(rejects, rejects_root, epoch)
 
     return submissions_stream.writeStream.foreachBatch(load)
@@ -123,8 +120,8 @@ def volume_readings_stream(records_stream: DataFrame, store: VersionedReadings,
         before = store.read(before_epoch=epoch)
         max_before = store.max_issued_id()
         volumes = messages.parse_volume_messages(batch)
-        new_rows, _, rejects = maintenance.load_volumes(before, volumes, max_before)
-        _append_new(store, new_rows, epoch, max_before)
+        new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_before)
+        _append_new(store, new_rows, epoch, max_before, last)
         write_epoch(rejects, rejects_root, epoch)
 
     return records_stream.writeStream.foreachBatch(load)
