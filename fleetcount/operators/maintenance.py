@@ -170,16 +170,18 @@ def _replay_changes(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=_REPLAY_OUT.fieldNames())
 
 
-def apply_reading_changes(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply PUT/PATCH/DELETE requests one at a time in (requested_at, change_id) order.
+def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay PUT/PATCH/DELETE requests one at a time in (requested_at, change_id) order.
 
-    Returns (table_after, outcomes) where outcomes has one row per change with reason null
-    when applied, else not_found, incomplete_put, key_clash or unknown_method.
+    Returns (finals, outcomes).  finals has the final state of every reading a change
+    touched (five columns plus ``deleted``); outcomes has one row per change with reason
+    null when applied, else not_found, incomplete_put, key_clash or unknown_method.
 
     Only readings a change can touch take part in the replay: the targeted ids and the
     readings a change could collide with, i.e. those at the target's timestamp whose
     bus_id some change proposes.  The replay runs per timestamp group, the unit in which
-    changes can interact, so its work scales with the change queue, not the table.
+    changes can interact (timestamps never change), so its work scales with the change
+    queue, not the table.  The replay output is persisted because it is read twice.
     """
     targets = readings.select("id", "timestamp")
     located = changes.join(targets, "id", "left")
@@ -198,11 +200,21 @@ def apply_reading_changes(readings: DataFrame, changes: DataFrame) -> tuple[Data
         F.lit("change").alias("kind"), "id", "bus_id", "route", "passengers", "timestamp", "change_id",
         "requested_at", "method"))
     replayed = replay_in.groupBy("timestamp").applyInPandas(_replay_changes, _REPLAY_OUT).persist()
-    finals = replayed.where((F.col("kind") == "final") & F.col("touched"))
+    finals = replayed.where((F.col("kind") == "final") & F.col("touched")).select(*schemas.READING_COLUMNS, "deleted")
     outcomes = replayed.where(F.col("kind") == "outcome").select("change_id", "id", "reason").unionByName(unknown)
-    kept = readings.join(finals.select("id"), "id", "left_anti")
-    updated = finals.where(~F.col("deleted")).select(*schemas.READING_COLUMNS)
-    return kept.select(*schemas.READING_COLUMNS).unionByName(updated), outcomes
+    return finals, outcomes
+
+
+def with_changes(readings: DataFrame, finals: DataFrame) -> DataFrame:
+    """``readings`` with the touched rows replaced by their final state (deleted ones removed)."""
+    kept = readings.join(finals.select("id"), "id", "left_anti").select(*schemas.READING_COLUMNS)
+    return kept.unionByName(finals.where(~F.col("deleted")).select(*schemas.READING_COLUMNS))
+
+
+def apply_reading_changes(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings table after the change queue, and one outcome per change."""
+    finals, outcomes = change_effects(readings, changes)
+    return with_changes(readings, finals), outcomes
 
 
 def volumes_to_candidates(volumes: DataFrame) -> DataFrame:

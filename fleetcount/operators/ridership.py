@@ -183,7 +183,8 @@ def analytics_page(readings: DataFrame) -> DataFrame:
     route_average: each route's mean to two decimals; peak_hour: "H:00" and its passenger
     sum; top_route: the five busiest routes with their sums and ranks.
     """
-    per_route = readings.groupBy("route").agg(_total().alias("total"), F.count(F.lit(1)).alias("n")).cache()
+    # Used twice; the identical aggregate's shuffle is reused by Spark within the query.
+    per_route = readings.groupBy("route").agg(_total().alias("total"), F.count(F.lit(1)).alias("n"))
     averages = per_route.select(
         F.lit("route_average").alias("section"), F.col("route").cast("string").alias("key"),
         _mean_two_decimals("total", "n").alias("value"), F.lit(None).cast("int").alias("rank"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcount.functions.timefmt import utc_date
 from fleetcount.operators import maintenance, messages
 from fleetcount.session import new_work_path
 from fleetcount.sinks.versioned import VersionedReadings, highest_id
@@ -58,11 +59,15 @@ def ingest_submissions(spark: SparkSession, folder: str, table_root: str | None
 
 
 def apply_reading_changes(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Apply the change queue; the result is written as a new snapshot version."""
+    """Apply the change queue.  Only the UTC days holding a touched reading are rewritten
+    (timestamps never change, so a reading never moves between days); the new version
+    keeps every other day's files."""
     store = open_store(spark, folder, table_root)
-    before, max_id = store.read(), store.max_issued_id()
-    after, outcomes = maintenance.apply_reading_changes(before, read_table(spark, folder, "reading_changes"))
-    version = store.write_snapshot(after, max_id)
+    before, max_id = store.read(with_day=True), store.max_issued_id()
+    finals, outcomes = maintenance.change_effects(before, read_table(spark, folder, "reading_changes"))
+    days = [r.day for r in finals.select(utc_date("timestamp").alias("day")).distinct().collect()]
+    touched_days = before.where(F.col("day").isin(*[F.lit(d) for d in days])) if days else before.limit(0)
+    version = store.replace_days(maintenance.with_changes(touched_days, finals), days, max_id)
     outcomes.write.parquet(f"{store.root}/_outcomes/changes-{version}")
     return store.read()
 

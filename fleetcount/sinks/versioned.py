@@ -1,23 +1,32 @@
 """Versioned Parquet tables for the readings store.
 
 Plain Parquet has no transactions, so every change is written to a new folder and only
-then recorded in a small Parquet log (``_log``).  Readers see the latest snapshot plus
-the increments appended after it; a writer that dies mid-way leaves an unlisted folder
-and the table unchanged.  Each log entry carries the highest id ever issued, so deleted
-ids are never reused, and an optional stream epoch, so a replayed micro-batch is
-recognised and written at most once.  One writer at a time is assumed.
+then recorded in a small Parquet log (``_log``).  Readers see the latest snapshot plus the
+entries after it; a writer that dies mid-way leaves an unlisted folder and the table
+unchanged.  Entries are:
+
+* ``snapshot``: the whole table (or an adopted existing file, not copied);
+* ``append``: new rows only;
+* ``replace_days``: new contents for some UTC days; earlier parts lose those days.
+
+Rows are stored partitioned by UTC ``day``, so replacing days rewrites only the days a
+change touched and readers prune the rest by partition.  Each entry carries the highest
+id ever issued, so deleted ids are never reused, and an optional stream epoch, so a
+replayed micro-batch is recognised and written at most once.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcount import schemas
+from fleetcount.functions.timefmt import utc_date
 from fleetcount.operators.listing import with_day
 
 LOG_SCHEMA = T.StructType([
@@ -26,11 +35,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("max_issued_id", T.LongType()),
     T.StructField("epoch", T.LongType()),
-    T.StructField("rows", T.LongType()),
+    T.StructField("days", T.ArrayType(T.DateType())),
     T.StructField("written_at", T.TimestampType(), False),
 ])
 
-
 _STORED = T.StructType(schemas.READINGS.fields + [T.StructField("day", T.DateType())])
 
 
@@ -56,10 +64,11 @@ class VersionedReadings:
             self._log_cache = sorted(rows, key=lambda r: r.version)
         return self._log_cache
 
-    def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None, rows: int | None) -> int:
+    def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None = None,
+                days: list[date] | None = None) -> int:
         entries = self.log()
         version = (entries[-1].version + 1) if entries else 1
-        row = (version, kind, path, max_issued_id, epoch, rows, datetime.now(timezone.utc))
+        row = (version, kind, path, max_issued_id, epoch, days, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
         return version
@@ -80,27 +89,39 @@ class VersionedReadings:
         return bool(self.current_entries())
 
     # -- read ----------------------------------------------------------------------------
-    def read(self, before_epoch: int | None = None) -> DataFrame:
-        """The current rows (five reading columns).  ``before_epoch`` hides increments of that
-        stream epoch and later ones, so a replayed micro-batch sees the table as it was."""
-        parts = None
+    def _part(self, path: str) -> DataFrame:
+        part = self.spark.read.schema(_STORED).parquet(path)
+        return part.select(*schemas.READING_COLUMNS, F.coalesce(F.col("day"), utc_date("timestamp")).alias("day"))
+
+    def read(self, before_epoch: int | None = None, with_day: bool = False) -> DataFrame:
+        """The current rows.  ``before_epoch`` hides entries of that stream epoch and later, so
+        a replayed micro-batch sees the table as it was.  ``with_day`` keeps the UTC ``day``
+        partition column, so joins on it can prune partitions."""
+        parts: list[DataFrame] = []
         for entry in self.current_entries():
             if before_epoch is not None and entry.epoch is not None and entry.epoch >= before_epoch:
                 continue
-            part = self.spark.read.schema(_STORED).parquet(entry.path).select(*schemas.READING_COLUMNS)
-            parts = part if parts is None else parts.unionByName(part)
-        if parts is None:
-            return self.spark.createDataFrame([], schemas.READINGS)
-        return parts
+            if entry.kind == "replace_days":
+                replaced = [F.lit(d) for d in entry.days or []]
+                parts = [p.where(~F.col("day").isin(*replaced)) if replaced else p for p in parts]
+            parts.append(self._part(entry.path))
+        if not parts:
+            table = self.spark.createDataFrame([], _STORED)
+        else:
+            table = parts[0]
+            for p in parts[1:]:
+                table = table.unionByName(p)
+        return table if with_day else table.select(*schemas.READING_COLUMNS)
 
     # -- write ---------------------------------------------------------------------------
     def adopt(self, path: str, max_issued_id: int | None) -> int:
-        """Register existing readings files (e.g. the operational export) as the first snapshot, without copying."""
-        return self._record("snapshot", path, max_issued_id, None, None)
+        """Register existing readings files (e.g. the operational export) as the first
+        snapshot, without copying them."""
+        return self._record("snapshot", path, max_issued_id)
 
     def _write(self, rows: DataFrame, name: str) -> str:
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
-        with_day(rows).write.mode("errorifexists").partitionBy("day").parquet(path)
+        with_day(rows.select(*schemas.READING_COLUMNS)).write.mode("errorifexists").partitionBy("day").parquet(path)
         return path
 
     def _empty_path(self) -> str:
@@ -110,7 +131,7 @@ class VersionedReadings:
 
     def write_snapshot(self, rows: DataFrame, max_issued_id: int | None) -> int:
         """Write the whole table as a new version, partitioned by UTC day."""
-        return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id, None, None)
+        return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id)
 
     def append(self, rows: DataFrame, max_issued_id: int | None, epoch: int | None = None,
                known_empty: bool | None = None) -> int | None:
@@ -119,9 +140,14 @@ class VersionedReadings:
         if epoch is not None and epoch in self.committed_epochs():
             return None
         if known_empty if known_empty is not None else rows.isEmpty():
-            return self._record("append", self._empty_path(), max_issued_id, epoch, 0)
-        path = self._write(rows, "append")
-        return self._record("append", path, max_issued_id, epoch, None)
+            return self._record("append", self._empty_path(), max_issued_id, epoch)
+        return self._record("append", self._write(rows, "append"), max_issued_id, epoch)
+
+    def replace_days(self, rows: DataFrame, days: list[date], max_issued_id: int | None) -> int:
+        """Replace the contents of ``days`` with ``rows`` (which must hold every row of those
+        days afterwards); other days keep their files."""
+        path = self._write(rows, "days") if days else self._empty_path()
+        return self._record("replace_days", path, max_issued_id, days=sorted(days))
 
 
 def highest_id(readings: DataFrame) -> int | None:
