@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from fleetcount import schemas
 from fleetcount.functions.ids import assign_new_ids
 from fleetcount.functions.numbers import form_int32
+from fleetcount.functions.timefmt import utc_date
 
 FIELDS = ["bus_id", "route", "passengers"]
 KEY = ["bus_id", "timestamp"]
@@ -53,8 +54,15 @@ def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[st
     """
     incoming = incoming.persist()
     winners = incoming.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_winner"))
-    stored = readings.select(*KEY, F.col("id").alias("_stored_id"))
-    tagged = incoming.join(winners, KEY).join(stored, KEY, "left")
+    # With a day-partitioned table the join also matches the UTC day (a function of the
+    # timestamp, so the result is the same) and dynamic partition pruning then reads only
+    # the days the incoming rows fall on.
+    probe = KEY + (["day"] if "day" in readings.columns else [])
+    stored = readings.select(*probe, F.col("id").alias("_stored_id"))
+    tagged = incoming.join(winners, KEY)
+    if "day" in probe:
+        tagged = tagged.withColumn("day", utc_date("timestamp"))
+    tagged = tagged.join(stored, probe, "left")
     is_winner = F.struct(*[F.col(c) for c in order_cols]) == F.col("_winner")
     decided = tagged.select(
         *incoming.columns,

@@ -63,7 +63,7 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
         ok = counted.where(F.col("error").isNull() & F.col("timestamp").isNotNull())
         candidates = ok.select("bus_id", "route", F.col("volume").alias("passengers"), "timestamp",
                                "record_time", "partition", "offset", "topic")
-        before = store.read(before_epoch=epoch)
+        before = store.read(before_epoch=epoch, with_day=True)
         max_before = store.max_issued_id()
         admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"])
         new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
@@ -102,7 +102,7 @@ def submissions_stream(submissions_stream: DataFrame, store: VersionedReadings,
     def load(batch: DataFrame, epoch: int) -> None:
         if epoch in store.committed_epochs():
             return
-        before = store.read(before_epoch=epoch)
+        before = store.read(before_epoch=epoch, with_day=True)
         max_before = store.max_issued_id()
         new_rows, _, rejects, last = maintenance.ingest_submissions(before, batch, max_before, time_source)
         _append_new(store, new_rows, epoch, max_before, last)
@@ -117,7 +117,7 @@ def volume_readings_stream(records_stream: DataFrame, store: VersionedReadings,
     def load(batch: DataFrame, epoch: int) -> None:
         if epoch in store.committed_epochs():
             return
-        before = store.read(before_epoch=epoch)
+        before = store.read(before_epoch=epoch, with_day=True)
         max_before = store.max_issued_id()
         volumes = messages.parse_volume_messages(batch)
         new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_before)
