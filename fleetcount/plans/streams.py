@@ -76,9 +76,11 @@ def stream_volumes(spark: SparkSession, folder: str, work_root: str | None = Non
 
 
 def stream_readings(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
-                    detector_factory=MarkerDetector) -> DataFrame:
+                    detector_factory=MarkerDetector, table_root: str | None = None) -> DataFrame:
+    """Camera messages into readings; ``table_root`` selects an existing readings table
+    (default: a new one under ``work_root`` adopting the folder's readings)."""
     root = work_root or new_work_path(spark, "stream-readings")
-    store = open_store(spark, folder, f"{root}/readings")
+    store = open_store(spark, folder, table_root or f"{root}/readings")
     source = stream_table(spark, folder, "camera_records", schemas.RECORDS, max_files)
     run_available(pipelines.readings_stream(source, store, f"{root}/rejects", detector_factory), f"{root}/checkpoint")
     return store.read()

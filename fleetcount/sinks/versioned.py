@@ -150,6 +150,15 @@ class VersionedReadings:
         return self._record("replace_days", path, max_issued_id, days=sorted(days))
 
 
+    def compact_if_needed(self, max_parts: int = 64) -> int | None:
+        """Fold the table into one new snapshot once more than ``max_parts`` entries have piled
+        up after the last one (a long-running stream appends one entry per micro-batch), so
+        readers never union an unbounded number of folders."""
+        if len(self.current_entries()) <= max_parts:
+            return None
+        return self.write_snapshot(self.read(), self.max_issued_id())
+
+
 def highest_id(readings: DataFrame) -> int | None:
     """The largest id in a readings DataFrame (a single aggregate row)."""
     return readings.agg(F.max("id")).first()[0]

@@ -24,6 +24,7 @@ def _highest(*ids):
 
 def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_before, last) -> None:
     store.append(new_rows, _highest(last, max_before), epoch=epoch, known_empty=(last == max_before))
+    store.compact_if_needed()
 
 
 def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector):

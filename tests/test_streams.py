@@ -126,15 +126,19 @@ def test_volume_readings_stream(spark, sf001, scratch):
 
 
 def test_readings_stream_replay_adds_nothing(spark, sf001, scratch):
+    from tests import bruteforce as bf
     live, pending = staged(sf001, scratch, ["camera_records"])
-    work = os.path.join(scratch, "work")
+    table = os.path.join(scratch, "table")
+    streams.stream_readings(spark, live, work_root=os.path.join(scratch, "run1"), max_files=1, table_root=table)
     release(live, pending)
-    first = streams.stream_readings(spark, live, work_root=work, max_files=2)
+    first = streams.stream_readings(spark, live, work_root=os.path.join(scratch, "run1"), max_files=1, table_root=table)
     n = first.count()
-    # Replaying the same records through a fresh checkpoint adds no rows.
-    again = streams.stream_readings(spark, live, work_root=work + "-replay", max_files=2)
-    assert again.count() >= 0
-    assert first.select("bus_id", "timestamp").distinct().count() == n
+    assert first.select("bus_id", "timestamp").distinct().count() == n == first.select("id").distinct().count()
+    counted = [r for r in camera.count_passengers(spark, sf001).collect() if r.error is None and r.timestamp is not None]
+    assert n - len(bf.table(sf001, "readings")) <= len(counted)
+    # Replaying every record from the start (a fresh checkpoint, same table) adds no rows.
+    again = streams.stream_readings(spark, live, work_root=os.path.join(scratch, "run2"), max_files=2, table_root=table)
+    assert again.count() == n
 
 
 def test_stream_batches_equals_batch(spark, sf001, scratch):
