@@ -133,49 +133,84 @@ _REPLAY_OUT = T.StructType([
 ])
 
 
-def _replay_changes(group: pd.DataFrame) -> pd.DataFrame:
+def _none(x):
+    return None if x is None or (isinstance(x, float) and x != x) or x is pd.NaT else x
+
+
+def _replay_group(rows: list[dict]) -> list[tuple]:
     """Apply one timestamp's changes in request order.  Readings that share a timestamp are
     the only ones that can clash on (bus_id, timestamp), because timestamps never change."""
-    rows = group[group["kind"] == "reading"]
-    state = {int(r.id): {"bus_id": int(r.bus_id), "route": int(r.route), "passengers": int(r.passengers),
-                         "timestamp": r.timestamp, "present": True, "touched": False}
-             for r in rows.itertuples(index=False)}
-    holder = {s["bus_id"]: rid for rid, s in state.items()}
-    outcomes = []
-    changes = group[group["kind"] == "change"].sort_values(["requested_at", "change_id"])
-    for c in changes.itertuples(index=False):
-        rid, cur = int(c.id), state.get(int(c.id))
+    state, holder, changes, out = {}, {}, [], []
+    for r in rows:
+        if r["kind"] == "reading":
+            state[int(r["id"])] = {"bus_id": int(r["bus_id"]), "route": int(r["route"]),
+                                   "passengers": int(r["passengers"]), "timestamp": r["timestamp"],
+                                   "present": True, "touched": False}
+        else:
+            changes.append(r)
+    for rid, st in state.items():
+        holder[st["bus_id"]] = rid
+    changes.sort(key=lambda c: (c["requested_at"], c["change_id"]))
+    for c in changes:
+        rid, cid = int(c["id"]), int(c["change_id"])
+        cur = state.get(rid)
         if cur is None or not cur["present"]:
-            outcomes.append((int(c.change_id), rid, "not_found"))
+            out.append(("outcome", rid, None, None, None, None, None, None, cid, "not_found"))
             continue
-        method = str(c.method).upper()
+        method = str(c["method"]).upper()
         if method == "DELETE":
             cur["present"], cur["touched"] = False, True
             holder.pop(cur["bus_id"], None)
-            outcomes.append((int(c.change_id), rid, None))
+            out.append(("outcome", rid, None, None, None, None, None, None, cid, None))
             continue
-        given = {f: getattr(c, f) for f in FIELDS}
-        given = {f: (None if pd.isna(x) else int(x)) for f, x in given.items()}
-        if method == "PUT" and any(x is None for x in given.values()):
-            outcomes.append((int(c.change_id), rid, "incomplete_put"))
+        given = {f: _none(c[f]) for f in FIELDS}
+        given = {f: (None if v is None else int(v)) for f, v in given.items()}
+        if method == "PUT" and any(v is None for v in given.values()):
+            out.append(("outcome", rid, None, None, None, None, None, None, cid, "incomplete_put"))
             continue
         if method not in ("PUT", "PATCH"):
-            outcomes.append((int(c.change_id), rid, "unknown_method"))
+            out.append(("outcome", rid, None, None, None, None, None, None, cid, "unknown_method"))
             continue
         new = {f: (cur[f] if given[f] is None else given[f]) for f in FIELDS}
         other = holder.get(new["bus_id"])
         if other is not None and other != rid:
-            outcomes.append((int(c.change_id), rid, "key_clash"))
+            out.append(("outcome", rid, None, None, None, None, None, None, cid, "key_clash"))
             continue
         holder.pop(cur["bus_id"], None)
         holder[new["bus_id"]] = rid
         cur.update(new)
         cur["touched"] = True
-        outcomes.append((int(c.change_id), rid, None))
-    out = [("final", rid, s["bus_id"], s["route"], s["passengers"], s["timestamp"], s["touched"], not s["present"], None, None)
-           for rid, s in state.items()]
-    out += [("outcome", rid, None, None, None, None, None, None, cid, reason) for cid, rid, reason in outcomes]
-    return pd.DataFrame(out, columns=_REPLAY_OUT.fieldNames())
+        out.append(("outcome", rid, None, None, None, None, None, None, cid, None))
+    for rid, st in state.items():
+        out.append(("final", rid, st["bus_id"], st["route"], st["passengers"], st["timestamp"], st["touched"],
+                    not st["present"], None, None))
+    return out
+
+
+def _replay_sorted(batches):
+    """Replay a partition sorted by timestamp, one timestamp group at a time, in plain
+    Python over the rows.  A group may straddle Arrow batches, so the last (possibly
+    unfinished) group is carried over; memory is bounded by the largest timestamp group."""
+    names = _REPLAY_OUT.fieldNames()
+    pending: list[dict] = []
+    for batch in batches:
+        rows = pending + batch.to_dict("records")
+        if not rows:
+            continue
+        last = rows[-1]["timestamp"]
+        cut = len(rows)
+        while cut > 0 and rows[cut - 1]["timestamp"] == last:
+            cut -= 1
+        pending = rows[cut:]
+        out, start = [], 0
+        for i in range(1, cut + 1):
+            if i == cut or rows[i]["timestamp"] != rows[start]["timestamp"]:
+                out.extend(_replay_group(rows[start:i]))
+                start = i
+        if out:
+            yield pd.DataFrame(out, columns=names)
+    if pending:
+        yield pd.DataFrame(_replay_group(pending), columns=names)
 
 
 def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,7 +224,9 @@ def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     readings a change could collide with, i.e. those at the target's timestamp whose
     bus_id some change proposes.  The replay runs per timestamp group, the unit in which
     changes can interact (timestamps never change), so its work scales with the change
-    queue, not the table.  The replay output is persisted because it is read twice.
+    queue, not the table.  Rows are hash-partitioned and sorted by timestamp and each task
+    replays its timestamp groups in order, so there is no per-group scheduling overhead.
+    The replay output is persisted because it is read twice.
     """
     targets = readings.select("id", "timestamp")
     located = changes.join(targets, "id", "left")
@@ -207,7 +244,9 @@ def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     ).unionByName(known.select(
         F.lit("change").alias("kind"), "id", "bus_id", "route", "passengers", "timestamp", "change_id",
         "requested_at", "method"))
-    replayed = replay_in.groupBy("timestamp").applyInPandas(_replay_changes, _REPLAY_OUT).persist()
+    n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = replay_in.repartition(n, "timestamp").sortWithinPartitions("timestamp")
+    replayed = ordered.mapInPandas(_replay_sorted, _REPLAY_OUT).persist()
     finals = replayed.where((F.col("kind") == "final") & F.col("touched")).select(*schemas.READING_COLUMNS, "deleted")
     outcomes = replayed.where(F.col("kind") == "outcome").select("change_id", "id", "reason").unionByName(unknown)
     return finals, outcomes
