@@ -24,13 +24,16 @@ from fleetcount.functions.pandas_rows import limit_arrow_batches
 
 
 class SegmentDecoder:
-    """Decodes ``.npz`` frame segments: arrays ``frame_no``, ``captured_us`` (UTC
+    """A decoder's ``frames(content, name)`` yields (frame_no, captured_us, image, error) per
+    frame, image being (height, width, channels, pixel bytes) or None.
+
+    This one decodes ``.npz`` frame segments: arrays ``frame_no``, ``captured_us`` (UTC
     microseconds), ``ok`` and ``channels`` (one entry per frame) plus one ``f<i>`` pixel array per frame that was
     read.  Loaded with ``allow_pickle=False``, so a file cannot run code."""
 
     glob = "*.npz"
 
-    def frames(self, content: bytes):
+    def frames(self, content: bytes, name: str = ""):
         with np.load(io.BytesIO(content), allow_pickle=False) as seg:
             numbers, times, ok = seg["frame_no"], seg["captured_us"], seg["ok"]
             channels = seg["channels"] if "channels" in seg else np.array(["BGR"] * len(numbers))
@@ -94,8 +97,7 @@ def read_frames(spark: SparkSession, root: str, decoder=None) -> DataFrame:
             out = []
             for row in batch.itertuples(index=False):
                 try:
-                    frames = decoder.frames(row.content, row.path) if isinstance(decoder, OpenCvVideoDecoder) else decoder.frames(row.content)
-                    for frame_no, us, image, error in frames:
+                    for frame_no, us, image, error in decoder.frames(row.content, row.path):
                         img = None if image is None else {"height": image[0], "width": image[1], "channels": image[2], "data": image[3]}
                         out.append((row.bus_id, row.route, frame_no, us, img, error))
                 except Exception as err:  # an unreadable segment is reported, not fatal

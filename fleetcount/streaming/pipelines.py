@@ -27,13 +27,26 @@ def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_b
     store.compact_if_needed()
 
 
-def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector):
+def unique_records(records_stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Drop repeated (topic, partition, offset) records across the whole stream.
+
+    Without a horizon the state keeps every key seen (small rows, but unbounded); with one,
+    e.g. "7 days", keys are forgotten once the record-time watermark passes them, which
+    bounds the state while still never dropping a first delivery.
+    """
+    if dedupe_horizon is None:
+        return records_stream.dropDuplicates(messages.RECORD_KEY)
+    return records_stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(messages.RECORD_KEY)
+
+
+def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector,
+                   dedupe_horizon: str | None = None):
     """Camera messages in, volume messages (no frames) out, plus rejects with reasons.
 
     Stateless apart from de-duplicating record keys: late and out-of-order messages are
     counted and emitted like any other.
     """
-    unique = records_stream.dropDuplicates(messages.RECORD_KEY)
+    unique = unique_records(records_stream, dedupe_horizon)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         parsed = messages.parse_camera_messages(batch).persist()
@@ -81,9 +94,9 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
     return records_stream.writeStream.foreachBatch(load)
 
 
-def archive_stream(records_stream: DataFrame, out_root: str):
+def archive_stream(records_stream: DataFrame, out_root: str, dedupe_horizon: str | None = None):
     """Every JSON-object message as a document without frame payloads; rejects beside."""
-    unique = records_stream.dropDuplicates(messages.RECORD_KEY)
+    unique = unique_records(records_stream, dedupe_horizon)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         docs = messages.to_documents(batch).persist()
@@ -134,6 +147,9 @@ def detection_volumes_stream(detections_stream: DataFrame, out_root: str, size:
     State per batch is the set of its distinct (frame_no, persons) pairs, at most ``size``
     entries, so repeats count once and a late frame updates its batch.  Changed batches
     are written per epoch (update mode); the newest row per batch is the current value.
+    Since a frame may arrive arbitrarily late, every batch stays updatable: state grows with
+    the number of batches (a few hundred bytes each), so production runs should use the
+    RocksDB state store provider.
     """
     scored = detections_stream.select(
         "bus_id", "route", "frame_no", "captured_at",
