@@ -195,3 +195,25 @@ def analytics_page(readings: DataFrame) -> DataFrame:
         F.lit("top_route").alias("section"), F.col("route").cast("string").alias("key"),
         F.col("total_passengers").cast("string").alias("value"), F.col("rank"))
     return averages.unionByName(peak).unionByName(top)
+
+
+def hourly_fleet_load(readings: DataFrame) -> DataFrame:
+    """Per UTC date and hour: readings, active buses, passenger sum and mean; the fleet's
+    load as a time series for capacity planning."""
+    return readings.groupBy(utc_date("timestamp").alias("day"), utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_distinct("bus_id").alias("n_buses"),
+        _total().alias("total_passengers"), F.avg("passengers").alias("avg_passengers"))
+
+
+def stale_buses(readings: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Buses whose latest reading lags the fleet's newest reading by at least the threshold,
+    a sign of a camera or uplink outage.  The fleet-wide newest time is one aggregate value
+    fetched first; then one aggregate per bus is compared with it."""
+    fleet_last = readings.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if fleet_last is None:
+        return readings.select("bus_id", F.col("timestamp").alias("last_seen"), F.lit(0).cast("long").alias("n_readings"),
+                               F.lit(0.0).alias("lag_seconds")).limit(0)
+    per_bus = readings.groupBy("bus_id").agg(F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("n_readings"))
+    lag = (F.lit(fleet_last) - F.unix_micros("last_seen")) / F.lit(1_000_000.0)
+    return per_bus.select("bus_id", "last_seen", "n_readings", lag.alias("lag_seconds")).where(
+        F.col("lag_seconds") >= threshold_seconds)

@@ -153,3 +153,18 @@ FROM readings
 SNAPSHOT_READINGS = f"""
 SELECT id, bus_id, route, passengers, timestamp, {_DAY} AS day FROM readings
 """
+
+HOURLY_FLEET_LOAD = f"""
+SELECT {_DAY} AS day, {_HOUR} AS hour, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(count(DISTINCT bus_id) AS BIGINT) AS n_buses, CAST(sum(passengers) AS BIGINT) AS total_passengers,
+       CAST(avg(passengers) AS DOUBLE) AS avg_passengers
+FROM readings GROUP BY 1, 2
+"""
+
+STALE_BUSES = """
+SELECT bus_id, last_seen, n_readings, lag_seconds FROM (
+  SELECT bus_id, max(timestamp) AS last_seen, CAST(count(*) AS BIGINT) AS n_readings,
+         CAST(epoch_us((SELECT max(timestamp) FROM readings)) - epoch_us(max(timestamp)) AS DOUBLE) / 1000000.0 AS lag_seconds
+  FROM readings GROUP BY bus_id)
+WHERE lag_seconds >= 3600
+"""

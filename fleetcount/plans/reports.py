@@ -71,6 +71,14 @@ def analytics_for_window(spark: SparkSession, folder: str, start=None, end=None)
     return ridership.analytics_for_window(read_readings(spark, folder), start, end)
 
 
+def hourly_fleet_load(spark: SparkSession, folder: str) -> DataFrame:
+    return ridership.hourly_fleet_load(read_readings(spark, folder))
+
+
+def stale_buses(spark: SparkSession, folder: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    return ridership.stale_buses(read_readings(spark, folder), threshold_seconds)
+
+
 def analytics_page(spark: SparkSession, folder: str) -> DataFrame:
     return ridership.analytics_page(read_readings(spark, folder))
 
@@ -85,7 +93,8 @@ def bus_list_page(spark: SparkSession, folder: str, **params) -> DataFrame:
 
 def rest_list_readings(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """The REST list as JSON records, newest first, exported as text files in that order."""
-    records = listing.rest_list_readings(read_readings(spark, folder))
+    # Persisted so the export and the returned listing share one sort.
+    records = listing.rest_list_readings(read_readings(spark, folder)).persist()
     path = export_path or new_work_path(spark, "rest-list")
     listing.export_json_records(records, path)
     return records

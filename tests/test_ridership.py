@@ -33,6 +33,8 @@ CASES = [
     ("search_readings", reports.search_readings, ridership_sql.SEARCH_READINGS_7_1),
     ("label_readings", reports.label_readings, ridership_sql.LABEL_READINGS),
     ("snapshot_readings", reports.snapshot_readings, ridership_sql.SNAPSHOT_READINGS),
+    ("hourly_fleet_load", reports.hourly_fleet_load, ridership_sql.HOURLY_FLEET_LOAD),
+    ("stale_buses", reports.stale_buses, ridership_sql.STALE_BUSES),
 ]
 
 
