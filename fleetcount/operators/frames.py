@@ -48,6 +48,25 @@ PACKED = T.StructType([
 ])
 
 
+def drop_failed_frames(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ok, rejects): frames that were read, and those that were not (error set or no image),
+    with the reason."""
+    failed = F.col("error").isNotNull() | F.col("image").isNull()
+    rejects = frames.where(failed).select(*FRAME_KEY, "captured_at", F.coalesce(F.col("error"), F.lit("no_image")).alias("reason"))
+    return frames.where(~failed), rejects
+
+
+def limit_frames(frames: DataFrame, n: int = -1) -> DataFrame:
+    """The first ``n`` capture attempts of each feed, failures included (frame_no counts from
+    0 per feed); a negative ``n`` keeps everything.  Apply before dropping failed frames."""
+    return frames if n < 0 else frames.where(F.col("frame_no") < n)
+
+
+def limit_batches(batches: DataFrame, n: int = -1) -> DataFrame:
+    """The first ``n`` batches of each feed; a negative ``n`` keeps all, 0 keeps none."""
+    return batches if n < 0 else batches.where(F.col("batch_no") < n)
+
+
 def _flat(frames: DataFrame) -> DataFrame:
     return frames.select(
         *FRAME_KEY, "captured_at", F.col("image.height").alias("height"), F.col("image.width").alias("width"),

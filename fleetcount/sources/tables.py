@@ -32,3 +32,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema=None, max_f
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_readings_jdbc(spark: SparkSession, url: str, table: str, lower_id: int, upper_id: int,
+                       partitions: int, properties: dict | None = None) -> DataFrame:
+    """The readings table from an operational database, read in ``partitions`` parallel
+    ranges of the surrogate id (each executor reads one range)."""
+    return spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                           numPartitions=partitions, properties=properties or {}).select(*schemas.READING_COLUMNS)

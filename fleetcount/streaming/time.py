@@ -1,0 +1,17 @@
+"""Event time for streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_event_time(stream: DataFrame, column: str = "timestamp", delay: str = "0 seconds") -> DataFrame:
+    """Declare ``column`` as event time with the given allowed disorder.
+
+    The fleet's stateless jobs never drop late rows whatever the watermark; it only matters
+    to operators that evict state by event time.  TIMESTAMP_NTZ input is read as UTC.
+    """
+    if dict(stream.dtypes).get(column) == "timestamp_ntz":
+        stream = stream.withColumn(column, F.to_utc_timestamp(F.col(column), "UTC"))
+    return stream.withWatermark(column, delay)

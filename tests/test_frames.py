@@ -150,3 +150,16 @@ def test_codecs_edges():
     big = codecs.bytes_to_literal(codecs.xz_compress(b"\0" * 1000))
     with pytest.raises(codecs.FrameError):
         codecs.unpack_literal(big, max_bytes=100)
+
+
+def test_frame_limits_and_failures(spark, odd):
+    from fleetcount.operators import frames as fr
+    from fleetcount.sources.tables import read_table
+    df = read_table(spark, odd, "camera_frames")
+    ok, rejects = fr.drop_failed_frames(df)
+    assert ok.count() + rejects.count() == df.count()
+    assert fr.limit_frames(df, 0).count() == 0 and fr.limit_frames(df, -1).count() == df.count()
+    first = fr.limit_frames(df, 5).collect()
+    assert all(r.frame_no < 5 for r in first)
+    batches = fr.batch_frames(df)
+    assert fr.limit_batches(batches, 1).where("batch_no > 0").count() == 0

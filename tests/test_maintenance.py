@@ -162,3 +162,15 @@ def test_lag_quantiles_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if math.isclose(x, got, abs_tol=1e-6)]
             assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks), (q, got, target)
+
+
+def test_delete_and_submissions(spark, sf001):
+    from fleetcount.sources.tables import read_readings
+    readings = read_readings(spark, sf001)
+    ids = spark.createDataFrame([(1,), (2,), (10**12,)], "id long")
+    assert maintenance.delete_readings(readings, ids).count() == readings.count() - 2
+    counted = spark.createDataFrame(
+        [(1, 2, 3, datetime(2026, 3, 2, tzinfo=timezone.utc), None), (1, 2, None, None, "frame_0:truncated_xz")],
+        "bus_id int, route int, volume int, timestamp timestamp, error string")
+    subs = maintenance.to_submissions(counted).collect()
+    assert [(r.bus_id, r.route, r.passengers) for r in subs] == [("1", "2", "3")]
