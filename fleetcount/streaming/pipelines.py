@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetcount.functions.detectors import MarkerDetector
 from fleetcount.operators import maintenance, messages, occupancy
+from fleetcount.sinks.topics import publish as publish_messages
 from fleetcount.sinks.versioned import VersionedReadings
 from fleetcount.streaming.sinks import write_epoch
 
@@ -40,20 +41,24 @@ def unique_records(records_stream: DataFrame, dedupe_horizon: str | None = None)
 
 
 def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector,
-                   dedupe_horizon: str | None = None):
+                   dedupe_horizon: str | None = None, topic: str | None = None, kafka_options: dict | None = None):
     """Camera messages in, volume messages (no frames) out, plus rejects with reasons.
 
     Stateless apart from de-duplicating record keys: late and out-of-order messages are
-    counted and emitted like any other.
+    counted and emitted like any other.  Volume messages go to ``out_root/volumes`` per
+    epoch and, when ``topic`` is given, also to that Kafka topic keyed by bus (at least
+    once: a replayed micro-batch is sent again).
     """
     unique = unique_records(records_stream, dedupe_horizon)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         parsed = messages.parse_camera_messages(batch).persist()
         counted = occupancy.count_passengers(parsed, detector_factory).persist()
-        write_epoch(counted.where(F.col("error").isNull()).select(
-            "partition", "offset", "timestamp", "bus_id", "route", "volume", F.col("volume_message").alias("value")),
-            f"{out_root}/volumes", epoch)
+        volumes = counted.where(F.col("error").isNull()).select(
+            "partition", "offset", "timestamp", "bus_id", "route", "volume", F.col("volume_message").alias("value"))
+        write_epoch(volumes, f"{out_root}/volumes", epoch)
+        if topic is not None:
+            publish_messages(volumes, topic, key="bus_id", fmt="kafka", options=kafka_options)
         rejects = messages.rejected_messages(parsed).select("partition", "offset", "reason").unionByName(
             counted.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason")))
         write_epoch(rejects, f"{out_root}/rejects", epoch)
