@@ -31,7 +31,7 @@ def avg_passengers_per_bus(readings: DataFrame) -> DataFrame:
         F.avg("passengers").alias("avg_passengers"), F.count(F.lit(1)).alias("n_readings"))
 
 
-def _argmax_first(df: DataFrame, keys: list[str], slot: str, total: str) -> DataFrame:
+def argmax_first(df: DataFrame, keys: list[str], slot: str, total: str) -> DataFrame:
     """Per ``keys`` group, the ``slot`` with the largest ``total``, ties to the smaller slot.
 
     ``max(struct(total, -slot))`` is an ordinary aggregate, so it combines map-side.
@@ -47,7 +47,7 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
 
 def peak_hour(readings: DataFrame) -> DataFrame:
     """The UTC hour of day (all dates together) with the greatest passenger sum; no row when empty."""
-    best = _argmax_first(hourly_totals(readings), [], "hour", "total_passengers")
+    best = argmax_first(hourly_totals(readings), [], "hour", "total_passengers")
     return best.where(F.col("hour").isNotNull())
 
 
@@ -61,7 +61,7 @@ def ridership_totals(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count("timestamp").alias("n_readings"), _total().alias("total_passengers"))
 
 
-def _top_k(totals: DataFrame, key: str, k: int) -> DataFrame:
+def top_k(totals: DataFrame, key: str, k: int) -> DataFrame:
     """The k rows with the greatest total_passengers, ties to the smaller key, ranked 1..k."""
     if k <= 0:
         return totals.limit(0).withColumn("rank", F.lit(None).cast("int"))
@@ -74,13 +74,13 @@ def _top_k(totals: DataFrame, key: str, k: int) -> DataFrame:
 def top_routes(readings: DataFrame, k: int = 5) -> DataFrame:
     """The k routes whose readings carry the most passengers in total."""
     totals = readings.groupBy("route").agg(_total().alias("total_passengers"))
-    return _top_k(totals, "route", k)
+    return top_k(totals, "route", k)
 
 
 def top_buses(readings: DataFrame, k: int = 10) -> DataFrame:
     """The k buses whose readings carry the most passengers in total."""
     totals = readings.groupBy("bus_id").agg(_total().alias("total_passengers"))
-    return _top_k(totals, "bus_id", k)
+    return top_k(totals, "bus_id", k)
 
 
 def route_daily_totals(readings: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def route_hourly_profile(readings: DataFrame) -> DataFrame:
 def peak_hour_by_route(readings: DataFrame) -> DataFrame:
     """For each route, the UTC hour of day with the greatest passenger sum, ties to the smaller hour."""
     per_hour = readings.groupBy("route", utc_hour("timestamp").alias("hour")).agg(_total().alias("total_passengers"))
-    return _argmax_first(per_hour, ["route"], "hour", "total_passengers")
+    return argmax_first(per_hour, ["route"], "hour", "total_passengers")
 
 
 def top_routes_by_day(readings: DataFrame, k: int = 5) -> DataFrame:
@@ -191,7 +191,7 @@ def analytics_page(readings: DataFrame) -> DataFrame:
     peak = peak_hour(readings).select(
         F.lit("peak_hour").alias("section"), F.concat(F.col("hour").cast("string"), F.lit(":00")).alias("key"),
         F.col("total_passengers").cast("string").alias("value"), F.lit(None).cast("int").alias("rank"))
-    top = _top_k(per_route.select("route", F.col("total").alias("total_passengers")), "route", 5).select(
+    top = top_k(per_route.select("route", F.col("total").alias("total_passengers")), "route", 5).select(
         F.lit("top_route").alias("section"), F.col("route").cast("string").alias("key"),
         F.col("total_passengers").cast("string").alias("value"), F.col("rank"))
     return averages.unionByName(peak).unionByName(top)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcount.functions.detectors import MarkerDetector
-from fleetcount.operators import frames, messages, occupancy
+from fleetcount.operators import frames, messages, occupancy, quality
 from fleetcount.session import new_work_path
 from fleetcount.sinks.topics import publish
 from fleetcount.sources.tables import read_table
@@ -106,5 +106,4 @@ def detections_to_volumes(spark: SparkSession, folder: str, size: int = 15) -> D
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    from fleetcount.operators.quality import feed_quality_report as report
-    return report(read_table(spark, folder, "frame_detections"))
+    return quality.feed_quality_report(read_table(spark, folder, "frame_detections"))

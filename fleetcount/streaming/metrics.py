@@ -29,14 +29,13 @@ def _averages(key: str):
 
 
 def _argmax_hour(state: DataFrame) -> DataFrame:
-    best = state.agg(F.max(F.struct("total_passengers", (-F.col("hour")).alias("neg"))).alias("b"))
-    return best.where(F.col("b").isNotNull()).select(
-        (-F.col("b.neg")).cast("int").alias("hour"), F.col("b.total_passengers").alias("total_passengers"))
+    best = ridership.argmax_first(state, [], "hour", "total_passengers")
+    return best.where(F.col("hour").isNotNull())
 
 
 def _top_routes(k: int):
     def finish(state: DataFrame) -> DataFrame:
-        return ridership._top_k(state.select("route", "total_passengers"), "route", k)
+        return ridership.top_k(state.select("route", "total_passengers"), "route", k)
     return finish
 
 
