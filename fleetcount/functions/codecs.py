@@ -5,6 +5,7 @@ work around them."""
 from __future__ import annotations
 
 import ast
+import base64
 import lzma
 import struct
 import zlib
@@ -218,10 +219,30 @@ class AnyImageCodec:
             raise FrameError("no_codec_for_image") from err
 
 
-def unpack_literal(text: str, codec=None, max_bytes: int = MAX_DECODED_BYTES) -> np.ndarray:
-    """Wire literal -> xz -> image -> RGB pixels."""
+def encode_wire(data: bytes, wire: str = "literal") -> str:
+    """Payload bytes as message text: a Python bytes literal (the cameras' format) or base64."""
+    if wire == "base64":
+        return base64.b64encode(bytes(data)).decode("ascii")
+    return bytes_to_literal(data)
+
+
+def decode_wire(text: str, wire: str = "literal") -> bytes:
+    """Message text back to payload bytes.  ``wire="auto"`` tells a literal (leading b' or
+    b") from base64."""
+    if wire == "auto":
+        wire = "literal" if isinstance(text, str) and text[:2] in ("b'", 'b"') else "base64"
+    if wire == "base64":
+        try:
+            return base64.b64decode(text, validate=True)
+        except (ValueError, TypeError) as err:
+            raise FrameError("malformed_base64") from err
+    return literal_to_bytes(text)
+
+
+def unpack_literal(text: str, codec=None, max_bytes: int = MAX_DECODED_BYTES, wire: str = "literal") -> np.ndarray:
+    """Wire text -> xz -> image -> RGB pixels."""
     codec = codec or AnyImageCodec()
-    return codec.decode(xz_decompress(literal_to_bytes(text), max_bytes))
+    return codec.decode(xz_decompress(decode_wire(text, wire), max_bytes))
 
 
 def pack_image(rgb: np.ndarray, codec=None) -> tuple[bytes, int]:

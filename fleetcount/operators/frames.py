@@ -41,7 +41,7 @@ PACKED = T.StructType([
     T.StructField("height", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
     T.StructField("payload", T.BinaryType()),
-    T.StructField("literal", T.StringType()),
+    T.StructField("wire_text", T.StringType()),
     T.StructField("encoded_bytes", T.IntegerType()),
     T.StructField("compressed_bytes", T.IntegerType()),
     T.StructField("error", T.StringType()),
@@ -114,16 +114,17 @@ def crop_corner(frames: DataFrame, size: int = 512) -> DataFrame:
     return _crop(frames, lambda h, w: (max(0, h - size), h, 0, min(w, size)))
 
 
-def pack_frames(cropped: DataFrame, codec=None) -> DataFrame:
+def pack_frames(cropped: DataFrame, codec=None, wire: str = "literal") -> DataFrame:
     """Encode each crop in true RGB with ``codec`` (lossless PNG by default), then compress it
-    as an xz stream.  Adds payload, its wire literal and both sizes; failed frames keep
+    as an xz stream.  Adds payload, its wire text (a Python bytes literal, or base64 with
+    ``wire="base64"``, which is about 2.6 times smaller) and both sizes; failed frames keep
     their error and get null payloads."""
     codec = codec or codecs.PngCodec()
     limit_arrow_batches(cropped.sparkSession)
 
     def one(row, _):
         base = {k: row[k] for k in ("bus_id", "route", "frame_no", "captured_at")}
-        empty = {"height": None, "width": None, "payload": None, "literal": None, "encoded_bytes": None,
+        empty = {"height": None, "width": None, "payload": None, "wire_text": None, "encoded_bytes": None,
                  "compressed_bytes": None}
         if clean(row["error"]) is not None:
             yield {**base, **empty, "error": row["error"]}
@@ -135,7 +136,7 @@ def pack_frames(cropped: DataFrame, codec=None) -> DataFrame:
         except (codecs.FrameError, ValueError) as err:
             yield {**base, **empty, "error": f"pack_failed:{err}"}
             return
-        yield {**base, "height": h, "width": w, "payload": payload, "literal": codecs.bytes_to_literal(payload),
+        yield {**base, "height": h, "width": w, "payload": payload, "wire_text": codecs.encode_wire(payload, wire),
                "encoded_bytes": encoded, "compressed_bytes": len(payload), "error": None}
 
     return map_rows(cropped, one, PACKED)
@@ -166,10 +167,10 @@ def batch_messages(packed: DataFrame, size: int = 15) -> DataFrame:
     ok = F.col("error").isNull()
     grouped = packed.groupBy(*FEED, F.floor(F.col("frame_no") / size).cast("long").alias("batch_no")).agg(
         F.max("captured_at").alias("timestamp"),
-        F.array_sort(F.collect_list(F.when(ok, F.struct("frame_no", "literal")))).alias("slots"))
+        F.array_sort(F.collect_list(F.when(ok, F.struct("frame_no", "wire_text")))).alias("slots"))
     kept = grouped.where(F.size("slots") > 0)
     value = F.to_json(F.struct(
-        iso_micros_offset("timestamp").alias("timestamp"), F.col("slots.literal").alias("frames"),
+        iso_micros_offset("timestamp").alias("timestamp"), F.col("slots.wire_text").alias("frames"),
         F.col("bus_id"), F.col("route")))
     return kept.select(*FEED, "batch_no", "timestamp", F.size("slots").cast("int").alias("n_frames"),
                        F.col("slots.frame_no").alias("frame_nos"), value.alias("value"))
@@ -180,7 +181,7 @@ def single_frame_messages(packed: DataFrame) -> DataFrame:
     route_id} in that order."""
     good = packed.where(F.col("error").isNull())
     value = F.to_json(F.struct(
-        iso_micros_offset("captured_at").alias("timestamp"), F.col("literal").alias("frame"),
+        iso_micros_offset("captured_at").alias("timestamp"), F.col("wire_text").alias("frame"),
         F.col("bus_id").cast("string").alias("bus_id"), F.col("route").alias("route_id")))
     return good.select(*FRAME_KEY, F.col("captured_at").alias("timestamp"), F.col("height").alias("crop_height"),
                        F.col("width").alias("crop_width"), value.alias("value"))
@@ -211,7 +212,7 @@ def message_frames(parsed: DataFrame) -> DataFrame:
         "frame_pos", F.col("frame_pos").cast("int"))
 
 
-def unpack_frames(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES) -> DataFrame:
+def unpack_frames(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES, wire: str = "literal") -> DataFrame:
     """Decode each frame of the valid camera messages into RGB pixels; a malformed literal,
     a truncated or corrupt xz stream, an undecodable image or an output over ``max_bytes``
     sets error and leaves the pixels null."""
@@ -220,7 +221,7 @@ def unpack_frames(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES)
     def one(row, _):
         base = {k: row[k] for k in ("partition", "offset", "bus_id", "frame_pos")}
         try:
-            rgb = codecs.unpack_literal(row["frame"], max_bytes=max_bytes)
+            rgb = codecs.unpack_literal(row["frame"], max_bytes=max_bytes, wire=wire)
         except codecs.FrameError as err:
             yield {**base, "height": None, "width": None, "channels": None, "data": None, "error": str(err)}
             return

@@ -72,7 +72,7 @@ def _batcher(size: int, idle_timeout_ms: int):
                 ts = r.captured_at if ts is None or r.captured_at > ts else ts
                 if r.error is None or pd.isna(r.error):
                     nos.append(int(r.frame_no))
-                    frames.append(r.literal)
+                    frames.append(r.wire_text)
                 if int(r.frame_no) % size == size - 1:
                     emit()
         if batch_no is None:
@@ -93,7 +93,7 @@ def batch_stream(packed_stream: DataFrame, size: int = 15, idle_timeout: str = "
     n_frames, frame_nos and the JSON value.
     """
     ms = _duration_ms(idle_timeout)
-    rows = packed_stream.select("bus_id", "route", "frame_no", "captured_at", "literal", "error")
+    rows = packed_stream.select("bus_id", "route", "frame_no", "captured_at", "wire_text", "error")
     emitted = rows.groupBy("bus_id", "route").applyInPandasWithState(
         _batcher(size, ms), EMITTED, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
     value = F.to_json(F.struct(iso_micros_offset("timestamp").alias("timestamp"), F.col("frames"),

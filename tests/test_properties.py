@@ -64,3 +64,11 @@ def test_form_parsing_matches_rule(spark, texts):
     assert len(checked) == len(texts)
     assert [r.bus_id for r in checked] == [bf.form_int(t) for t in texts]
     assert all((r.reason is None) == (r.bus_id is not None) for r in checked)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.binary(max_size=200), st.sampled_from(["literal", "base64"]))
+def test_wire_round_trip(data, wire):
+    text = codecs.encode_wire(data, wire)
+    assert codecs.decode_wire(text, wire) == data
+    assert codecs.decode_wire(text, "auto") == data
