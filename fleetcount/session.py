@@ -49,8 +49,3 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_folder(spark)}/fleetcount/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give ``Dataset.checkpoint`` the shared folder when the session has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/rdd-checkpoints")
