@@ -67,7 +67,7 @@ def _timestamp_field(v: Column) -> tuple[Column, Column]:
     return ts, given & ts.isNull()
 
 
-def parse_camera_messages(records: DataFrame) -> DataFrame:
+def parse_camera_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed camera batches from records, in both wire shapes, with a reject reason.
 
     Batch shape: {timestamp, frames: [..], bus_id, route}.  Single-frame shape: {timestamp,
@@ -75,9 +75,11 @@ def parse_camera_messages(records: DataFrame) -> DataFrame:
     must be 32-bit integers (JSON integers or digit text); a null route is invalid and
     route_id only stands in when route is absent.  Columns: partition, offset, topic,
     record_time, timestamp, bus_id, route, n_frames, frames, value (raw bytes), reason
-    (null when valid).
+    (null when valid).  ``dedupe=False`` skips removing repeated records, for callers that
+    reduce each message to a few values first and de-duplicate those instead of shuffling
+    whole payloads.
     """
-    recs = distinct_records(records).select(
+    recs = (distinct_records(records) if dedupe else records).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
     parsed = with_json_object(recs)
     v = F.col("v")

@@ -18,6 +18,7 @@ from fleetcount import schemas
 from fleetcount.functions import codecs
 from fleetcount.functions.detectors import MarkerDetector, person_count
 from fleetcount.functions.pandas_rows import clean, limit_arrow_batches, map_rows
+from fleetcount.operators.messages import RECORD_KEY, parse_camera_messages
 from fleetcount.operators.quality import frame_persons
 
 
@@ -83,7 +84,7 @@ def volume_message(raw: bytes, volume: int) -> str:
 
 
 def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_id: int = 0,
-                     max_bytes: int = codecs.MAX_DECODED_BYTES) -> DataFrame:
+                     max_bytes: int = codecs.MAX_DECODED_BYTES, include_rejected: bool = False) -> DataFrame:
     """Per valid camera message: unpack every frame, detect, count persons per frame and take
     the largest count (0 for a message with no frames).  If any frame fails to unpack, the
     message gets error and a null volume, since a maximum over the rest could undercount.
@@ -91,15 +92,20 @@ def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_i
 
     Decoding, detection and the maximum happen inside one task per message and the message
     fields ride along, so pixels are never shuffled and no join is needed afterwards.  The
-    same function serves batch jobs and streams.
+    same function serves batch jobs and streams.  With ``include_rejected`` messages that
+    failed validation pass through too, with their reason as error.
     """
-    valid = parsed.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route", "frames", "value")
+    kept = parsed if include_rejected else parsed.where(F.col("reason").isNull())
+    valid = kept.select(
+        "topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route", "frames", "value", "reason")
     limit_arrow_batches(parsed.sparkSession)
     carried = ("topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route")
 
     def one(row, detector):
         base = {k: row[k] for k in carried}
+        if clean(row["reason"]) is not None:
+            yield {**base, "volume": None, "error": row["reason"], "volume_message": None}
+            return
         images = []
         for text in row["frames"]:
             try:
@@ -116,6 +122,15 @@ def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_i
     return map_rows(valid, one, COUNTED, setup=detector_factory)
 
 
+def count_records(records: DataFrame, detector_factory=MarkerDetector, class_id: int = 0) -> DataFrame:
+    """``count_passengers`` straight from transport records: every record is parsed and
+    counted where it was read, and only the small per-message results are de-duplicated
+    by (topic, partition, offset).  Repeated records (a few percent) are decoded twice, but
+    no frame payload ever crosses a shuffle."""
+    counted = count_passengers(parse_camera_messages(records, dedupe=False), detector_factory, class_id)
+    return counted.dropDuplicates(RECORD_KEY)
+
+
 def count_persons(detections: DataFrame, class_id: int = 0) -> DataFrame:
     """Person boxes per distinct frame: 0 for an empty list, null for a failed frame."""
     return frame_persons(detections, class_id).select("bus_id", "route", "frame_no", "captured_at", "persons")

@@ -77,7 +77,7 @@ def export_frames(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def count_passengers(spark: SparkSession, folder: str, detector_factory=MarkerDetector) -> DataFrame:
-    counted = occupancy.count_passengers(_camera(spark, folder), detector_factory)
+    counted = occupancy.count_records(read_table(spark, folder, "camera_records"), detector_factory)
     return counted.select(
         "partition", "offset", "timestamp", "bus_id", "route", "volume", "error")
 

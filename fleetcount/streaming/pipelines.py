@@ -28,16 +28,20 @@ def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_b
     store.compact_if_needed()
 
 
-def unique_records(records_stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Drop repeated (topic, partition, offset) records across the whole stream.
-
-    Without a horizon the state keeps every key seen (small rows, but unbounded); with one,
-    e.g. "7 days", keys are forgotten once the record-time watermark passes them, which
-    bounds the state while still never dropping a first delivery.
+def counted_stream(records_stream: DataFrame, detector_factory=MarkerDetector,
+                   dedupe_horizon: str | None = None) -> DataFrame:
+    """Every camera record parsed and counted where it is read (no shuffle), rejects passing
+    through with their reason; then repeated (topic, partition, offset) keys are dropped on
+    these small rows, so no frame payload ever enters the de-duplication shuffle or state.
+
+    Without a horizon the de-duplication state keeps every key seen (small, but unbounded);
+    with one, e.g. "7 days", keys are forgotten once the record-time watermark passes them.
     """
+    parsed = messages.parse_camera_messages(records_stream, dedupe=False)
+    counted = occupancy.count_passengers(parsed, detector_factory, include_rejected=True)
     if dedupe_horizon is None:
-        return records_stream.dropDuplicates(messages.RECORD_KEY)
-    return records_stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(messages.RECORD_KEY)
+        return counted.dropDuplicates(messages.RECORD_KEY)
+    return counted.withWatermark("record_time", dedupe_horizon).dropDuplicatesWithinWatermark(messages.RECORD_KEY)
 
 
 def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector,
@@ -49,23 +53,20 @@ def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=Ma
     epoch and, when ``topic`` is given, also to that Kafka topic keyed by bus (at least
     once: a replayed micro-batch is sent again).
     """
-    unique = unique_records(records_stream, dedupe_horizon)
+    counted = counted_stream(records_stream, detector_factory, dedupe_horizon)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        parsed = messages.parse_camera_messages(batch).persist()
-        counted = occupancy.count_passengers(parsed, detector_factory).persist()
-        volumes = counted.where(F.col("error").isNull()).select(
+        batch = batch.persist()
+        volumes = batch.where(F.col("error").isNull()).select(
             "partition", "offset", "timestamp", "bus_id", "route", "volume", F.col("volume_message").alias("value"))
         write_epoch(volumes, f"{out_root}/volumes", epoch)
         if topic is not None:
             publish_messages(volumes, topic, key="bus_id", fmt="kafka", options=kafka_options)
-        rejects = messages.rejected_messages(parsed).select("partition", "offset", "reason").unionByName(
-            counted.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason")))
-        write_epoch(rejects, f"{out_root}/rejects", epoch)
-        counted.unpersist()
-        parsed.unpersist()
+        write_epoch(batch.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason")),
+                    f"{out_root}/rejects", epoch)
+        batch.unpersist()
 
-    return unique.writeStream.foreachBatch(publish)
+    return counted.writeStream.foreachBatch(publish)
 
 
 def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects_root: str,
@@ -77,8 +78,9 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
     def load(batch: DataFrame, epoch: int) -> None:
         if epoch in store.committed_epochs():
             return
-        parsed = messages.parse_camera_messages(batch).persist()
-        counted = occupancy.count_passengers(parsed, detector_factory).persist()
+        parsed = messages.parse_camera_messages(batch, dedupe=False)
+        counted = occupancy.count_passengers(parsed, detector_factory, include_rejected=True).dropDuplicates(
+            messages.RECORD_KEY).persist()
         ok = counted.where(F.col("error").isNull() & F.col("timestamp").isNotNull())
         candidates = ok.select("bus_id", "route", F.col("volume").alias("passengers"), "timestamp",
                                "record_time", "partition", "offset", "topic")
@@ -87,21 +89,24 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
         admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"])
         new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
         _append_new(store, new_rows, epoch, max_before, last)
-        rejects = messages.rejected_messages(parsed).select("partition", "offset", "reason").unionByName(
-            counted.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason"))
+        rejects = counted.where(F.col("error").isNotNull()).select(
+            "partition", "offset", F.col("error").alias("reason")
         ).unionByName(counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
             "partition", "offset", F.lit("no_timestamp").alias("reason"))
         ).unionByName(clashes.select("partition", "offset", "reason"))
         write_epoch(rejects, rejects_root, epoch)
         counted.unpersist()
-        parsed.unpersist()
 
     return records_stream.writeStream.foreachBatch(load)
 
 
 def archive_stream(records_stream: DataFrame, out_root: str, dedupe_horizon: str | None = None):
     """Every JSON-object message as a document without frame payloads; rejects beside."""
-    unique = unique_records(records_stream, dedupe_horizon)
+    if dedupe_horizon is None:
+        unique = records_stream.dropDuplicates(messages.RECORD_KEY)
+    else:
+        unique = records_stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(
+            messages.RECORD_KEY)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         docs = messages.to_documents(batch).persist()

@@ -43,9 +43,9 @@ def test_reports_have_no_python(spark, sf001, report):
     assert "*(" in plan  # whole-stage code generation
 
 
-def test_counting_shuffles_no_pixels(spark, sf001):
-    parsed = messages.parse_camera_messages(read_table(spark, sf001, "camera_records"))
-    plan = plan_of(occupancy.count_passengers(parsed))
-    # One exchange: removing repeated transport records before anything is decoded.
+def test_counting_shuffles_no_payloads(spark, sf001):
+    plan = plan_of(occupancy.count_records(read_table(spark, sf001, "camera_records")))
+    # One exchange, above the decoding step: only small per-message results are shuffled
+    # (plan text lists the last step first).
     assert plan.count("Exchange") == 1
-    assert plan.index("MapInPandas") < plan.index("Exchange")
+    assert plan.index("Exchange") < plan.index("MapInPandas")
