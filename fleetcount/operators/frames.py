@@ -208,7 +208,7 @@ UNPACKED = T.StructType([
 def message_frames(parsed: DataFrame) -> DataFrame:
     """One row per frame position of each valid camera message."""
     valid = parsed.where(F.col("reason").isNull())
-    return valid.select("partition", "offset", "bus_id", F.posexplode("frames").alias("frame_pos", "frame")).withColumn(
+    return valid.select("topic", "partition", "offset", "bus_id", F.posexplode("frames").alias("frame_pos", "frame")).withColumn(
         "frame_pos", F.col("frame_pos").cast("int"))
 
 
@@ -232,6 +232,7 @@ def unpack_frames(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES,
 
 
 SIZES = T.StructType([
+    T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("frame_pos", T.IntegerType()),
@@ -242,10 +243,11 @@ SIZES = T.StructType([
 
 def frame_size_stats(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES) -> DataFrame:
     """Per frame of each valid message: bytes the literal denotes and bytes after xz
-    decompression (each null when that step fails)."""
+    decompression (each null when that step fails).  Repeated records are removed on the
+    resulting small rows, so ``parsed`` need not be de-duplicated."""
 
     def one(row, _):
-        base = {k: row[k] for k in ("partition", "offset", "frame_pos")}
+        base = {k: row[k] for k in ("topic", "partition", "offset", "frame_pos")}
         try:
             payload = codecs.literal_to_bytes(row["frame"])
         except codecs.FrameError:
@@ -257,7 +259,8 @@ def frame_size_stats(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTE
             encoded = None
         yield {**base, "compressed_bytes": len(payload), "encoded_bytes": encoded}
 
-    return map_rows(message_frames(parsed), one, SIZES)
+    sizes = map_rows(message_frames(parsed), one, SIZES)
+    return sizes.dropDuplicates(["topic", "partition", "offset", "frame_pos"]).drop("topic")
 
 
 MANIFEST = T.StructType([

@@ -113,17 +113,21 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 
 def message_size_stats(parsed: DataFrame) -> DataFrame:
-    """Per valid camera message: frame count, size in MiB and MiB per frame (null for no frames)."""
+    """Per valid camera message: frame count, size in MiB and MiB per frame (null for no frames).
+
+    Repeated records are removed on these few columns, so ``parsed`` need not be
+    de-duplicated and no payload is shuffled."""
     size_mb = F.octet_length("value") / F.lit(1048576.0)
-    return valid_messages(parsed).select(
-        "partition", "offset", "n_frames", size_mb.alias("size_mb"),
+    stats = valid_messages(parsed).select(
+        "topic", "partition", "offset", "n_frames", size_mb.alias("size_mb"),
         F.when(F.col("n_frames") > 0, size_mb / F.col("n_frames")).alias("avg_frame_mb"))
+    return stats.dropDuplicates(RECORD_KEY).drop("topic")
 
 
 def first_messages(parsed: DataFrame, n: int = 1) -> DataFrame:
     """The first n valid camera messages by record time, then partition, then offset."""
     valid = valid_messages(parsed).select(
-        "partition", "offset", "record_time", "bus_id", "route", "n_frames")
+        "topic", "partition", "offset", "record_time", "bus_id", "route", "n_frames").dropDuplicates(RECORD_KEY).drop("topic")
     if n <= 0:
         return valid.limit(0)
     return valid.orderBy("record_time", "partition", "offset").limit(n)
@@ -170,15 +174,18 @@ def repeated_messages(records: DataFrame) -> DataFrame:
     the earliest copy (record time, then partition, then offset).
 
     Grouping by the raw value would shuffle every payload.  Instead a 96-bit fingerprint
-    plus the length finds candidate groups first; only records of those groups are then
-    grouped by their exact bytes, so hash collisions cannot merge different values.
+    plus the length, computed where each record is read, finds candidate groups first
+    (repeated exports removed on these small rows); only records of those groups are then
+    de-duplicated and grouped by their exact bytes, so hash collisions cannot merge
+    different values.
     """
-    recs = distinct_records(records).select(
+    fingerprinted = records.select(
         "topic", "partition", "offset", "timestamp", "value",
         F.xxhash64("value").alias("h1"), F.crc32("value").alias("h2"), F.octet_length("value").alias("len"))
     fp = ["topic", "h1", "h2", "len"]
-    candidates = recs.groupBy(*fp).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*fp)
-    suspects = recs.join(candidates, fp, "left_semi")
+    keys = fingerprinted.select(*RECORD_KEY, *fp[1:]).dropDuplicates(RECORD_KEY)
+    candidates = keys.groupBy(*fp).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*fp)
+    suspects = fingerprinted.join(candidates, fp, "left_semi").distinct()
     groups = suspects.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
     return groups.where(F.col("copies") >= 2).select(
@@ -193,14 +200,16 @@ def transport_lag_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFr
     ``percentile_approx`` keeps a mergeable sketch per group, so no partition's lags are
     ever gathered in one place; with accuracy 10000 the rank error is at most n/10000.
     """
-    recs = with_json_object(distinct_records(records))
+    recs = with_json_object(records)
     v = F.col("v")
     ts_text = F.when(F.schema_of_variant(F.variant_get(v, "$.timestamp", "variant")) == "STRING",
                      F.try_variant_get(v, "$.timestamp", "string"))
     sent = parse_iso_with_offset(ts_text)
-    lags = recs.select("topic", "partition",
+    # Each record is reduced to its lag where it is read; repeated records are removed on
+    # these small rows.
+    lags = recs.select(*RECORD_KEY,
                        ((F.unix_micros("timestamp") - F.unix_micros(sent)) / F.lit(1e6)).alias("lag")).where(
-        F.col("lag").isNotNull())
+        F.col("lag").isNotNull()).dropDuplicates(RECORD_KEY)
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     out = lags.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_messages"), q.alias("q"), F.max("lag").alias("lag_max"))

@@ -65,7 +65,8 @@ def unpack_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frame_size_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return frames.frame_size_stats(_camera(spark, folder))
+    parsed = messages.parse_camera_messages(read_table(spark, folder, "camera_records"), dedupe=False)
+    return frames.frame_size_stats(parsed)
 
 
 def export_frames(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

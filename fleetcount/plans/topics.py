@@ -27,11 +27,13 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.message_size_stats(messages.parse_camera_messages(read_table(spark, folder, "camera_records")))
+    parsed = messages.parse_camera_messages(read_table(spark, folder, "camera_records"), dedupe=False)
+    return messages.message_size_stats(parsed)
 
 
 def first_messages(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
-    return messages.first_messages(messages.parse_camera_messages(read_table(spark, folder, "camera_records")), n)
+    parsed = messages.parse_camera_messages(read_table(spark, folder, "camera_records"), dedupe=False)
+    return messages.first_messages(parsed, n)
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
