@@ -174,3 +174,33 @@ def test_delete_and_submissions(spark, sf001):
         "bus_id int, route int, volume int, timestamp timestamp, error string")
     subs = maintenance.to_submissions(counted).collect()
     assert [(r.bus_id, r.route, r.passengers) for r in subs] == [("1", "2", "3")]
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_read_messages_and_sizes(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    recs = bf.distinct_records(bf.table(folder, "camera_records") + bf.table(folder, "volume_records"))
+    got = {r.message_id: (r.topic, r.partition, r.offset, r.value) for r in topics.read_messages(spark, folder).collect()}
+    assert got == {f'{r["topic"]}/{r["partition"]}/{r["offset"]}': (r["topic"], r["partition"], r["offset"],
+                                                                      r["value"].decode("utf-8", "replace")) for r in recs}
+    camera = bf.distinct_records(bf.table(folder, "camera_records"))
+    valid = {(r["partition"], r["offset"]): (r, bf.parse_camera(r)) for r in camera if bf.parse_camera(r) is not None}
+    sizes = {(r.partition, r.offset): (r.n_frames, r.size_mb, r.avg_frame_mb) for r in topics.message_size_stats(spark, folder).collect()}
+    want = {}
+    for key, (rec, m) in valid.items():
+        mb = len(rec["value"]) / 1048576
+        want[key] = (len(m["frames"]), mb, mb / len(m["frames"]) if m["frames"] else None)
+    assert sizes.keys() == want.keys()
+    for key, (n, mb, avg) in want.items():
+        assert sizes[key][0] == n and abs(sizes[key][1] - mb) < 1e-12
+        assert (avg is None and sizes[key][2] is None) or abs(sizes[key][2] - avg) < 1e-12
+    first = topics.first_messages(spark, folder, n=3).collect()
+    order = sorted(valid.values(), key=lambda rm: (rm[0]["timestamp"], rm[0]["partition"], rm[0]["offset"]))[:3]
+    assert [(r.partition, r.offset) for r in first] == [(rec["partition"], rec["offset"]) for rec, _ in order]
+    assert topics.first_messages(spark, folder, n=0).count() == 0
+
+
+def test_enforce_unique_matches_rule(spark, sf001):
+    admitted = {r.request_id for r in ingest.enforce_unique(spark, sf001).collect()}
+    expected = {rid for rid, *_ in bf.ingest(bf.table(sf001, "readings"), bf.table(sf001, "submissions"))}
+    assert admitted == expected
