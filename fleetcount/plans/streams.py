@@ -127,8 +127,11 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
              .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="500 milliseconds").start())
     try:
         _wait_until_drained(query, idle_timeout_seconds)
-        while query.status["isTriggerActive"]:
-            time.sleep(0.05)
+        # Stop between micro-batches when possible; an interrupted batch is simply redone
+        # from the checkpoint by the next run (the file sink commits exactly once).
+        settle = time.time() + 5.0
+        while query.status["isTriggerActive"] and time.time() < settle:
+            time.sleep(0.02)
     finally:
         query.stop()
     return spark.read.parquet(f"{root}/messages").select(
