@@ -124,7 +124,7 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
     packed = frames.pack_frames(frames.crop_square(source), codec)
     out = batching.batch_stream(packed, size, f"{idle_timeout_seconds} seconds")
     query = (out.writeStream.format("parquet").option("path", f"{root}/messages")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="500 milliseconds").start())
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="1 second").start())
     try:
         _wait_until_drained(query, idle_timeout_seconds)
         # Stop between micro-batches when possible; an interrupted batch is simply redone
