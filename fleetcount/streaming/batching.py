@@ -51,7 +51,8 @@ def _batcher(size: int, idle_timeout_ms: int):
         def emit():
             nonlocal batch_no, ts, nos, frames, last
             if batch_no is not None and nos:
-                out.append((bus_id, route, batch_no, ts, nos, frames))
+                ordered = sorted(zip(nos, frames))
+                out.append((bus_id, route, batch_no, ts, [n for n, _ in ordered], [f for _, f in ordered]))
             if batch_no is not None:
                 last = max(last, batch_no)
             batch_no, ts, nos, frames = None, None, [], []

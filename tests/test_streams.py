@@ -34,22 +34,32 @@ def staged(src, scratch, names, parts=4, sort_by=None):
     live, reserve = os.path.join(scratch, "live"), os.path.join(scratch, "reserve")
     os.makedirs(live)
     os.makedirs(reserve)
-    pending = []
+    pending, first = [], []
     for name in names:
         for i, path in enumerate(split_table(src, reserve, name, parts, sort_by=sort_by.get(name) if sort_by else None)):
-            if i < parts // 2:
-                shutil.copy(path, live)
-            else:
-                pending.append(path)
+            (first if i < parts // 2 else pending).append(path)
+    _copy_in_order(first, live)
     for name in ("readings",):
         if name not in names:
             shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(live, f"{name}.parquet"))
     return live, pending
 
 
+_CLOCK = [0.0]
+
+
+def _copy_in_order(paths, folder):
+    """Copy files so that their modification times follow the order of all copies made so
+    far (a file stream takes new files oldest first)."""
+    import time
+    for path in paths:
+        _CLOCK[0] = max(_CLOCK[0] + 1.0, time.time())
+        target = shutil.copy(path, folder)
+        os.utime(target, (_CLOCK[0], _CLOCK[0]))
+
+
 def release(live, pending):
-    for path in pending:
-        shutil.copy(path, live)
+    _copy_in_order(pending, live)
 
 
 METRICS = [
