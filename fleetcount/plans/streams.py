@@ -140,20 +140,33 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
 
 
 def _wait_until_drained(query, idle_timeout_seconds: float, limit_seconds: float = 3600.0) -> None:
-    """Wait until the source has no new data, then until the idle timeout has passed and a
-    few more (no-data) micro-batches have fired the timeouts.  A query with processing-time
-    timeouts keeps running no-data batches, so ``processAllAvailable`` would not return."""
-    start = time.time()
-    while time.time() - start < limit_seconds:
-        if query.exception():
-            raise query.exception()
-        status = query.status
-        if not status["isDataAvailable"] and query.lastProgress is not None:
-            break
-        time.sleep(0.25)
-    drained_at = time.time()
-    last = query.lastProgress["batchId"]
-    while time.time() - drained_at < idle_timeout_seconds + 1.0 or query.lastProgress["batchId"] < last + 3:
+    """Wait until the source is drained and the idle timeout has fired for every feed.
+
+    Progress reports are followed by batch id: the wait ends once two micro-batches
+    without input have started more than ``idle_timeout_seconds`` after the last batch
+    that had input (timeouts fire in such no-data batches).  ``processAllAvailable`` cannot
+    be used because processing-time timeouts keep no-data batches running forever.
+    """
+    from datetime import datetime
+
+    def started(progress) -> float:
+        return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp()
+
+    deadline = time.time() + limit_seconds
+    seen, last_input, flushed, empty = -1, None, 0, 0
+    while time.time() < deadline:
         if query.exception():
             raise query.exception()
+        for progress in query.recentProgress:
+            if progress["batchId"] <= seen:
+                continue
+            seen = progress["batchId"]
+            if progress["numInputRows"] > 0:
+                last_input, flushed = started(progress), 0
+            elif last_input is None:
+                empty += 1
+            elif started(progress) > last_input + idle_timeout_seconds + 0.5:
+                flushed += 1
+        if flushed >= 2 or (last_input is None and empty >= 3):
+            return
         time.sleep(0.25)
