@@ -52,38 +52,52 @@ class VersionedReadings:
         self._log_cache = None
 
     # -- log -----------------------------------------------------------------------------
-    def log(self) -> list:
-        """Log entries in version order (cached; this object is the only writer)."""
+    def _log_frame(self) -> DataFrame | None:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log.limit(1).collect()
+            return log
+        except Exception as err:  # no log yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+
+    def _summary(self) -> tuple[int, int | None, list]:
+        """(last version, highest issued id, entries since the last snapshot), computed with
+        aggregates so the log is never collected whole; cached, since this object is the
+        only writer."""
         if self._log_cache is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            except Exception as err:  # no log yet
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                rows = []
-            self._log_cache = sorted(rows, key=lambda r: r.version)
+            log = self._log_frame()
+            if log is None:
+                self._log_cache = (0, None, [])
+            else:
+                last, top, snap = log.agg(
+                    F.max("version"), F.max("max_issued_id"),
+                    F.max(F.when(F.col("kind") == "snapshot", F.col("version")))).first()
+                current = [] if snap is None else sorted(
+                    log.where(F.col("version") >= snap).collect(), key=lambda r: r.version)
+                self._log_cache = (last or 0, top, current)
         return self._log_cache
 
     def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None = None,
                 days: list[date] | None = None) -> int:
-        entries = self.log()
-        version = (entries[-1].version + 1) if entries else 1
+        version = self._summary()[0] + 1
         row = (version, kind, path, max_issued_id, epoch, days, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
         return version
 
     def current_entries(self) -> list:
-        entries = self.log()
-        last_snapshot = max((i for i, e in enumerate(entries) if e.kind == "snapshot"), default=None)
-        return [] if last_snapshot is None else entries[last_snapshot:]
+        """Log entries from the latest snapshot on (bounded by ``compact_if_needed``)."""
+        return self._summary()[2]
 
     def max_issued_id(self) -> int | None:
-        values = [e.max_issued_id for e in self.log() if e.max_issued_id is not None]
-        return max(values) if values else None
+        return self._summary()[1]
 
-    def committed_epochs(self) -> set[int]:
-        return {e.epoch for e in self.log() if e.epoch is not None}
+    def has_epoch(self, epoch: int) -> bool:
+        """Whether a stream micro-batch with this epoch has already been written."""
+        log = self._log_frame()
+        return log is not None and log.where(F.col("epoch") == epoch).limit(1).count() > 0
 
     def exists(self) -> bool:
         return bool(self.current_entries())
@@ -137,7 +151,7 @@ class VersionedReadings:
                known_empty: bool | None = None) -> int | None:
         """Add rows as a new version; a stream epoch already in the log is skipped.
         ``known_empty`` spares a Spark job when the caller already knows the row count."""
-        if epoch is not None and epoch in self.committed_epochs():
+        if epoch is not None and self.has_epoch(epoch):
             return None
         if known_empty if known_empty is not None else rows.isEmpty():
             return self._record("append", self._empty_path(), max_issued_id, epoch)

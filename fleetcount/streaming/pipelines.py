@@ -76,7 +76,7 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
     over everything."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_epochs():
+        if store.has_epoch(epoch):
             return
         parsed = messages.parse_camera_messages(batch, dedupe=False)
         counted = occupancy.count_passengers(parsed, detector_factory, include_rejected=True).dropDuplicates(
@@ -124,7 +124,7 @@ def submissions_stream(submissions_stream: DataFrame, store: VersionedReadings,
     """Validate arriving submissions and append accepted, unseen readings, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_epochs():
+        if store.has_epoch(epoch):
             return
         before = store.read(before_epoch=epoch, with_day=True)
         max_before = store.max_issued_id()
@@ -139,7 +139,7 @@ def volume_readings_stream(records_stream: DataFrame, store: VersionedReadings,
     """Counted volume messages into readings by capture time, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if epoch in store.committed_epochs():
+        if store.has_epoch(epoch):
             return
         before = store.read(before_epoch=epoch, with_day=True)
         max_before = store.max_issued_id()
