@@ -54,9 +54,8 @@ class VersionedReadings:
     # -- log -----------------------------------------------------------------------------
     def _log_frame(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            log.limit(1).collect()
-            return log
+            # Listing the folder happens here, so a missing log fails at once.
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception as err:  # no log yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
