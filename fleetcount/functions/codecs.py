@@ -7,11 +7,13 @@ from __future__ import annotations
 import ast
 import base64
 import lzma
+import re
 import struct
 import zlib
 
 import numpy as np
 
+ONE_LITERAL = re.compile(r"""b(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")""", re.DOTALL)
 # Default cap on the decompressed size of one frame payload.
 MAX_DECODED_BYTES = 64 * 1024 * 1024
 
@@ -27,7 +29,7 @@ def literal_to_bytes(text: str) -> bytes:
 
     ``ast.literal_eval`` only evaluates literals, so nothing in the text is executed.
     """
-    if not isinstance(text, str) or len(text) < 3 or text[0] != "b" or text[1] not in "'\"" or text[-1] != text[1]:
+    if not isinstance(text, str) or not ONE_LITERAL.fullmatch(text):
         raise FrameError("malformed_literal")
     try:
         value = ast.literal_eval(text)
@@ -63,6 +65,20 @@ def xz_decompress(data: bytes, max_bytes: int = MAX_DECODED_BYTES) -> bytes:
     return out
 
 
+def xz_size(data: bytes, step: int = 1 << 20) -> int:
+    """Bytes that one xz stream holds, counted a part at a time, so any size is fine."""
+    decomp, size = lzma.LZMADecompressor(format=lzma.FORMAT_XZ), 0
+    try:
+        while not decomp.eof:
+            part = decomp.decompress(data, max_length=step)
+            if not part and not decomp.eof and decomp.needs_input:
+                raise FrameError("truncated_xz")
+            size, data = size + len(part), b""
+    except (lzma.LZMAError, EOFError) as err:
+        raise FrameError("corrupt_xz") from err
+    return size
+
+
 # -- images ----------------------------------------------------------------------------
 
 def to_rgb(pixels: np.ndarray, channels: str) -> np.ndarray:

@@ -241,7 +241,7 @@ SIZES = T.StructType([
 ])
 
 
-def frame_size_stats(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES) -> DataFrame:
+def frame_size_stats(parsed: DataFrame) -> DataFrame:
     """Per frame of each valid message: bytes the literal denotes and bytes after xz
     decompression (each null when that step fails).  Repeated records are removed on the
     resulting small rows, so ``parsed`` need not be de-duplicated."""
@@ -254,7 +254,7 @@ def frame_size_stats(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTE
             yield {**base, "compressed_bytes": None, "encoded_bytes": None}
             return
         try:
-            encoded = len(codecs.xz_decompress(payload, max_bytes))
+            encoded = codecs.xz_size(payload)
         except codecs.FrameError:
             encoded = None
         yield {**base, "compressed_bytes": len(payload), "encoded_bytes": encoded}

@@ -41,7 +41,15 @@ def submission_time(submissions: DataFrame, time_source: str = "capture"):
     return F.coalesce(F.col("timestamp"), F.col("received_at"))
 
 
-def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def _persisted(df: DataFrame, kept: list[DataFrame] | None) -> DataFrame:
+    """``df`` cached, and noted in ``kept`` for a caller that frees it when done."""
+    if kept is not None:
+        kept.append(df)
+    return df.persist()
+
+
+def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[str],
+                   kept: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Admit incoming rows whose (bus_id, timestamp) is new to the table and to earlier
     incoming rows (by ``order_cols``); the stored row always wins.
 
@@ -52,7 +60,7 @@ def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[st
     the incoming rows then meet the winners and the stored keys in two joins on the same
     key, so the incoming side is shuffled once.  The decision is persisted once and split.
     """
-    incoming = incoming.persist()
+    incoming = _persisted(incoming, kept)
     winners = incoming.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_winner"))
     # With a day-partitioned table the join also matches the UTC day (a function of the
     # timestamp, so the result is the same) and dynamic partition pruning then reads only
@@ -64,13 +72,13 @@ def enforce_unique(readings: DataFrame, incoming: DataFrame, order_cols: list[st
         tagged = tagged.withColumn("day", utc_date("timestamp"))
     tagged = tagged.join(stored, probe, "left")
     is_winner = F.struct(*[F.col(c) for c in order_cols]) == F.col("_winner")
-    decided = tagged.select(
+    decided = _persisted(tagged.select(
         *incoming.columns,
         F.when(F.col("_stored_id").isNotNull(), F.lit("exists"))
         .when(~is_winner, F.lit("duplicate_incoming")).alias("reason"),
         F.when(F.col("_stored_id").isNotNull(), F.concat(F.lit('{"id":'), F.col("_stored_id").cast("string"), F.lit("}")))
         .when(~is_winner, F.to_json(F.col("_winner"))).alias("clashes_with"),
-    ).persist()
+    ), kept)
     admitted = decided.where(F.col("reason").isNull()).drop("reason", "clashes_with")
     rejects = decided.where(F.col("reason").isNotNull())
     return admitted, rejects
@@ -87,20 +95,21 @@ def append_readings(readings: DataFrame, admitted: DataFrame, max_issued_id: int
 
 
 def ingest_submissions(readings: DataFrame, submissions: DataFrame, max_issued_id: int | None,
-                       time_source: str = "capture") -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
+                       time_source: str = "capture", kept: list[DataFrame] | None = None
+                       ) -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
     """Bulk create: validate, drop existing and repeated keys, append with new ids.
 
     Returns (new_rows, table_after, rejects, last_issued_id).  Re-running on the same input adds nothing:
     every key it would add is then already stored.
     """
-    checked = validate_readings(submissions).persist()
+    checked = _persisted(validate_readings(submissions), kept)
     bad = checked.where(F.col("reason").isNotNull()).select(
         "request_id", "received_at", F.lit(None).cast("int").alias("bus_id"), F.lit(None).cast("int").alias("route"),
         F.lit(None).cast("int").alias("passengers"), F.col("timestamp"),
         F.concat(F.lit("invalid_"), F.col("reason")).alias("reason"), F.lit(None).cast("string").alias("clashes_with"))
     valid = checked.where(F.col("reason").isNull()).select(
         "request_id", "received_at", *FIELDS, submission_time(checked, time_source).alias("timestamp"))
-    admitted, clashes = enforce_unique(readings, valid, ["request_id"])
+    admitted, clashes = enforce_unique(readings, valid, ["request_id"], kept)
     new_rows, table, last = append_readings(readings, admitted, max_issued_id)
     return new_rows, table, bad.unionByName(clashes.select(*bad.columns)), last
 
@@ -286,7 +295,8 @@ def volumes_to_candidates(volumes: DataFrame) -> DataFrame:
     return valid
 
 
-def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | None
+def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | None,
+                 kept: list[DataFrame] | None = None
                  ) -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
     """Add counted volume messages to readings by capture time.
 
@@ -294,9 +304,9 @@ def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | N
     offset), already has its (bus_id, timestamp).  Returns (new_rows, table_after, rejects,
     last_issued_id).
     """
-    volumes = volumes.persist()
+    volumes = _persisted(volumes.drop("value"), kept)  # message texts are not cached
     candidates = volumes_to_candidates(volumes)
-    admitted, clashes = enforce_unique(readings, candidates, ["record_time", "partition", "offset"])
+    admitted, clashes = enforce_unique(readings, candidates, ["record_time", "partition", "offset"], kept)
     new_rows, table, last = append_readings(readings, admitted, max_issued_id)
     rejects = volumes.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", F.lit(None).cast("string").alias("clashes_with")).unionByName(

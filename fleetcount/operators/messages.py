@@ -49,7 +49,7 @@ def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     utf8 = recs.select("*", F.is_valid_utf8(text).alias("_utf8"))
     parsed = utf8.select("*", F.when(F.col("_utf8"), F.try_parse_json(F.col(value).cast("string"))).alias("_parsed"))
-    is_object = F.ltrim(F.col(value).cast("string")).startswith("{")
+    is_object = F.col(value).cast("string").rlike(r"^[ \t\r\n]*\{")
     reason = (F.when(F.col(value).isNull(), F.lit("no_value"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
               .when(F.col("_parsed").isNull(), F.lit("not_json"))
@@ -57,13 +57,17 @@ def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
     return parsed.select(*recs.columns, F.when(reason.isNull(), F.col("_parsed")).alias("v"), reason.alias("object_reason"))
 
 
-def _timestamp_field(v: Column) -> tuple[Column, Column]:
-    """(timestamp, bad): optional ISO 8601 text with an offset; absent or null gives null."""
+def _timestamp_field(v: Column, offset_needed: bool = True) -> tuple[Column, Column]:
+    """(timestamp, bad): optional ISO 8601 text; absent or null gives null.  Text without an
+    offset is UTC, or bad where an offset is needed."""
     field = F.variant_get(v, "$.timestamp", "variant")
     kind = F.schema_of_variant(field)
     given = field.isNotNull() & ~F.is_variant_null(field)
     text = F.try_variant_get(v, "$.timestamp", "string")
-    ts = F.when(given & (kind == "STRING"), parse_iso_with_offset(text))
+    parsed = parse_iso_with_offset(text)
+    if not offset_needed:
+        parsed = F.coalesce(parsed, parse_iso_with_offset(F.concat(text, F.lit("+00:00"))))
+    ts = F.when(given & (kind == "STRING"), parsed)
     return ts, given & ts.isNull()
 
 
@@ -89,7 +93,8 @@ def parse_camera_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     frames = (F.when(variant_has(v, "$.frames"),
                      F.when(frames_kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, "$.frames", "array<string>")))
               .when(frame_kind == "STRING", F.array(F.try_variant_get(v, "$.frame", "string"))))
-    ts, bad_ts = _timestamp_field(v)
+    frames = F.when(F.forall(frames, lambda f: f.isNotNull()), frames)
+    ts, bad_ts = _timestamp_field(v, offset_needed=False)
     typed = parsed.select(
         "topic", "partition", "offset", "record_time", "value", "object_reason",
         ts.alias("timestamp"), bad_ts.alias("bad_ts"), variant_int32(v, "$.bus_id").alias("bus_id"),

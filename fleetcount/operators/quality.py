@@ -10,30 +10,20 @@ def suspected_replays(readings: DataFrame, window_seconds: float = 120.0) -> Dat
     """Readings that repeat an earlier reading of the same bus, route and count within
     ``window_seconds``; original_id is the latest such earlier reading.
 
-    The latest earlier match of r lies in r's time bucket or the one before (buckets are
-    ``window_seconds`` wide).  Rows are windowed per (bus, route, passengers, bucket), so
-    a bus that reports a third of all readings is still split by time into small groups;
-    the first row of each group looks up the last row of the previous bucket through an
-    equi-join on one aggregated row per group.  No pairs are ever enumerated.
+    Rows are windowed per (bus, route, passengers) and hour, so a bus that reports a third of
+    all readings is still split by time.  The last ``window_seconds`` of an hour are copied
+    into the next one, where they only serve as earlier readings.
     """
     width = int(round(window_seconds * 1_000_000))
+    hour = max(3_600_000_000, width)
     keys = ["bus_id", "route", "passengers"]
-    rows = readings.select(
-        "id", *keys, "timestamp",
-        F.unix_micros("timestamp").alias("us"),
-        F.floor(F.unix_micros("timestamp") / width).alias("bucket"),
-    )
-    w = Window.partitionBy(*keys, "bucket").orderBy("us")
-    with_prev = rows.withColumn("prev", F.lag(F.struct("us", "id")).over(w))
-    last_in_bucket = rows.groupBy(*keys, "bucket").agg(F.max(F.struct("us", "id")).alias("last")).select(
-        *keys, (F.col("bucket") + 1).alias("bucket"), "last")
-    firsts = with_prev.where(F.col("prev").isNull()).join(last_in_bucket, [*keys, "bucket"], "left")
-    from_prev_bucket = firsts.select("id", "bus_id", "timestamp", "us", F.col("last").alias("orig"))
-    within_bucket = with_prev.where(F.col("prev").isNotNull()).select(
-        "id", "bus_id", "timestamp", "us", F.col("prev").alias("orig"))
-    candidates = within_bucket.unionByName(from_prev_bucket)
+    rows = readings.select("id", *keys, "timestamp", F.unix_micros("timestamp").alias("us"))
+    own = F.floor(F.col("us") / hour)
+    buckets = F.when(F.floor((F.col("us") + width) / hour) > own, F.array(own, own + 1)).otherwise(F.array(own))
+    dealt = rows.select("*", F.posexplode(buckets).alias("copy", "bucket"))
+    earlier = F.lag(F.struct("us", "id")).over(Window.partitionBy(*keys, "bucket").orderBy("us", "id"))
     gap = F.col("us") - F.col("orig.us")
-    return candidates.where(F.col("orig").isNotNull() & (gap <= width)).select(
+    return dealt.withColumn("orig", earlier).where((F.col("copy") == 0) & (gap <= width)).select(
         "id", "bus_id", "timestamp", F.col("orig.id").alias("original_id"),
         (gap / F.lit(1_000_000.0)).alias("gap_seconds"))
 

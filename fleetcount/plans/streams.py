@@ -115,10 +115,13 @@ def stream_volumes_to_readings(spark: SparkSession, folder: str, work_root: str
 
 
 def stream_batches(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
-                   size: int = 15, idle_timeout_seconds: float = 2.0, codec=None) -> DataFrame:
+                   size: int = 15, idle_timeout_seconds: float = 20.0, codec=None) -> DataFrame:
     """Batch the captured-frame stream into camera messages.  The stream runs on a short
     processing-time trigger until the input is consumed and the idle timeout has flushed
-    every feed's short last batch, then stops."""
+    every feed's short last batch, then stops.
+
+    The timeout must be longer than a micro-batch takes: a frame that comes after its batch was
+    flushed as idle is left out."""
     root = work_root or new_work_path(spark, "stream-batches")
     source = stream_table(spark, folder, "camera_frames", schemas.FRAMES, max_files)
     packed = frames.pack_frames(frames.crop_square(source), codec)
@@ -170,3 +173,4 @@ def _wait_until_drained(query, idle_timeout_seconds: float, limit_seconds: float
         if flushed >= 2 or (last_input is None and empty >= 3):
             return
         time.sleep(0.25)
+    raise TimeoutError(f"the stream still had input after {limit_seconds:.0f} seconds")

@@ -12,13 +12,12 @@ def publish(messages: DataFrame, target: str, key: str | None = None, fmt: str =
 
     For ``fmt="kafka"`` target is the topic and ``options`` carry ``kafka.*`` settings; the
     record key is ``key``'s value, so one bus's messages share a partition instead of all
-    traffic landing on one.  For file formats every column is kept and rows are clustered
-    by the key.
+    traffic landing on one.  For file formats every column is kept, each task writes its own
+    rows, and ``key`` is not used: one busy bus must not fill one task.
     """
     if fmt == "kafka":
         out = messages.select(
             (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"), F.col("value").cast("string"))
         out.write.format("kafka").options(**(options or {})).option("topic", target).save()
         return
-    out = messages.repartition(key) if key else messages
-    out.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
+    messages.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)

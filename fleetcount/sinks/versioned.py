@@ -34,6 +34,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("max_issued_id", T.LongType()),
+    T.StructField("stream", T.StringType()),
     T.StructField("epoch", T.LongType()),
     T.StructField("days", T.ArrayType(T.DateType())),
     T.StructField("written_at", T.TimestampType(), False),
@@ -79,9 +80,9 @@ class VersionedReadings:
         return self._log_cache
 
     def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None = None,
-                days: list[date] | None = None) -> int:
+                days: list[date] | None = None, stream: str | None = None) -> int:
         version = self._summary()[0] + 1
-        row = (version, kind, path, max_issued_id, epoch, days, datetime.now(timezone.utc))
+        row = (version, kind, path, max_issued_id, stream, epoch, days, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
         return version
@@ -93,27 +94,28 @@ class VersionedReadings:
     def max_issued_id(self) -> int | None:
         return self._summary()[1]
 
-    def has_epoch(self, epoch: int) -> bool:
-        """Whether a stream micro-batch with this epoch has already been written."""
+    def has_epoch(self, stream: str, epoch: int) -> bool:
+        """Whether this micro-batch of this stream has already been written.  Every new
+        checkpoint counts from 0, so the number alone does not identify a micro-batch."""
         log = self._log_frame()
-        return log is not None and log.where(F.col("epoch") == epoch).limit(1).count() > 0
+        return log is not None and not log.where((F.col("stream") == stream) & (F.col("epoch") == epoch)).isEmpty()
 
     def exists(self) -> bool:
         return bool(self.current_entries())
 
     # -- read ----------------------------------------------------------------------------
     def _part(self, path: str) -> DataFrame:
-        part = self.spark.read.schema(_STORED).parquet(path)
-        return part.select(*schemas.READING_COLUMNS, F.coalesce(F.col("day"), utc_date("timestamp")).alias("day"))
-
-    def read(self, before_epoch: int | None = None, with_day: bool = False) -> DataFrame:
-        """The current rows.  ``before_epoch`` hides entries of that stream epoch and later, so
-        a replayed micro-batch sees the table as it was.  ``with_day`` keeps the UTC ``day``
+        # Folders this store wrote are partitioned by day: the plain column lets filters and
+        # joins on it prune them.  Adopted files have no such column.
+        if path.startswith(f"{self.root}/"):
+            return self.spark.read.schema(_STORED).parquet(path).select(*schemas.READING_COLUMNS, "day")
+        return with_day(self.spark.read.schema(schemas.READINGS).parquet(path).select(*schemas.READING_COLUMNS))
+
+    def read(self, with_day: bool = False) -> DataFrame:
+        """The current rows.  ``with_day`` keeps the UTC ``day``
         partition column, so joins on it can prune partitions."""
         parts: list[DataFrame] = []
         for entry in self.current_entries():
-            if before_epoch is not None and entry.epoch is not None and entry.epoch >= before_epoch:
-                continue
             if entry.kind == "replace_days":
                 replaced = [F.lit(d) for d in entry.days or []]
                 parts = [p.where(~F.col("day").isin(*replaced)) if replaced else p for p in parts]
@@ -134,7 +136,9 @@ class VersionedReadings:
 
     def _write(self, rows: DataFrame, name: str) -> str:
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
-        with_day(rows.select(*schemas.READING_COLUMNS)).write.mode("errorifexists").partitionBy("day").parquet(path)
+        # a few files per day instead of one from every task; a large day is split
+        by_day = with_day(rows.select(*schemas.READING_COLUMNS)).hint("rebalance", F.col("day"))
+        by_day.write.mode("errorifexists").partitionBy("day").parquet(path)
         return path
 
     def _empty_path(self) -> str:
@@ -147,14 +151,14 @@ class VersionedReadings:
         return self._record("snapshot", self._write(rows, "snapshot"), max_issued_id)
 
     def append(self, rows: DataFrame, max_issued_id: int | None, epoch: int | None = None,
-               known_empty: bool | None = None) -> int | None:
-        """Add rows as a new version; a stream epoch already in the log is skipped.
+               known_empty: bool | None = None, stream: str | None = None) -> int | None:
+        """Add rows as a new version; a stream's micro-batch already in the log is skipped.
         ``known_empty`` spares a Spark job when the caller already knows the row count."""
-        if epoch is not None and self.has_epoch(epoch):
+        if stream is not None and self.has_epoch(stream, epoch):
             return None
         if known_empty if known_empty is not None else rows.isEmpty():
-            return self._record("append", self._empty_path(), max_issued_id, epoch)
-        return self._record("append", self._write(rows, "append"), max_issued_id, epoch)
+            return self._record("append", self._empty_path(), max_issued_id, epoch, stream=stream)
+        return self._record("append", self._write(rows, "append"), max_issued_id, epoch, stream=stream)
 
     def replace_days(self, rows: DataFrame, days: list[date], max_issued_id: int | None) -> int:
         """Replace the contents of ``days`` with ``rows`` (which must hold every row of those

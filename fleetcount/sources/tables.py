@@ -25,13 +25,14 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` files of ``folder`` as a stream; new files become new micro-batches."""
+    """Read ``<name>*.parquet`` of ``folder`` as a stream, be they files or folders of part
+    files; new files become new micro-batches."""
     if schema is None:
         schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def read_readings_jdbc(spark: SparkSession, url: str, table: str, lower_id: int, upper_id: int,

@@ -1,9 +1,10 @@
 """Streaming pipelines: camera messages to volumes, to readings and to the document archive;
 submissions and volume messages into readings; detector output into batch volumes.
 
-Writers into the readings table go through ``foreachBatch`` and the versioned store: each
-micro-batch checks keys against the table as it stood before that epoch and records its
-epoch, so a replayed micro-batch is recognised and adds nothing.
+Writers into the readings table go through ``foreachBatch`` and the versioned store. A
+micro-batch is known by its stream and number, so a replay adds nothing and other streams can
+load the same table. The folder of a stream's rejects names it: like the checkpoint, it belongs
+to one stream. Rejects are written before the rows, so a crash in between loses none.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ def _highest(*ids):
     return max(known) if known else None
 
 
-def _append_new(store: VersionedReadings, new_rows: DataFrame, epoch: int, max_before, last) -> None:
-    store.append(new_rows, _highest(last, max_before), epoch=epoch, known_empty=(last == max_before))
+def _append_new(store: VersionedReadings, new_rows: DataFrame, stream: str, epoch: int, max_before, last,
+                kept: list[DataFrame]) -> None:
+    """Append one micro-batch, then free what was cached for it."""
+    store.append(new_rows, _highest(last, max_before), epoch=epoch, known_empty=(last == max_before), stream=stream)
+    for df in kept:
+        df.unpersist()
     store.compact_if_needed()
 
 
@@ -76,26 +81,26 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
     over everything."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(epoch):
+        if store.has_epoch(rejects_root, epoch):
             return
         parsed = messages.parse_camera_messages(batch, dedupe=False)
         counted = occupancy.count_passengers(parsed, detector_factory, include_rejected=True).dropDuplicates(
             messages.RECORD_KEY).persist()
+        kept = [counted]
         ok = counted.where(F.col("error").isNull() & F.col("timestamp").isNotNull())
         candidates = ok.select("bus_id", "route", F.col("volume").alias("passengers"), "timestamp",
                                "record_time", "partition", "offset", "topic")
-        before = store.read(before_epoch=epoch, with_day=True)
+        before = store.read(with_day=True)
         max_before = store.max_issued_id()
-        admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"])
-        new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
-        _append_new(store, new_rows, epoch, max_before, last)
+        admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"], kept)
         rejects = counted.where(F.col("error").isNotNull()).select(
             "partition", "offset", F.col("error").alias("reason")
         ).unionByName(counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
             "partition", "offset", F.lit("no_timestamp").alias("reason"))
         ).unionByName(clashes.select("partition", "offset", "reason"))
         write_epoch(rejects, rejects_root, epoch)
-        counted.unpersist()
+        new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
+        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
 
     return records_stream.writeStream.foreachBatch(load)
 
@@ -124,13 +129,14 @@ def submissions_stream(submissions_stream: DataFrame, store: VersionedReadings,
     """Validate arriving submissions and append accepted, unseen readings, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(epoch):
+        if store.has_epoch(rejects_root, epoch):
             return
-        before = store.read(before_epoch=epoch, with_day=True)
+        before = store.read(with_day=True)
         max_before = store.max_issued_id()
-        new_rows, _, rejects, last = maintenance.ingest_submissions(before, batch, max_before, time_source)
-        _append_new(store, new_rows, epoch, max_before, last)
+        new_rows, _, rejects, last = maintenance.ingest_submissions(
+            before, batch, max_before, time_source, kept := [])
         write_epoch(rejects, rejects_root, epoch)
+        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
 
     return submissions_stream.writeStream.foreachBatch(load)
 
@@ -139,14 +145,14 @@ def volume_readings_stream(records_stream: DataFrame, store: VersionedReadings,
     """Counted volume messages into readings by capture time, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(epoch):
+        if store.has_epoch(rejects_root, epoch):
             return
-        before = store.read(before_epoch=epoch, with_day=True)
+        before = store.read(with_day=True)
         max_before = store.max_issued_id()
         volumes = messages.parse_volume_messages(batch)
-        new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_before)
-        _append_new(store, new_rows, epoch, max_before, last)
+        new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_before, kept := [])
         write_epoch(rejects, rejects_root, epoch)
+        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
 
     return records_stream.writeStream.foreachBatch(load)
 

@@ -77,3 +77,28 @@ def test_person_counts_and_volume(spark):
     assert persons == {0: 2, 1: 0, 2: 0, 3: None, 16: 0, 20: None}
     volumes = {r.batch_no: (r.n_frames, r.volume, r.timestamp) for r in occupancy.detections_to_volumes(df).collect()}
     assert volumes == {0: (3, 2, T0_NAIVE), 1: (1, 0, T0_NAIVE + timedelta(seconds=9))}
+
+
+def test_message_objects_and_frames_lists(spark):
+    from fleetcount.operators import messages
+
+    values = ['\n\t{"bus_id": 1, "route": 2, "frames": [], "timestamp": "2026-03-02T10:00:00"}',
+              '{"bus_id": 1, "route": 2, "frames": ["a", null]}', '{"bus_id": 1, "route": 2, "frames": [null]}', "[1]"]
+    rows = spark.createDataFrame([(b"k", v.encode(), "t", 0, i, None) for i, v in enumerate(values)],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: r.reason for r in messages.parse_camera_messages(rows).collect()}
+    assert got == {0: None, 1: "bad_frames", 2: "bad_frames", 3: "not_an_object"}
+
+
+def test_literals_and_sizes():
+    import pytest
+
+    from fleetcount.functions import codecs
+
+    with pytest.raises(codecs.FrameError):
+        codecs.literal_to_bytes("b'ab' b'cd'")
+    assert codecs.literal_to_bytes(repr(b"a'\\\"\n\x00")) == b"a'\\\"\n\x00"
+    packed = codecs.xz_compress(bytes(70 << 20))
+    assert codecs.xz_size(packed) == 70 << 20
+    with pytest.raises(codecs.FrameError):
+        codecs.xz_size(packed[:-20])

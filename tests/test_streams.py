@@ -157,3 +157,23 @@ def test_stream_batches_equals_batch(spark, sf001, scratch):
     got = streams.stream_batches(spark, live, work_root=os.path.join(scratch, "work"), max_files=1, idle_timeout_seconds=1.0)
     want = camera.frames_to_batch_messages(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(want, got.columns))
+
+
+def test_two_streams_load_one_table(spark, sf001, scratch):
+    """Each has its own checkpoint, whose micro-batches both start at 0."""
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    halves = []
+    for i, path in enumerate(split_table(sf001, scratch, "camera_records", 2)):
+        folder = os.path.join(scratch, f"half{i}")
+        os.makedirs(os.path.join(folder, "camera_records.parquet"))  # a table may be a folder of part files
+        shutil.copy(path, os.path.join(folder, "camera_records.parquet", "part-0.parquet"))
+        shutil.copy(os.path.join(sf001, "readings.parquet"), folder)
+        halves.append(folder)
+    table, counts = os.path.join(scratch, "table"), []
+    for i, folder in enumerate(halves):
+        got = streams.stream_readings(spark, folder, work_root=os.path.join(scratch, f"run{i}"), table_root=table)
+        counts.append(got.count())
+    assert counts[1] > counts[0] and got.select("bus_id", "timestamp").distinct().count() == counts[1]
+    whole = streams.stream_readings(spark, sf001, work_root=os.path.join(scratch, "whole"))
+    assert whole.count() == counts[1]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
