@@ -7,6 +7,7 @@ segments together by their origin and checks the total length.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -96,7 +97,7 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
             yield pd.DataFrame({"value": [r for p, u, h, d, to in rows for r in page_records(int(p), u, h, d, None if pd.isna(to) else int(to))]}, dtype=object)
 
     out = pages.join(named, "page_id").withColumn("refers_to", F.col("refers_to").cast("decimal(20,0)")).mapInPandas(records, "value string")
-    out.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    out.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
 
 
 def parse_records(content: bytes) -> Iterator[tuple]:
@@ -124,7 +125,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for frame in frames:
             for content in frame["content"]:
                 if content:
-                    out = pd.DataFrame(parse_records(content), columns=names)
+                    out = pd.DataFrame(parse_records(gzip.decompress(content)), columns=names)
                     yield out.astype({"refers_to": "Int64", "total_length": "Int64"})
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(records, RECORDS)
