@@ -101,11 +101,12 @@ def with_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Data
     where ``learn_from`` holds. Texts are read once; the rest works on the features."""
     rows = stored(docs.select("doc_id", features("text").alias("features")))
     labelled = rows.where(learn_from).join(labels.select("doc_id", "quality"), "doc_id").select("features", "quality")
-    return rows.select("doc_id", fit_quality(labelled).score(F.col("features")).alias("score"))
+    return rows.select("doc_id", fit_quality(stored(labelled)).score(F.col("features")).alias("score"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     """The rows of ``docs`` whose text scores 0.5 or more, with their columns as they are."""
-    labelled = docs.where(learn_from).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    model = fit_quality(stored(labelled.select(features("text").alias("features"), "quality")))
+    # texts don't go through the join, only their features
+    rows = stored(docs.where(learn_from).select("doc_id", features("text").alias("features")))
+    model = fit_quality(stored(rows.join(labels.select("doc_id", "quality"), "doc_id").select("features", "quality")))
     return docs.where(model.score(features("text")) >= 0.5)

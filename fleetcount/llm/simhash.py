@@ -165,6 +165,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> Data
     share this ``doc_id``, one stays. Rows without a ``doc_id`` stay."""
     groups = near_duplicates(docs.where("doc_id is not null"), words, max_bits)
     heads = stored(groups.where("doc_id = component_id").groupBy("doc_id").count())
-    once = docs.join(heads.where("count = 1"), "doc_id", "left_semi")
-    often = docs.join(heads.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(often).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    # the heads grow with the table, so they are never broadcast
+    out = docs.join(heads.where("count = 1").hint("merge"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    often = heads.where("count > 1")
+    if not often.isEmpty():
+        out = out.unionByName(docs.join(often.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return out.select(docs.columns)
