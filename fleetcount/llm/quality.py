@@ -77,14 +77,17 @@ class QualityModel:
 def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn from ``features`` and ``quality`` (1 good, 0 bad; others are left out).
 
-    The weights come from at most ``max_rows`` rows of each label, drawn by a hash. The cut lies
+    The weights come from about ``max_rows`` rows of each label at most, drawn by a hash. The cut lies
     halfway between two score quantiles over all labelled rows: the 99th percentile of the bad
     and the first of the good. Without rows of both labels every text is good.
     """
+    counts = {r["quality"]: r["count"] for r in labelled.where("quality in (0, 1)").groupBy("quality").count().collect()}
     sides = []
     for label in (1, 0):
-        rows = labelled.where(F.col("quality") == label).orderBy(F.xxhash64("features")).limit(max_rows)
-        sides.append(rows.select("features").toPandas()["features"])
+        # drawn where the rows are, so no task sends more than its share
+        share = min(1.0, max_rows / max(1, counts.get(label, 0)))
+        drawn = (F.col("quality") == label) & (F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < int(share * 1_000_000))
+        sides.append(labelled.where(drawn).select("features").toPandas()["features"])
     if not all(map(len, sides)):
         return QualityModel(np.zeros(N_FEATURES), -1.0)
     weights = fit_preferences(*(np.stack(s.to_numpy()).astype(float) for s in sides))
