@@ -51,10 +51,11 @@ class Matcher:
     def __init__(self, items: list[tuple[int, str]], max_error: float):
         import ahocorasick
 
-        self.items, self.pieces = items, ahocorasick.Automaton()
+        # with a space at both ends, so that a short item isn't found inside a longer word
+        self.items, self.pieces = [(i, f" {text} ") for i, text in items], ahocorasick.Automaton()
         self.errors = [int(len(text) * max_error) for _, text in items]
         held: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text) in enumerate(items):
+        for number, (_, text) in enumerate(self.items):
             for at, piece in cut_pieces(text, self.errors[number]):
                 held.setdefault(piece, []).append((number, at + len(piece)))
         for piece, uses in held.items():
@@ -65,8 +66,8 @@ class Matcher:
         """Pairs of item id and fewest edits."""
         found: dict[int, int] = {}
         seen: set[tuple[int, int]] = set()
-        text = plain(text)
-        for end, uses in self.pieces.iter(text) if text else ():
+        text = f" {plain(text)} "
+        for end, uses in self.pieces.iter(text):
             for number, item_end in uses:
                 start = end + 1 - item_end
                 if found.get(number) == 0 or (number, start) in seen:

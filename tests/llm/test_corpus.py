@@ -178,7 +178,7 @@ def test_languages_by_compression(spark):
 
 def test_leaks_with_edits_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)]
-    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, " ")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, " "), (92, "cean")], "item_id long, text string")
     edited = items[2].replace("a", "4", 3)
     texts = [f"{prose(1, 50)} {items[0]} {prose(2, 20)}", items[1].upper().replace(" ", ",  "), edited, items[3][: len(items[3]) // 2], prose(3, 500), None, "", items[4] + " " + items[5]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("item_id", F.lit("clash"))
