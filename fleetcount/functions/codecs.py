@@ -16,6 +16,8 @@ import numpy as np
 ONE_LITERAL = re.compile(r"""b(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")""", re.DOTALL)
 # Default cap on the decompressed size of one frame payload.
 MAX_DECODED_BYTES = 64 * 1024 * 1024
+# A PNG that states more pixels than this is refused before it is inflated.
+MAX_PIXEL_BYTES = 1024 * 1024 * 1024
 
 
 class FrameError(ValueError):
@@ -145,7 +147,10 @@ class PngCodec:
             if depth != 8 or interlace != 0 or color not in (0, 2, 6):
                 raise FrameError("unsupported_png")
             bpp = {0: 1, 2: 3, 6: 4}[color]
-            raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
+            stated = h * (w * bpp + 1)
+            if stated > MAX_PIXEL_BYTES:
+                raise FrameError("too_large")
+            raw = np.frombuffer(zlib.decompressobj().decompress(b"".join(idat), stated + 1), dtype=np.uint8)
         except (struct.error, zlib.error) as err:
             raise FrameError("bad_png") from err
         stride = w * bpp
@@ -217,7 +222,10 @@ class JpegCodec:
             import io
 
             from PIL import Image
-            return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))
+            try:
+                return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))
+            except (OSError, ValueError, Image.DecompressionBombError) as err:
+                raise FrameError("bad_image") from err
 
 
 class AnyImageCodec:

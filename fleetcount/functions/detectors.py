@@ -41,15 +41,18 @@ class MarkerDetector:
 
 class OnnxYoloDetector:
     """A YOLO-style ONNX model (single output of shape 1 x (4 + classes) x N) run with
-    onnxruntime: letterbox to ``size``, confidence threshold, class-wise NMS."""
+    onnxruntime: letterbox to ``size``, confidence threshold, class-wise NMS.  Boxes are in the
+    image's own pixels.  ``session`` may be given instead of a model file."""
 
     channels = "RGB"
 
-    def __init__(self, model_path: str, size: int = 640, conf: float = 0.25, iou: float = 0.7, max_det: int = 300):
-        import onnxruntime as ort
-        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+    def __init__(self, model_path: str | None = None, size: int = 640, conf: float = 0.25, iou: float = 0.7, session=None):
+        if session is None:
+            import onnxruntime as ort
+            session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        self.session = session
         self.input = self.session.get_inputs()[0].name
-        self.size, self.conf, self.iou, self.max_det = size, conf, iou, max_det
+        self.size, self.conf, self.iou = size, conf, iou
 
     def _letterbox(self, img):
         h, w = img.shape[:2]
@@ -60,16 +63,17 @@ class OnnxYoloDetector:
         canvas = np.full((self.size, self.size, 3), 114, dtype=np.uint8)
         top, left = (self.size - nh) // 2, (self.size - nw) // 2
         canvas[top:top + nh, left:left + nw] = img[ys][:, xs]
-        return canvas
+        return canvas, scale, left, top
 
     def detect(self, images):
         if not images:
             return []
-        batch = np.stack([self._letterbox(i) for i in images]).astype(np.float32).transpose(0, 3, 1, 2) / 255.0
+        fitted = [self._letterbox(i) for i in images]
+        batch = np.stack([canvas for canvas, *_ in fitted]).astype(np.float32).transpose(0, 3, 1, 2) / 255.0
         out = self.session.run(None, {self.input: batch})[0]
-        return [self._boxes(o) for o in out]
+        return [self._boxes(o, *place) for o, (_, *place) in zip(out, fitted)]
 
-    def _boxes(self, pred):
+    def _boxes(self, pred, scale, left, top):
         pred = pred.T
         scores = pred[:, 4:]
         cls = scores.argmax(1)
@@ -77,9 +81,10 @@ class OnnxYoloDetector:
         keep = conf >= self.conf
         xywh, cls, conf = pred[keep, :4], cls[keep], conf[keep]
         xyxy = np.concatenate([xywh[:, :2] - xywh[:, 2:] / 2, xywh[:, :2] + xywh[:, 2:] / 2], 1)
+        xyxy = (xyxy - [left, top, left, top]) / scale
         order = conf.argsort()[::-1]
         chosen = []
-        while order.size and len(chosen) < self.max_det:
+        while order.size:
             i = order[0]
             chosen.append(i)
             rest = order[1:]

@@ -102,13 +102,15 @@ def ingest_submissions(readings: DataFrame, submissions: DataFrame, max_issued_i
     Returns (new_rows, table_after, rejects, last_issued_id).  Re-running on the same input adds nothing:
     every key it would add is then already stored.
     """
-    checked = _persisted(validate_readings(submissions), kept)
+    # the fields as submitted stay with every row, so a reject can be looked into
+    submitted = submissions.withColumn("submitted", F.to_json(F.struct(*FIELDS)))
+    checked = _persisted(validate_readings(submitted), kept)
     bad = checked.where(F.col("reason").isNotNull()).select(
         "request_id", "received_at", F.lit(None).cast("int").alias("bus_id"), F.lit(None).cast("int").alias("route"),
-        F.lit(None).cast("int").alias("passengers"), F.col("timestamp"),
+        F.lit(None).cast("int").alias("passengers"), F.col("timestamp"), "submitted",
         F.concat(F.lit("invalid_"), F.col("reason")).alias("reason"), F.lit(None).cast("string").alias("clashes_with"))
     valid = checked.where(F.col("reason").isNull()).select(
-        "request_id", "received_at", *FIELDS, submission_time(checked, time_source).alias("timestamp"))
+        "request_id", "received_at", *FIELDS, submission_time(checked, time_source).alias("timestamp"), "submitted")
     admitted, clashes = enforce_unique(readings, valid, ["request_id"], kept)
     new_rows, table, last = append_readings(readings, admitted, max_issued_id)
     return new_rows, table, bad.unionByName(clashes.select(*bad.columns)), last
@@ -252,7 +254,7 @@ def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     The replay output is persisted because it is read twice.
     """
     targets = readings.select("id", "timestamp")
-    located = changes.join(targets, "id", "left")
+    located = changes.join(targets, "id", "left").persist()  # as small as the queue, and used five times
     unknown = located.where(F.col("timestamp").isNull()).select(
         "change_id", "id", F.lit("not_found").alias("reason"))
     known = located.where(F.col("timestamp").isNotNull())
@@ -304,11 +306,12 @@ def load_volumes(readings: DataFrame, volumes: DataFrame, max_issued_id: int | N
     offset), already has its (bus_id, timestamp).  Returns (new_rows, table_after, rejects,
     last_issued_id).
     """
-    volumes = _persisted(volumes.drop("value"), kept)  # message texts are not cached
+    # only the texts of rejected messages are kept
+    volumes = _persisted(volumes.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), kept)
     candidates = volumes_to_candidates(volumes)
     admitted, clashes = enforce_unique(readings, candidates, ["record_time", "partition", "offset"], kept)
     new_rows, table, last = append_readings(readings, admitted, max_issued_id)
     rejects = volumes.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", F.lit(None).cast("string").alias("clashes_with")).unionByName(
-        clashes.select("topic", "partition", "offset", "reason", "clashes_with"))
+        "topic", "partition", "offset", "value", "reason", F.lit(None).cast("string").alias("clashes_with")).unionByName(
+        clashes.select("topic", "partition", "offset", F.lit(None).cast("binary").alias("value"), "reason", "clashes_with"))
     return new_rows, table, rejects, last

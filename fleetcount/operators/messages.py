@@ -8,8 +8,12 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetcount.functions.numbers import variant_has, variant_int32
 from fleetcount.functions.timefmt import parse_iso_with_offset
@@ -138,12 +142,13 @@ def first_messages(parsed: DataFrame, n: int = 1) -> DataFrame:
     return valid.orderBy("record_time", "partition", "offset").limit(n)
 
 
-def parse_volume_messages(records: DataFrame) -> DataFrame:
+def parse_volume_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Counted batches {timestamp, bus_id, route (or route_id), volume} with a reject reason.
 
     All four fields are required; integers must fit 32 bits; extra keys are ignored.
+    ``dedupe=False`` leaves repeated records in.
     """
-    recs = distinct_records(records).select(
+    recs = (distinct_records(records) if dedupe else records).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
     parsed = with_json_object(recs)
     v = F.col("v")
@@ -161,17 +166,42 @@ def parse_volume_messages(records: DataFrame) -> DataFrame:
                         "value", reason.alias("reason"))
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+@F.pandas_udf(StringType())
+def exact_document(texts: pd.Series) -> pd.Series:
+    """JSON objects without frame payloads, numbers of any length as sent; null for anything else."""
+
+    def one(text):
+        try:
+            doc = json.loads(text, parse_constant=_no_constant) if isinstance(text, str) else None
+            return json.dumps({k: v for k, v in doc.items() if k not in ("frames", "frame")}) if isinstance(doc, dict) else None
+        except (ValueError, RecursionError):
+            return None
+
+    return texts.map(one).astype(object)
+
+
 def to_documents(records: DataFrame) -> DataFrame:
     """Archive form of any topic: each JSON-object value becomes a document without its
     ``frames``/``frame`` payloads.  Columns: doc_id, topic, partition, offset, record_time,
-    doc (JSON text, null when rejected), reason."""
+    doc (JSON text, null when rejected), reason.
+
+    Spark's parser keeps numbers of up to 38 digits and refuses repeated keys; only messages
+    beyond that are parsed in Python."""
     recs = with_json_object(distinct_records(records))
     fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
     doc = F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("frames", "frame")))
-    return recs.select(
+    text = F.col("value").cast("string")
+    hard = ((F.col("object_reason") == "not_json") & text.rlike(r"^[ \t\r\n]*\{")) | (F.col("v").isNotNull() & text.rlike("[0-9.]{39}"))
+    read = recs.select("*", doc.alias("doc"), F.coalesce(hard, F.lit(False)).alias("hard"), exact_document(F.when(hard, text)).alias("exact"))
+    return read.select(
         F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-        doc.alias("doc"), F.col("object_reason").alias("reason"), "value")
+        F.when(F.col("hard"), F.col("exact")).otherwise(F.col("doc")).alias("doc"),
+        F.when(~F.col("hard"), F.col("object_reason")).when(F.col("exact").isNull(), "not_json").alias("reason"), "value")
 
 
 def repeated_messages(records: DataFrame) -> DataFrame:

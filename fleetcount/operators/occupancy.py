@@ -70,6 +70,7 @@ COUNTED = T.StructType([
     T.StructField("volume", T.IntegerType()),
     T.StructField("error", T.StringType()),
     T.StructField("volume_message", T.StringType()),
+    T.StructField("rejected", T.BinaryType()),
 ])
 
 
@@ -88,7 +89,8 @@ def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_i
     """Per valid camera message: unpack every frame, detect, count persons per frame and take
     the largest count (0 for a message with no frames).  If any frame fails to unpack, the
     message gets error and a null volume, since a maximum over the rest could undercount.
-    ``volume_message`` is the outgoing volume message text for counted messages.
+    ``volume_message`` is the outgoing volume message text for counted messages, ``rejected`` the
+    message as received for others.
 
     Decoding, detection and the maximum happen inside one task per message and the message
     fields ride along, so pixels are never shuffled and no join is needed afterwards.  The
@@ -104,20 +106,20 @@ def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_i
     def one(row, detector):
         base = {k: row[k] for k in carried}
         if clean(row["reason"]) is not None:
-            yield {**base, "volume": None, "error": row["reason"], "volume_message": None}
+            yield {**base, "volume": None, "error": row["reason"], "volume_message": None, "rejected": row["value"]}
             return
         images = []
         for text in row["frames"]:
             try:
                 images.append(codecs.unpack_literal(text, max_bytes=max_bytes))
             except codecs.FrameError as err:
-                yield {**base, "volume": None, "error": f"frame_{len(images)}:{err}", "volume_message": None}
+                yield {**base, "volume": None, "error": f"frame_{len(images)}:{err}", "volume_message": None, "rejected": row["value"]}
                 return
         if getattr(detector, "channels", "RGB") == "BGR":
             images = [i[:, :, ::-1] for i in images]
         counts = [person_count(b, class_id) for b in detector.detect(images)] if images else []
         volume = max(counts, default=0)
-        yield {**base, "volume": volume, "error": None, "volume_message": volume_message(row["value"], volume)}
+        yield {**base, "volume": volume, "error": None, "volume_message": volume_message(row["value"], volume), "rejected": None}
 
     return map_rows(valid, one, COUNTED, setup=detector_factory)
 

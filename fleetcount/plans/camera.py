@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcount.functions.detectors import MarkerDetector
-from fleetcount.operators import frames, messages, occupancy, quality
+from fleetcount.operators import frames, messages, occupancy, previews, quality
 from fleetcount.session import new_work_path
 from fleetcount.sinks.topics import publish
 from fleetcount.sources.tables import read_table
@@ -98,6 +98,11 @@ def detect_objects(spark: SparkSession, folder: str, detector_factory=MarkerDete
                                     keys=["source", "bus_id", "route", "frame_ref"])
 
 
+def anonymized_previews(spark: SparkSession, folder: str, block: int = 16) -> DataFrame:
+    """Each bus's latest camera picture, blurred."""
+    return previews.anonymized_previews(messages.parse_camera_messages(read_table(spark, folder, "camera_records"), dedupe=False), block)
+
+
 def count_persons(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.count_persons(read_table(spark, folder, "frame_detections"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcount.operators import listing, quality, ridership
+from fleetcount.operators import listing, planning, quality, ridership
 from fleetcount.session import new_work_path
 from fleetcount.sinks.versioned import VersionedReadings, highest_id
 from fleetcount.sources.tables import read_readings, read_table
@@ -79,6 +79,26 @@ def stale_buses(spark: SparkSession, folder: str, threshold_seconds: float = 360
     return ridership.stale_buses(read_readings(spark, folder), threshold_seconds)
 
 
+def route_occupancy_bands(spark: SparkSession, folder: str, seats: int = 40, crowd_limit: int = 60) -> DataFrame:
+    return planning.route_occupancy_bands(read_readings(spark, folder), seats, crowd_limit)
+
+
+def route_passenger_hours(spark: SparkSession, folder: str, max_hold_seconds: float = 900.0) -> DataFrame:
+    return planning.route_passenger_hours(read_readings(spark, folder), max_hold_seconds)
+
+
+def allocate_buses(spark: SparkSession, folder: str, fleet_size: int | None = None) -> DataFrame:
+    return planning.allocate_buses(read_readings(spark, folder), fleet_size)
+
+
+def forecast_route_load(spark: SparkSession, folder: str, first_day=None) -> DataFrame:
+    return planning.forecast_route_load(read_readings(spark, folder), first_day)
+
+
+def section_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.section_occupancy(read_table(spark, folder, "frame_detections"))
+
+
 def analytics_page(spark: SparkSession, folder: str) -> DataFrame:
     return ridership.analytics_page(read_readings(spark, folder))
 

@@ -18,7 +18,7 @@ from fleetcount.operators import frames
 from fleetcount.plans.ingest import open_store
 from fleetcount.session import new_work_path
 from fleetcount.sources.tables import stream_table
-from fleetcount.streaming import batching, metrics, pipelines
+from fleetcount.streaming import batching, boards, metrics, pipelines
 from fleetcount.streaming.sinks import latest_epoch, latest_per_key, run_available
 
 
@@ -86,14 +86,48 @@ def stream_readings(spark: SparkSession, folder: str, work_root: str | None = No
     return store.read()
 
 
-def stream_archive(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Archive both topics as they stream in."""
+def stream_readings_on_arrival(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
+                               detector_factory=MarkerDetector, table_root: str | None = None) -> DataFrame:
+    """Store every camera message as a reading timed by its arrival; returns the added readings."""
+    root = work_root or new_work_path(spark, "stream-arrivals")
+    store = open_store(spark, folder, table_root or f"{root}/readings")
+    source = stream_table(spark, folder, "camera_records", schemas.RECORDS, max_files)
+    run_available(pipelines.arrivals_stream(source, store, root, detector_factory), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/arrivals").drop("epoch")
+
+
+def stream_live_occupancy(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each bus's latest passenger count from the volume topic."""
+    root = work_root or new_work_path(spark, "stream-occupancy")
+    source = stream_table(spark, folder, "volume_records", schemas.RECORDS, max_files)
+    run_available(boards.occupancy_stream(source, root), f"{root}/checkpoint")
+    return boards.live_occupancy(spark, root)
+
+
+def stream_crowding_alerts(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
+                           limit: int = 60, quiet_seconds: float = 1800.0) -> DataFrame:
+    """One alert for each episode in which a bus carries more than ``limit`` passengers."""
+    root = work_root or new_work_path(spark, "stream-crowding")
+    source = _readings_stream(spark, folder, max_files)
+    run_available(boards.crowding_stream(source, f"{root}/episodes", limit, quiet_seconds), f"{root}/checkpoint")
+    return boards.crowding_alerts(spark, f"{root}/episodes", quiet_seconds)
+
+
+def stream_feed_quality(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Frames seen, failed, repeated and missing per camera feed."""
+    root = work_root or new_work_path(spark, "stream-feed-quality")
+    source = stream_table(spark, folder, "frame_detections", schemas.FRAME_DETECTIONS, max_files)
+    run_available(boards.feed_quality_stream(source, f"{root}/blocks"), f"{root}/checkpoint")
+    return boards.feed_quality(spark, f"{root}/blocks")
+
+
+def stream_archive(spark: SparkSession, folder: str, topic: str = "camera_records", work_root: str | None = None,
+                   max_files: int | None = None) -> DataFrame:
+    """Archive a topic as it streams in."""
     root = work_root or new_work_path(spark, "stream-archive")
-    for topic in ("camera_records", "volume_records"):
-        source = stream_table(spark, folder, topic, schemas.RECORDS, max_files)
-        run_available(pipelines.archive_stream(source, f"{root}/{topic}"), f"{root}/checkpoint-{topic}")
-    docs = [spark.read.parquet(f"{root}/{topic}/documents") for topic in ("camera_records", "volume_records")]
-    return docs[0].unionByName(docs[1]).select("partition", "offset", "record_time", "doc")
+    source = stream_table(spark, folder, topic, schemas.RECORDS, max_files)
+    run_available(pipelines.archive_stream(source, root), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/documents").select("partition", "offset", "record_time", "doc")
 
 
 def stream_ingest_submissions(spark: SparkSession, folder: str, work_root: str | None = None,
@@ -121,7 +155,7 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
     every feed's short last batch, then stops.
 
     The timeout must be longer than a micro-batch takes: a frame that comes after its batch was
-    flushed as idle is left out."""
+    flushed as idle is written beside the messages, marked ``late``."""
     root = work_root or new_work_path(spark, "stream-batches")
     source = stream_table(spark, folder, "camera_frames", schemas.FRAMES, max_files)
     packed = frames.pack_frames(frames.crop_square(source), codec)
@@ -137,7 +171,7 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
             time.sleep(0.02)
     finally:
         query.stop()
-    return spark.read.parquet(f"{root}/messages").select(
+    return spark.read.parquet(f"{root}/messages").where(~F.col("late")).select(
         "bus_id", "route", "batch_no", "timestamp", "n_frames", "frame_nos", "value")
 
 

@@ -14,8 +14,8 @@ def both_topics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "camera_records").unionByName(read_table(spark, folder, "volume_records"))
 
 
-def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.read_messages(both_topics(spark, folder))
+def read_messages(spark: SparkSession, folder: str, topic: str = "camera_records") -> DataFrame:
+    return messages.read_messages(read_table(spark, folder, topic))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +44,9 @@ def transport_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return messages.transport_lag_quantiles(both_topics(spark, folder))
 
 
-def archive_documents(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Archive both topics as documents, appended to a document table; rejects kept beside it."""
-    docs = messages.to_documents(both_topics(spark, folder)).persist()
+def archive_documents(spark: SparkSession, folder: str, topic: str = "camera_records", table_root: str | None = None) -> DataFrame:
+    """Archive a topic as documents, appended to a document table; rejects kept beside it."""
+    docs = messages.to_documents(read_table(spark, folder, topic)).persist()
     root = table_root or new_work_path(spark, "documents")
     docs.where(F.col("reason").isNull()).select("doc_id", "topic", "record_time", "doc").write.mode("append").partitionBy("topic").parquet(f"{root}/documents")
     docs.where(F.col("reason").isNotNull()).select("doc_id", "record_time", "value", "reason").write.mode("append").parquet(f"{root}/rejects")

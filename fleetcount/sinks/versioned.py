@@ -7,6 +7,7 @@ unchanged.  Entries are:
 
 * ``snapshot``: the whole table (or an adopted existing file, not copied);
 * ``append``: new rows only;
+* ``merge``: the rows of the small entries from version ``since`` on, in one folder;
 * ``replace_days``: new contents for some UTC days; earlier parts lose those days.
 
 Rows are stored partitioned by UTC ``day``, so replacing days rewrites only the days a
@@ -38,6 +39,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("days", T.ArrayType(T.DateType())),
     T.StructField("written_at", T.TimestampType(), False),
+    T.StructField("since", T.LongType()),
 ])
 
 _STORED = T.StructType(schemas.READINGS.fields + [T.StructField("day", T.DateType())])
@@ -76,13 +78,18 @@ class VersionedReadings:
                     F.max(F.when(F.col("kind") == "snapshot", F.col("version")))).first()
                 current = [] if snap is None else sorted(
                     log.where(F.col("version") >= snap).collect(), key=lambda r: r.version)
-                self._log_cache = (last or 0, top, current)
+                shown: list = []
+                for entry in current:
+                    if entry.kind == "merge":
+                        shown = [e for e in shown if e.version < entry.since]
+                    shown.append(entry)
+                self._log_cache = (last or 0, top, shown)
         return self._log_cache
 
     def _record(self, kind: str, path: str, max_issued_id: int | None, epoch: int | None = None,
-                days: list[date] | None = None, stream: str | None = None) -> int:
+                days: list[date] | None = None, stream: str | None = None, since: int | None = None) -> int:
         version = self._summary()[0] + 1
-        row = (version, kind, path, max_issued_id, stream, epoch, days, datetime.now(timezone.utc))
+        row = (version, kind, path, max_issued_id, stream, epoch, days, datetime.now(timezone.utc), since)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
         return version
@@ -168,12 +175,22 @@ class VersionedReadings:
 
 
     def compact_if_needed(self, max_parts: int = 64) -> int | None:
-        """Fold the table into one new snapshot once more than ``max_parts`` entries have piled
-        up after the last one (a long-running stream appends one entry per micro-batch), so
-        readers never union an unbounded number of folders."""
-        if len(self.current_entries()) <= max_parts:
-            return None
-        return self.write_snapshot(self.read(), self.max_issued_id())
+        """Merge the latest appends once there are more than ``max_parts`` of them in a row (a
+        stream adds one per micro-batch), and likewise the folders merged so. Older data are not
+        rewritten, and readers union a bounded number of folders."""
+        version = None
+        for kind in ("append", "merge"):
+            recent = []
+            for entry in reversed(self.current_entries()):
+                if entry.kind != kind:
+                    break
+                recent.insert(0, entry)
+            if len(recent) > max_parts:
+                rows = self._part(recent[0].path)
+                for entry in recent[1:]:
+                    rows = rows.unionByName(self._part(entry.path))
+                version = self._record("merge", self._write(rows, "merge"), self.max_issued_id(), since=recent[0].version)
+        return version
 
 
 def highest_id(readings: DataFrame) -> int | None:

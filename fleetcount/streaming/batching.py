@@ -3,7 +3,8 @@
 Each feed (bus_id, route) keeps in state only its open batch: at most ``size - 1`` packed
 frames (compressed), the latest capture time and the last batch number emitted.  A batch
 is emitted as soon as its last slot arrives, when a frame of a later batch arrives, or
-when the feed has been idle for the timeout; a batch number is never emitted twice.
+when the feed has been idle for the timeout; a batch number is never emitted twice.  A frame
+that comes after its batch was flushed as idle is emitted alone, marked ``late``.
 Feeds must arrive in frame order across micro-batches (rows within a micro-batch may be
 in any order; they are sorted per feed).
 """
@@ -27,6 +28,7 @@ EMITTED = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("frame_nos", T.ArrayType(T.LongType())),
     T.StructField("frames", T.ArrayType(T.StringType())),
+    T.StructField("late", T.BooleanType()),
 ])
 
 STATE = T.StructType([
@@ -52,7 +54,7 @@ def _batcher(size: int, idle_timeout_ms: int):
             nonlocal batch_no, ts, nos, frames, last
             if batch_no is not None and nos:
                 ordered = sorted(zip(nos, frames))
-                out.append((bus_id, route, batch_no, ts, [n for n, _ in ordered], [f for _, f in ordered]))
+                out.append((bus_id, route, batch_no, ts, [n for n, _ in ordered], [f for _, f in ordered], False))
             if batch_no is not None:
                 last = max(last, batch_no)
             batch_no, ts, nos, frames = None, None, [], []
@@ -64,8 +66,10 @@ def _batcher(size: int, idle_timeout_ms: int):
             rows = pd.concat(parts) if parts else pd.DataFrame(columns=["frame_no"])
             for r in rows.sort_values("frame_no").itertuples(index=False):
                 b = int(r.frame_no) // size
-                if b <= last:
-                    continue  # that batch was already emitted
+                if b <= last:  # that batch was already emitted
+                    if r.error is None or pd.isna(r.error):
+                        out.append((bus_id, route, b, r.captured_at, [int(r.frame_no)], [r.wire_text], True))
+                    continue
                 if batch_no is not None and b != batch_no:
                     emit()
                 if batch_no is None:
@@ -100,7 +104,7 @@ def batch_stream(packed_stream: DataFrame, size: int = 15, idle_timeout: str = "
     value = F.to_json(F.struct(iso_micros_offset("timestamp").alias("timestamp"), F.col("frames"),
                                F.col("bus_id"), F.col("route")))
     return emitted.select("bus_id", "route", "batch_no", "timestamp", F.size("frame_nos").cast("int").alias("n_frames"),
-                          "frame_nos", value.alias("value"))
+                          "frame_nos", value.alias("value"), "late")
 
 
 def _duration_ms(text: str) -> int:

@@ -9,10 +9,14 @@ to one stream. Rejects are written before the rows, so a crash in between loses
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcount import schemas
 from fleetcount.functions.detectors import MarkerDetector
+from fleetcount.functions.ids import assign_new_ids
 from fleetcount.operators import maintenance, messages, occupancy
 from fleetcount.sinks.topics import publish as publish_messages
 from fleetcount.sinks.versioned import VersionedReadings
@@ -49,6 +53,12 @@ def counted_stream(records_stream: DataFrame, detector_factory=MarkerDetector,
     return counted.withWatermark("record_time", dedupe_horizon).dropDuplicatesWithinWatermark(messages.RECORD_KEY)
 
 
+def _rejected(counted: DataFrame) -> DataFrame:
+    """Messages that could not be counted, as received, with the reason."""
+    return counted.where(F.col("error").isNotNull()).select(
+        "partition", "offset", F.col("rejected").alias("value"), F.col("error").alias("reason"))
+
+
 def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=MarkerDetector,
                    dedupe_horizon: str | None = None, topic: str | None = None, kafka_options: dict | None = None):
     """Camera messages in, volume messages (no frames) out, plus rejects with reasons.
@@ -67,8 +77,7 @@ def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=Ma
         write_epoch(volumes, f"{out_root}/volumes", epoch)
         if topic is not None:
             publish_messages(volumes, topic, key="bus_id", fmt="kafka", options=kafka_options)
-        write_epoch(batch.where(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason")),
-                    f"{out_root}/rejects", epoch)
+        write_epoch(_rejected(batch), f"{out_root}/rejects", epoch)
         batch.unpersist()
 
     return counted.writeStream.foreachBatch(publish)
@@ -93,11 +102,10 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
         before = store.read(with_day=True)
         max_before = store.max_issued_id()
         admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"], kept)
-        rejects = counted.where(F.col("error").isNotNull()).select(
-            "partition", "offset", F.col("error").alias("reason")
-        ).unionByName(counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
-            "partition", "offset", F.lit("no_timestamp").alias("reason"))
-        ).unionByName(clashes.select("partition", "offset", "reason"))
+        untimed = counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
+            "partition", "offset", F.col("volume_message").cast("binary").alias("value"), F.lit("no_timestamp").alias("reason"))
+        rejects = _rejected(counted).unionByName(untimed).unionByName(
+            clashes.select("partition", "offset", "reason"), allowMissingColumns=True)
         write_epoch(rejects, rejects_root, epoch)
         new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
         _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
@@ -105,6 +113,36 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
     return records_stream.writeStream.foreachBatch(load)
 
 
+def arrivals_stream(records_stream: DataFrame, store: VersionedReadings, out_root: str,
+                    detector_factory=MarkerDetector, dedupe_horizon: str | None = None):
+    """Every valid camera message as a new reading under its time of storing.
+
+    A micro-batch's times start after the newest stored reading and differ by as many
+    microseconds as the new ids, which have no gaps, so no two readings share a bus and time. The
+    added readings stay under ``out_root/arrivals`` with their messages' offsets; the table takes
+    them from there, so both always agree.
+    """
+    counted = counted_stream(records_stream, detector_factory, dedupe_horizon)
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        if store.has_epoch(out_root, epoch):
+            return
+        batch = batch.persist()
+        write_epoch(_rejected(batch), f"{out_root}/rejects", epoch)
+        now, before = time.time_ns() // 1000, store.max_issued_id()
+        recent = store.read(with_day=True).where(F.col("day") >= F.date_from_unix_date(F.lit(now // 86_400_000_000).cast("int")))
+        newest = recent.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        start = max(now, (newest or 0) + 1)
+        valid = batch.where(F.col("error").isNull()).select(*messages.RECORD_KEY, "bus_id", "route", F.col("volume").alias("passengers"))
+        numbered, last = assign_new_ids(valid, before, messages.RECORD_KEY)
+        timed = numbered.withColumn("timestamp", F.timestamp_micros(F.col("id") + F.lit(start - 1 - (before or 0))))
+        write_epoch(timed.select("partition", "offset", *schemas.READING_COLUMNS), f"{out_root}/arrivals", epoch)
+        stored = batch.sparkSession.read.parquet(f"{out_root}/arrivals/epoch={epoch}")
+        _append_new(store, stored.select(*schemas.READING_COLUMNS), out_root, epoch, before, last, [batch])
+
+    return counted.writeStream.foreachBatch(load)
+
+
 def archive_stream(records_stream: DataFrame, out_root: str, dedupe_horizon: str | None = None):
     """Every JSON-object message as a document without frame payloads; rejects beside."""
     if dedupe_horizon is None:
