@@ -1,0 +1,19 @@
+"""The readings table's log: small appends are merged, everything else stays as written."""
+
+from datetime import datetime, timezone
+
+from fleetcount import schemas
+from fleetcount.sinks.versioned import VersionedReadings
+
+
+def test_appends_are_merged(spark, scratch):
+    row = lambda i: spark.createDataFrame([(i, i, 7, 1, datetime(2025, 1, 1 + i % 3, tzinfo=timezone.utc))], schemas.READINGS)
+    store = VersionedReadings(spark, f"{scratch}/table")
+    store.write_snapshot(row(0), 0)
+    first = store.current_entries()[0].path
+    for i in range(1, 11):
+        store.append(row(i), i, epoch=i, stream="s")
+        store.compact_if_needed(max_parts=2)
+        assert sorted(r.id for r in store.read().collect()) == list(range(i + 1))
+    assert store.current_entries()[0].path == first and len(store.current_entries()) <= 5
+    assert store.has_epoch("s", 1) and store.max_issued_id() == 10
