@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fleetcount.llm.storage import stored
 
 AXES, AXIS_BITS = 6, 7
+#: Queries that one task compares with one block.
+QUERIES_PER_TASK = 8192
 
 
 def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -43,7 +45,7 @@ def curve_places(vectors: np.ndarray, curve: int) -> np.ndarray:
     draw = np.random.default_rng(1000 + curve)
     axes = np.linalg.qr(draw.normal(size=(vectors.shape[1], min(AXES, vectors.shape[1]))))[0]
     flat = vectors @ axes / np.linalg.norm(vectors, axis=1, keepdims=True) * np.sqrt(vectors.shape[1])
-    cells = (np.clip(flat / 8 + 0.5, 0, 1) * 0.75 + draw.uniform(0, 0.25, axes.shape[1])) * ((1 << AXIS_BITS) - 1)
+    cells = (np.clip(flat / 5 + 0.5, 0, 1) * 0.9 + draw.uniform(0, 0.1, axes.shape[1])) * ((1 << AXIS_BITS) - 1)
     return hilbert(cells.astype(np.int64), AXIS_BITS)
 
 
@@ -53,7 +55,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 8, share: float = 0.3, block_rows: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 24, share: float = 0.03, block_rows: int = 4096) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, itself left out.
 
     Takes ``vec_id`` and ``embedding``; all vectors must have the same number of components. The
@@ -61,39 +63,51 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 8,
 
     Equal vectors are searched once. On each curve the vectors lie in blocks of neighbouring
     places; a query looks through the blocks around its own, ``share`` of the curve, and what the
-    curves find is merged. A larger share finds more.
+    curves find is merged. More curves and a larger share find more; their product is the part of
+    all distances that is computed. Many narrow windows find more than few wide ones.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks"))
+    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("asks"))
     rows = stored(rows)
     few = lambda ids: F.slice(F.sort_array(ids), 1, k + 1)  # a query needs no more of equal vectors
     equal = rows.groupBy("vector", F.spark_partition_id().alias("part")).agg(few(F.collect_list("vec_id")).alias("ids"), F.max("asks").alias("asks"))
     equal = equal.groupBy("vector").agg(few(F.flatten(F.collect_list("ids"))).alias("ids"), F.max("asks").alias("asks"))
 
     @F.pandas_udf("array<long>")
-    def places(batch: pd.Series) -> pd.Series:
-        points = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, 1))
-        return pd.Series(list(np.stack([curve_places(points, c) for c in range(curves)], axis=1)) if len(batch) else [])
-
-    # the last bits part vectors that share a cell
-    nodes = stored(equal.select(F.col("ids")[0].alias("node"), "vector", "ids", "asks", places("vector").alias("places")))
-    n_blocks = max(1, round(nodes.count() / block_rows))
-    place = lambda c: F.col("places")[c] * 1024 + F.pmod(F.xxhash64("node"), F.lit(1024))
+    def places(batch: pd.Series, parting: pd.Series) -> pd.Series:
+        if not len(batch):
+            return pd.Series([], dtype=object)
+        points, last = np.stack(batch.to_numpy()).astype(float), parting.to_numpy()
+        # the last bits part vectors that share a cell
+        return pd.Series(list(np.stack([curve_places(points, c) * 1024 + last for c in range(curves)], axis=1)))
+
+    parting = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(1024))
+    nodes = stored(equal.select(F.col("ids")[0].alias("node"), "vector", "ids", "asks", places("vector", parting).alias("places")))
+    count, asked_count = nodes.agg(F.count("*"), F.count_if("asks")).first()
+    n_blocks = max(1, round(count / block_rows))
     cuts = [i / n_blocks for i in range(1, n_blocks)]
-    ends = nodes.agg(*(F.percentile_approx(place(c), cuts, 100 * n_blocks).alias(str(c)) for c in range(curves))).first() if cuts else [[]] * curves
-    block = lambda c: F.size(F.filter(F.lit(ends[c]).cast("array<long>"), lambda e: e < place(c))) if ends[c] else F.lit(0)
-    dealt = nodes.select("node", "vector", "asks", F.posexplode(F.array(*map(block, range(curves)))).alias("curve", "block"))
+    ends = nodes.agg(*(F.percentile_approx(F.col("places")[c], cuts, 100 * n_blocks).alias(str(c)) for c in range(curves))).first() if cuts else [[]] * curves
+    ends = [np.array(e, np.int64) for e in ends] if count else []
+
+    @F.pandas_udf("array<int>")
+    def blocks(batch: pd.Series) -> pd.Series:
+        return pd.Series([[int(np.searchsorted(e, p)) for e, p in zip(ends, own)] for own in batch], dtype=object)
+
     reach = int(np.ceil(share * n_blocks / 2)) if n_blocks > 1 else 0
+    # a block with many queries is compared by several tasks, each with its part of them
+    parts = max(1, -(-asked_count * min(n_blocks, 2 * reach + 1) // (n_blocks * QUERIES_PER_TASK)))
+    placed = nodes.select("node", "vector", "asks", F.posexplode(blocks("places")).alias("curve", "block"))
+    dealt = placed.select("node", "vector", "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     around = F.explode(F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(n_blocks - 1))))
-    asking = dealt.where("asks").select("node", "vector", "curve", around.alias("block"))
+    asking = placed.where("asks").select("node", "vector", "curve", around.alias("block"), F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int").alias("part"))
 
     def search(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(queries) and len(points):
-            own, names = np.stack(points["vector"].to_numpy()), points["node"].to_numpy()
+            own, names = np.stack(points["vector"].to_numpy()).astype(float), points["node"].to_numpy()
             squares = (own**2).sum(axis=1)
             for at in range(0, len(queries), 256):
                 part = queries.iloc[at : at + 256]
-                asked = np.stack(part["vector"].to_numpy())
+                asked = np.stack(part["vector"].to_numpy()).astype(float)
                 rough = squares - 2 * asked @ own.T
                 most = min(2 * k + 2, len(own))
                 close = np.argpartition(rough, most - 1, axis=1)[:, :most]
@@ -103,7 +117,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 8,
                 out.append(pd.DataFrame({"asker": np.repeat(part["node"].to_numpy(), found.shape[1]), "node": names[found].ravel(), "score": np.take_along_axis(exact, best, axis=1).ravel()}))
         return pd.concat(out) if out else pd.DataFrame({"asker": [], "node": [], "score": []})
 
-    met = asking.groupBy("curve", "block").cogroup(dealt.groupBy("curve", "block")).applyInPandas(search, "asker long, node long, score double")
+    met = asking.groupBy("curve", "block", "part").cogroup(dealt.groupBy("curve", "block", "part")).applyInPandas(search, "asker long, node long, score double")
     first = Window.partitionBy("asker").orderBy("score", "node")
     merged = met.groupBy("asker", "node").agg(F.min("score").alias("score")).withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     ids = merged.join(nodes.select("node", "ids"), "node").select("asker", "score", F.explode("ids").alias("vec_id"))

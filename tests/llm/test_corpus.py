@@ -247,16 +247,17 @@ def test_license_notices(spark):
     assert license_scan.scan_licenses(docs.where("false")).count() == 0
 
 
-def test_nearest_vectors(spark):
+def test_nearest_vectors(spark, monkeypatch):
     draw = np.random.default_rng(3)
     points = [draw.normal(size=8).round(1).tolist() for _ in range(900)]
     points[50:90] = [points[0]] * 40
     rows = [*enumerate(points), (2000, None), (2010, [0.0] * 8), (2020, [float("nan")] * 8), (2030, [None] * 8), (2040, [])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("clash"))
     all_ = np.array(points, np.float32).astype(float)
-    for block_rows, least in ((10_000, 1.0), (60, 0.9)):
+    for block_rows, per_task, least in ((10_000, 8192, 1.0), (60, 8192, 0.9), (60, 7, 0.9)):
+        monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", per_task)
         got = {}
-        for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, 10, share=0.5, block_rows=block_rows).orderBy("query_id", "rank").collect():
+        for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, 10, block_rows=block_rows).orderBy("query_id", "rank").collect():
             got.setdefault(r.query_id, []).append((r.score, r.vec_id))
         hits = 0
         for i in range(0, 900, 10):
