@@ -55,7 +55,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 24, share: float = 0.03, block_rows: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 16, share: float = 0.05, block_rows: int = 4096) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, itself left out.
 
     Takes ``vec_id`` and ``embedding``; all vectors must have the same number of components. The

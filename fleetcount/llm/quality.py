@@ -77,7 +77,8 @@ class QualityModel:
 def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn from ``features`` and ``quality`` (1 good, 0 bad; others are left out).
 
-    The weights come from about ``max_rows`` rows of each label at most, drawn by a hash. The cut lies
+    The weights come from about ``max_rows`` rows of each label at most, drawn by a hash; copies
+    count once there, so a large group of them can't fill the sample. The cut lies
     halfway between two score quantiles over all labelled rows: the 99th percentile of the bad
     and the first of the good. Without rows of both labels every text is good.
     """
@@ -87,10 +88,10 @@ def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel:
         # drawn where the rows are, so no task sends more than its share
         share = min(1.0, max_rows / max(1, counts.get(label, 0)))
         drawn = (F.col("quality") == label) & (F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < int(share * 1_000_000))
-        sides.append(labelled.where(drawn).select("features").toPandas()["features"])
+        sides.append(labelled.where(drawn).select("features").distinct().toPandas()["features"])
     if not all(map(len, sides)):
         return QualityModel(np.zeros(N_FEATURES), -1.0)
-    weights = fit_preferences(*(np.stack(s.to_numpy()).astype(float) for s in sides))
+    weights = fit_preferences(*(np.unique(np.stack(s.to_numpy()), axis=0).astype(float) for s in sides))
     raw = F.aggregate(
         F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x.cast("double") * w), F.lit(0.0), lambda a, b: a + b
     )

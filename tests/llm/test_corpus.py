@@ -162,6 +162,15 @@ def test_quality_learns_from_pairs(spark):
     assert quality.with_quality(docs.where("false"), labels, F.lit(True)).count() == 0
 
 
+def test_copies_count_once_in_the_quality_sample(spark, monkeypatch):
+    row = lambda x: [float(x)] * quality.N_FEATURES
+    copied = [(row(1), 1)] * 500 + [(row(2), 1), (row(-1), 0), (row(-2), 0)]
+    seen = []
+    monkeypatch.setattr(quality, "fit_preferences", lambda good, bad: seen.append((len(good), len(bad))) or good[0])
+    quality.fit_quality(spark.createDataFrame(copied, "features array<float>, quality int"))
+    assert seen == [(2, 2)]
+
+
 def test_languages_by_compression(spark):
     foreign = lambda i: " ".join(w[::-1] + "ø" for w in prose(i, 30).split())
     rows = [(i, prose(i, 30), "aa") for i in range(60)] + [(i, foreign(i), "bb") for i in range(60, 120)]
