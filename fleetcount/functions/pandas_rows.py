@@ -4,20 +4,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Frames are large; keep Arrow batches small so a batch of decoded pixels fits a worker.
-PIXEL_BATCH_ROWS = 64
+# Spark hands rows over in Arrow batches of bounded size; what they decode to can be many
+# times larger, so results go back in pieces of this many rows.
+PIECE_ROWS = 64
 
 
-def limit_arrow_batches(spark: SparkSession, rows: int = PIXEL_BATCH_ROWS) -> None:
-    """Lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` to ``rows`` if it is higher."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+def in_pieces(rows: Iterable, names: list[str]) -> Iterator[pd.DataFrame]:
+    """``rows`` (dicts or tuples) as frames of at most ``PIECE_ROWS``, made as they are read."""
+    rows = iter(rows)
+    while piece := list(islice(rows, PIECE_ROWS)):
+        yield pd.DataFrame(piece, columns=names)
 
 
 def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.StructType,
@@ -25,17 +27,14 @@ def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.Stru
     """Apply ``fn(row, state)`` to each row (as a dict); it yields output rows as dicts.
 
     ``setup`` runs once per task (e.g. to build a detector) and its result is passed as
-    ``state``.  Output is yielded per input batch, so memory stays bounded by the batch.
+    ``state``.  Memory stays bounded by an input batch and a piece of the output.
     """
     names = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = setup() if setup else None
         for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                out.extend(fn(row, state))
-            yield pd.DataFrame(out, columns=names)
+            yield from in_pieces((out for row in batch.to_dict("records") for out in fn(row, state)), names)
 
     return df.mapInPandas(run, schema)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcount.functions import codecs
-from fleetcount.functions.pandas_rows import clean, limit_arrow_batches, map_rows
+from fleetcount.functions.pandas_rows import clean, map_rows
 from fleetcount.functions.timefmt import iso_micros_offset
 
 FEED = ["bus_id", "route"]
@@ -79,7 +79,6 @@ def _failed(row, error):
 
 
 def _crop(frames: DataFrame, region) -> DataFrame:
-    limit_arrow_batches(frames.sparkSession)
 
     def one(row, _):
         if clean(row["error"]) is not None or clean(row["data"]) is None:
@@ -120,7 +119,6 @@ def pack_frames(cropped: DataFrame, codec=None, wire: str = "literal") -> DataFr
     ``wire="base64"``, which is about 2.6 times smaller) and both sizes; failed frames keep
     their error and get null payloads."""
     codec = codec or codecs.PngCodec()
-    limit_arrow_batches(cropped.sparkSession)
 
     def one(row, _):
         base = {k: row[k] for k in ("bus_id", "route", "frame_no", "captured_at")}
@@ -216,7 +214,6 @@ def unpack_frames(parsed: DataFrame, max_bytes: int = codecs.MAX_DECODED_BYTES,
     """Decode each frame of the valid camera messages into RGB pixels; a malformed literal,
     a truncated or corrupt xz stream, an undecodable image or an output over ``max_bytes``
     sets error and leaves the pixels null."""
-    limit_arrow_batches(parsed.sparkSession)
 
     def one(row, _):
         base = {k: row[k] for k in ("partition", "offset", "bus_id", "frame_pos")}
@@ -282,7 +279,6 @@ def export_frames(parsed: DataFrame, root: str, codec=None) -> DataFrame:
     names are deterministic, so a retried task rewrites the same files.
     """
     codec = codec or codecs.PngCodec()
-    limit_arrow_batches(parsed.sparkSession)
     root = root.rstrip("/")
 
     def setup():

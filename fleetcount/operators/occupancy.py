@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fleetcount import schemas
 from fleetcount.functions import codecs
 from fleetcount.functions.detectors import MarkerDetector, person_count
-from fleetcount.functions.pandas_rows import clean, limit_arrow_batches, map_rows
+from fleetcount.functions.pandas_rows import clean, map_rows
 from fleetcount.operators.messages import RECORD_KEY, parse_camera_messages
 from fleetcount.operators.quality import frame_persons
 
@@ -35,7 +35,6 @@ def detect_objects(images: DataFrame, detector_factory=MarkerDetector, keys: lis
     rather than per frame.  Images are converted to the channel order the detector declares.
     """
     keys = keys or [c for c in images.columns if c not in ("height", "width", "channels", "data", "error")]
-    limit_arrow_batches(images.sparkSession)
     key_fields = [images.schema[k] for k in keys]
     schema = T.StructType(key_fields + [
         T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
@@ -100,7 +99,6 @@ def count_passengers(parsed: DataFrame, detector_factory=MarkerDetector, class_i
     kept = parsed if include_rejected else parsed.where(F.col("reason").isNull())
     valid = kept.select(
         "topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route", "frames", "value", "reason")
-    limit_arrow_batches(parsed.sparkSession)
     carried = ("topic", "partition", "offset", "record_time", "timestamp", "bus_id", "route")
 
     def one(row, detector):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcount.functions import codecs
-from fleetcount.functions.pandas_rows import limit_arrow_batches, map_rows
+from fleetcount.functions.pandas_rows import map_rows
 from fleetcount.operators.messages import RECORD_KEY, valid_messages
 
 
@@ -45,7 +45,6 @@ def anonymized_previews(parsed: DataFrame, block: int = 16) -> DataFrame:
     """
     order = ["timestamp", "record_time", "partition", "offset"]
     usable = valid_messages(parsed).where("timestamp is not null").select("topic", *order, "bus_id", "frames")
-    limit_arrow_batches(parsed.sparkSession)
     types = {f.name: f for f in usable.schema.fields}
 
     def key_if_decodable(row, _):

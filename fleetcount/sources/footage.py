@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcount import schemas
-from fleetcount.functions.pandas_rows import limit_arrow_batches
+from fleetcount.functions.pandas_rows import in_pieces
 
 
 class SegmentDecoder:
@@ -87,22 +87,21 @@ def read_frames(spark: SparkSession, root: str, decoder=None) -> DataFrame:
     """One row per frame of every segment under ``root``: bus_id, route, frame_no,
     captured_at, image (height, width, channels, data) and error (image null)."""
     decoder = decoder or SegmentDecoder()
-    limit_arrow_batches(spark, 4)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", decoder.glob)
              .option("basePath", root).load(root))
     files = files.select(F.col("bus_id").cast("int"), F.col("route").cast("int"), "path", "content")
 
+    def segment_frames(row) -> Iterator[tuple]:
+        try:
+            for frame_no, us, image, error in decoder.frames(row.content, row.path):
+                img = None if image is None else {"height": image[0], "width": image[1], "channels": image[2], "data": image[3]}
+                yield row.bus_id, row.route, frame_no, us, img, error
+        except Exception as err:  # an unreadable segment is reported, not fatal
+            yield row.bus_id, row.route, None, None, None, f"unreadable_segment:{type(err).__name__}"
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                try:
-                    for frame_no, us, image, error in decoder.frames(row.content, row.path):
-                        img = None if image is None else {"height": image[0], "width": image[1], "channels": image[2], "data": image[3]}
-                        out.append((row.bus_id, row.route, frame_no, us, img, error))
-                except Exception as err:  # an unreadable segment is reported, not fatal
-                    out.append((row.bus_id, row.route, None, None, None, f"unreadable_segment:{type(err).__name__}"))
-            yield pd.DataFrame(out, columns=_DECODED.fieldNames())
+            yield from in_pieces((f for row in batch.itertuples(index=False) for f in segment_frames(row)), _DECODED.fieldNames())
 
     decoded = files.mapInPandas(decode, _DECODED)
     return decoded.select("bus_id", "route", "frame_no", F.timestamp_micros("captured_us").alias("captured_at"),

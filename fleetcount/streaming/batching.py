@@ -2,11 +2,11 @@
 
 Each feed (bus_id, route) keeps in state only its open batch: at most ``size - 1`` packed
 frames (compressed), the latest capture time and the last batch number emitted.  A batch
-is emitted as soon as its last slot arrives, when a frame of a later batch arrives, or
-when the feed has been idle for the timeout; a batch number is never emitted twice.  A frame
-that comes after its batch was flushed as idle is emitted alone, marked ``late``.
-Feeds must arrive in frame order across micro-batches (rows within a micro-batch may be
-in any order; they are sorted per feed).
+is emitted as soon as all its slots have arrived, at the end of a micro-batch that brought its
+last slot or a frame of a later batch, or when the feed has been idle for the timeout; a batch
+number is never emitted twice.  A frame that comes after its batch was emitted goes out alone,
+marked ``late``.  Feeds must arrive in frame order across micro-batches; within a micro-batch
+rows may be in any order.
 """
 
 from __future__ import annotations
@@ -40,53 +40,68 @@ STATE = T.StructType([
 ])
 
 
+class OpenBatch:
+    """What has arrived of a batch."""
+
+    def __init__(self, timestamp=None, frame_nos=(), frames=()):
+        self.timestamp, self.slots, self.frames = timestamp, set(frame_nos), dict(zip(frame_nos, frames))
+
+    def add(self, frame_no: int, captured_at, frame: str | None) -> None:
+        self.timestamp = captured_at if self.timestamp is None else max(self.timestamp, captured_at)
+        self.slots.add(frame_no)
+        if frame is not None:
+            self.frames[frame_no] = frame
+
+
 def _batcher(size: int, idle_timeout_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    def step(key, pieces: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         bus_id, route = int(key[0]), int(key[1])
+        waiting: dict[int, OpenBatch] = {}
+        last = -1
         if state.exists:
-            batch_no, ts, nos, frames, last = state.get
-            nos, frames = list(nos or []), list(frames or [])
-        else:
-            batch_no, ts, nos, frames, last = None, None, [], [], -1
-        out = []
-
-        def emit():
-            nonlocal batch_no, ts, nos, frames, last
-            if batch_no is not None and nos:
-                ordered = sorted(zip(nos, frames))
-                out.append((bus_id, route, batch_no, ts, [n for n, _ in ordered], [f for _, f in ordered], False))
+            batch_no, *held, last = state.get
             if batch_no is not None:
-                last = max(last, batch_no)
-            batch_no, ts, nos, frames = None, None, [], []
-
-        if state.hasTimedOut:
-            emit()
-        else:
-            parts = list(batches)
-            rows = pd.concat(parts) if parts else pd.DataFrame(columns=["frame_no"])
-            for r in rows.sort_values("frame_no").itertuples(index=False):
-                b = int(r.frame_no) // size
-                if b <= last:  # that batch was already emitted
-                    if r.error is None or pd.isna(r.error):
-                        out.append((bus_id, route, b, r.captured_at, [int(r.frame_no)], [r.wire_text], True))
+                waiting[batch_no] = OpenBatch(*held)
+        sent: set[int] = set()  # in this micro-batch
+
+        def emit(number: int) -> list[tuple]:
+            sent.add(number)
+            batch = waiting.pop(number)
+            nos = sorted(batch.frames)
+            return [(bus_id, route, number, batch.timestamp, nos, [batch.frames[n] for n in nos], False)] if nos else []
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=EMITTED.fieldNames())
+
+        # A feed's rows come piece by piece and in any order.  A batch with all its slots goes out
+        # at once, so only open batches are held, however long the backlog.
+        for piece in () if state.hasTimedOut else pieces:
+            out = []
+            for r in piece.itertuples(index=False):
+                no, frame = int(r.frame_no), r.wire_text if pd.isna(r.error) else None
+                number = no // size
+                if number <= last or number in sent:
+                    if frame is not None:
+                        out.append((bus_id, route, number, r.captured_at, [no], [frame], True))
                     continue
-                if batch_no is not None and b != batch_no:
-                    emit()
-                if batch_no is None:
-                    batch_no = b
-                ts = r.captured_at if ts is None or r.captured_at > ts else ts
-                if r.error is None or pd.isna(r.error):
-                    nos.append(int(r.frame_no))
-                    frames.append(r.wire_text)
-                if int(r.frame_no) % size == size - 1:
-                    emit()
-        if batch_no is None:
-            state.update((None, None, [], [], last))
-        else:
-            state.update((batch_no, ts, nos, frames, last))
+                batch = waiting.setdefault(number, OpenBatch())
+                batch.add(no, r.captured_at, frame)
+                if len(batch.slots) == size:
+                    out += emit(number)
+            if out:
+                yield table(out)
+        newest = max([*waiting, *sent], default=-1)
+        closed = [n for n in sorted(waiting) if state.hasTimedOut or n < newest or n * size + size - 1 in waiting[n].slots]
+        if out := [message for n in closed for message in emit(n)]:
+            yield table(out)
+        last = max([last, *sent])
+        if waiting:
+            (number, batch), = waiting.items()
+            nos = sorted(batch.frames)
+            state.update((number, batch.timestamp, nos, [batch.frames[n] for n in nos], last))
             state.setTimeoutDuration(idle_timeout_ms)
-        if out:
-            yield pd.DataFrame(out, columns=EMITTED.fieldNames())
+        else:
+            state.update((None, None, [], [], last))
 
     return step
 

@@ -4,11 +4,13 @@ shuffled so readings and frames arrive out of order, with a stop and restart mid
 import os
 import shutil
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fleetcount.plans import camera, ingest, reports, streams, topics
+from fleetcount.streaming.batching import _batcher
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -177,3 +179,39 @@ def test_two_streams_load_one_table(spark, sf001, scratch):
     whole = streams.stream_readings(spark, sf001, work_root=os.path.join(scratch, "whole"))
     assert whole.count() == counts[1]
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+class HeldState:
+    """A feed's state between micro-batches, without a stream."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutDuration(self, _):
+        pass
+
+
+def test_a_feed_is_batched_piece_by_piece():
+    rows = pd.DataFrame({"frame_no": range(52), "captured_at": pd.date_range("2026-03-02", periods=52, freq="s"),
+                         "wire_text": [f"f{i}" for i in range(52)], "error": [None] * 52})
+    rows.loc[[3, 20], ["wire_text", "error"]] = [None, "unreadable"]
+    step, state, left = _batcher(15, 1000), HeldState(), []
+
+    def pieces(part):
+        for at in range(0, len(part), 4):
+            left.append(len(part) - at - 4)
+            yield part.iloc[at:at + 4]
+
+    out, early = [], False
+    for part in (rows[:37].sample(frac=1, random_state=1).sort_values("frame_no", key=lambda n: n // 8), rows[37:]):
+        for table in step((1, 7), pieces(part), state):
+            early |= left[-1] > 0
+            out += table.itertuples(index=False)
+    assert early and [m.batch_no for m in out] == [0, 1, 2] and not any(m.late for m in out)
+    state.hasTimedOut = True
+    out += [m for table in step((1, 7), iter(()), state) for m in table.itertuples(index=False)]
+    assert [n for m in out for n in m.frame_nos] == [n for n in range(52) if n not in (3, 20)]
+    assert [m.timestamp for m in out] == [rows.captured_at[n] for n in (14, 29, 44, 51)]
+    assert list(step((1, 7), iter(()), state)) == []
