@@ -43,6 +43,16 @@ def read_messages(records: DataFrame) -> DataFrame:
         F.make_valid_utf8(_text()).alias("value"))
 
 
+def computed_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """``keep`` and ``columns``, each evaluated once per row.
+
+    A filter on plain columns would move below them and repeat their expressions; it can't
+    move below a generator.
+    """
+    held = df.select(*keep, F.array(F.struct(*columns)).alias("_once"))
+    return held.select(*keep, F.inline_outer("_once"))
+
+
 def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
     """Add ``v``, the value parsed once into a VARIANT when it is UTF-8 text of one JSON
     object, and ``object_reason`` saying why not otherwise.
@@ -58,7 +68,7 @@ def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
               .when(~F.col("_utf8"), F.lit("not_utf8"))
               .when(F.col("_parsed").isNull(), F.lit("not_json"))
               .when(~is_object, F.lit("not_an_object")))
-    return parsed.select(*recs.columns, F.when(reason.isNull(), F.col("_parsed")).alias("v"), reason.alias("object_reason"))
+    return computed_once(parsed, recs.columns, [F.when(reason.isNull(), F.col("_parsed")).alias("v"), reason.alias("object_reason")])
 
 
 def _timestamp_field(v: Column, offset_needed: bool = True) -> tuple[Column, Column]:
@@ -99,10 +109,9 @@ def parse_camera_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
               .when(frame_kind == "STRING", F.array(F.try_variant_get(v, "$.frame", "string"))))
     frames = F.when(F.forall(frames, lambda f: f.isNotNull()), frames)
     ts, bad_ts = _timestamp_field(v, offset_needed=False)
-    typed = parsed.select(
-        "topic", "partition", "offset", "record_time", "value", "object_reason",
+    typed = computed_once(parsed, ["topic", "partition", "offset", "record_time", "value", "object_reason"], [
         ts.alias("timestamp"), bad_ts.alias("bad_ts"), variant_int32(v, "$.bus_id").alias("bus_id"),
-        route.alias("route"), frames.alias("frames"))
+        route.alias("route"), frames.alias("frames")])
     reason = (F.when(F.col("object_reason").isNotNull(), F.col("object_reason"))
               .when(F.col("bus_id").isNull(), F.lit("bad_bus_id"))
               .when(F.col("route").isNull(), F.lit("bad_route"))

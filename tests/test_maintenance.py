@@ -127,7 +127,9 @@ def test_message_shapes(spark):
 def test_archive_and_repeats(spark, request, folder_name, scratch):
     import json
     folder = request.getfixturevalue(folder_name)
-    docs = {r.doc_id: json.loads(r.doc) for r in topics.archive_documents(spark, folder, table_root=scratch).collect()}
+    topics.archive_documents(spark, folder, "camera_records", scratch)
+    both = topics.archive_documents(spark, folder, "volume_records", scratch)  # appended to the same table
+    docs = {r.doc_id: json.loads(r.doc) for r in both.collect()}
     expected = {}
     recs = bf.distinct_records(bf.table(folder, "camera_records") + bf.table(folder, "volume_records"))
     for rec in recs:
@@ -180,7 +182,8 @@ def test_delete_and_submissions(spark, sf001):
 def test_read_messages_and_sizes(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     recs = bf.distinct_records(bf.table(folder, "camera_records") + bf.table(folder, "volume_records"))
-    got = {r.message_id: (r.topic, r.partition, r.offset, r.value) for r in topics.read_messages(spark, folder).collect()}
+    got = {r.message_id: (r.topic, r.partition, r.offset, r.value)
+           for name in ("camera_records", "volume_records") for r in topics.read_messages(spark, folder, name).collect()}
     assert got == {f'{r["topic"]}/{r["partition"]}/{r["offset"]}': (r["topic"], r["partition"], r["offset"],
                                                                       r["value"].decode("utf-8", "replace")) for r in recs}
     camera = bf.distinct_records(bf.table(folder, "camera_records"))

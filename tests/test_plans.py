@@ -4,6 +4,7 @@ the JVM, and counting moves no pixels through a shuffle."""
 import pytest
 
 from fleetcount.operators import listing, messages, occupancy, ridership
+from fleetcount.plans import camera, topics
 from fleetcount.sources.tables import read_readings, read_table
 
 
@@ -49,3 +50,9 @@ def test_counting_shuffles_no_payloads(spark, sf001):
     # (plan text lists the last step first).
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("MapInPandas")
+
+
+@pytest.mark.parametrize("job", [topics.message_size_stats, topics.transport_lag_quantiles, camera.frame_size_stats])
+def test_each_message_is_parsed_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == plan.count("Relation ") > 0  # one for each table read
