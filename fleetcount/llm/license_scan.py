@@ -1,14 +1,16 @@
-"""License notices in texts, found by MinHash and confirmed by their word shingles.
+"""License notices in texts, found by MinHash in overlapping windows and confirmed by their word shingles.
 
 Everything is DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: License and a sentence that grants it, at most half a window long.
+#: License and a sentence that grants it.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -21,54 +23,78 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("all-rights-reserved", "All rights reserved"),
 ]
-WINDOW, STEP, SHINGLE = 64, 32, 5
-#: Bands of one value each. A notice that makes up a share s of its window's shingles is retrieved
-#: with a probability of 1 - (1 - s) ** BANDS: over 0.99 from a half on.
-BANDS = 8
 #: A sentence ends at a line break, or at a mark before white space.
 SENTENCE_END = r"\n|(?<=[.!?])\s"
+#: Words in a shingle; fewer words are one shingle.
+SHINGLE = 5
+#: Least probability with which a notice is retrieved, whatever stands around it.
+RETRIEVED = 0.99
 
 
 def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(words: str) -> str:
-    """Hashes of five words in a row; fewer words are one shingle. SQL over an array's name."""
-    five = ", ".join(f"element_at({words}, i + {k})" for k in range(1, SHINGLE + 1))
-    return f"if(size({words}) < {SHINGLE}, array(xxhash64(array_join({words}, ' '))), transform(sequence(0, size({words}) - {SHINGLE}), i -> xxhash64({five})))"
+def shingles(words: str, size: int) -> str:
+    """Hashes of ``size`` words in a row, by position. SQL over an array's name."""
+    run = ", ".join(f"element_at({words}, i + {k})" for k in range(1, size + 1))
+    return f"if(size({words}) < {size}, array(xxhash64(array_join({words}, ' '))), transform(sequence(0, size({words}) - {size}), i -> xxhash64({run})))"
+
 
+def window_shape(length: int, distinct: int, least: float) -> tuple[int, int, int]:
+    """Step, window length and number of bands for notices of ``length`` words.
+
+    Some window holds any run of words a quarter longer than the notice. A band agrees with a
+    probability of the shingles in common by those in either, so the bands are as many as the
+    smallest such share needs: ``least`` of the notice's ``distinct`` shingles in a full window.
+    """
+    spare = length // 4
+    window = length + 2 * spare
+    common = max(1, math.ceil(least * distinct - 1e-9))
+    share = common / (distinct + window - min(length, SHINGLE) + 1 - common)
+    return spare + 1, window, 1 if share >= 1 else math.ceil(math.log(1 - RETRIEVED) / math.log(1 - share))
 
-def band(hashes: str, number: int) -> Column:
-    """The hash nearest to the band's own corner of the 64-bit numbers, a minimum like any other."""
-    corner = (number << 61) - (1 << 63)
-    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(corner))))
+
+def band_keys(hashes: str) -> str:
+    """The least hash of each of ``bands`` orders. SQL over an array's name."""
+    return f"transform(sequence(1, bands), b -> array_min(transform({hashes}, h -> xxhash64(h, b))))"
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
     """``doc_id, license, containment``: a row for each document and license whose notice it holds,
     with the largest share of the notice's shingles found in one window.
 
-    Windows are sentences, and overlapping runs of 64 words in longer ones. Null and empty texts
+    Windows overlap within a sentence; their length follows the notice's. Null and empty texts
     give no row; rows that share a ``doc_id`` are reported together.
     """
     spark = docs.sparkSession
-    known = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(i).alias("notice"), F.lit(n).alias("license"), F.lit(t).alias("text")) for i, (n, t) in enumerate(notices)))))
-    known = known.withColumn("words", words(F.col("text"))).select("notice", "license", F.expr(shingles("words")).alias("wanted"))
-    keys = [band("wanted", b) for b in range(BANDS)]
-    table = known.select("notice", "license", "wanted", F.posexplode(F.array(*keys)).alias("band", "key"))
-    # as many rows as there are notices and bands, whatever the corpus
-    wanted = {b: [r["key"] for r in table.where(F.col("band") == b).select("key").distinct().collect()] for b in range(BANDS)}
+    rows = lambda structs: spark.range(1).select(F.inline(F.array(*structs)))
+    texts = rows(F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, t in notices)
+    split = texts.select("license", words(F.col("text")).alias("words")).where("size(words) > 0")
+    known = split.select("license", F.greatest(F.size("words"), F.lit(SHINGLE)).alias("length"), F.expr(f"array_distinct({shingles('words', SHINGLE)})").alias("wanted")).collect()
+
+    shapes = []
+    for length in sorted({r.length for r in known}):
+        own = [r.wanted for r in known if r.length == length]
+        step, window, bands = (max(x) for x in zip(*(window_shape(length, len(w), least) for w in own)))
+        shapes.append((length, min(length, SHINGLE), step, window, bands, sorted({h for w in own for h in w})))
+    longs = lambda hashes: F.array(*map(F.lit, hashes)).cast("array<bigint>")
+    shape = rows(F.struct(*(F.lit(x).alias(n) for x, n in zip(s, ("length", "size", "step", "window", "bands"))), longs(s[5]).alias("any_wanted")) for s in shapes)
+    table = rows(F.struct(F.lit(r.license).alias("license"), F.lit(r.length).alias("length"), longs(r.wanted).alias("wanted")) for r in known)
+    table = table.join(F.broadcast(shape.select("length", "bands")), "length").select("license", "length", "wanted", F.posexplode(F.expr(band_keys("wanted"))).alias("band", "key"))
+
+    # a text without any notice's shingle has no window to look at
+    sizes = sorted({s[1] for s in shapes})
     sentences = docs.select("doc_id", F.explode(F.split("text", SENTENCE_END)).alias("sentence")).where("sentence <> ''")
-    split = sentences.select("doc_id", words(F.col("sentence")).alias("words"))
-    runs = f"""case when size(words) = 0 then array() when size(words) <= {WINDOW} then array(words)
-        else transform(sequence(0, size(words) - {STEP} - 1, {STEP}), i -> slice(words, i + 1, {WINDOW})) end"""
-    # what explode gives is computed once, however often it is used below
-    windows = split.select("doc_id", F.explode(F.expr(f"transform({runs}, run -> {shingles('run')})")).alias("own"))
-    hit = F.lit(False)
-    for b in range(BANDS):
-        hit = hit | band("own", b).isin(wanted[b])
-    found = windows.where(hit).select("doc_id", "own", F.posexplode(F.array(*(band("own", b) for b in range(BANDS)))).alias("band", "key"))
-    share = F.size(F.array_intersect("wanted", "own")) / F.size(F.array_distinct("wanted"))
-    verified = found.join(F.broadcast(table), ["band", "key"]).withColumn("containment", share).where(F.col("containment") >= least)
+    hashed = sentences.select("doc_id", words(F.col("sentence")).alias("words")).select("doc_id", F.explode(F.array(*(F.struct(F.lit(k).alias("size"), F.expr(shingles("words", k)).alias("hashes")) for k in sizes))).alias("s"))
+    every = {h for s in shapes for h in s[5]}
+    near = hashed.select("doc_id", "s.*").where(F.exists("hashes", lambda h: h.isin(every)))
+    # windows start at multiples of the step; those around a shingle of a notice are cut
+    starts = """array_distinct(flatten(transform(filter(sequence(0, size(hashes) - 1), p -> array_contains(any_wanted, hashes[p])),
+        p -> sequence(greatest(0, (p + size - window + step - 1) div step), p div step))))"""
+    cut = f"transform({starts}, w -> slice(hashes, int(w * step) + 1, window - size + 1))"
+    windows = near.join(F.broadcast(shape), "size").select("doc_id", "length", "bands", F.explode(F.expr(cut)).alias("own"))
+    found = windows.select("doc_id", "length", "own", F.posexplode(F.expr(band_keys("own"))).alias("band", "key"))
+    share = F.size(F.array_intersect("wanted", "own")) / F.size("wanted")
+    verified = found.join(F.broadcast(table), ["length", "band", "key"]).withColumn("containment", share).where(F.col("containment") >= least)
     return verified.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))

@@ -256,6 +256,12 @@ def test_license_notices(spark):
     assert license_scan.scan_licenses(docs.where("false")).count() == 0
 
 
+def test_short_license_notices_in_long_sentences(spark):
+    texts = [f"{prose(i, i % n)} released under the MIT License {prose(900 + i, n - i % n)}" for n in (10, 20, 59, 300) for i in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert license_scan.scan_licenses(docs).where("license = 'MIT' and containment = 1").count() == len(texts)
+
+
 def test_nearest_vectors(spark, monkeypatch):
     draw = np.random.default_rng(3)
     points = [draw.normal(size=8).round(1).tolist() for _ in range(900)]
