@@ -25,7 +25,7 @@ NOTICES = [
 ]
 #: A sentence ends at a line break, or at a mark before white space.
 SENTENCE_END = r"\n|(?<=[.!?])\s"
-#: Words in a shingle; fewer words are one shingle.
+#: Words in a shingle; a shorter notice is one shingle of its own length.
 SHINGLE = 5
 #: Least probability with which a notice is retrieved, whatever stands around it.
 RETRIEVED = 0.99
@@ -38,7 +38,7 @@ def words(text: Column) -> Column:
 def shingles(words: str, size: int) -> str:
     """Hashes of ``size`` words in a row, by position. SQL over an array's name."""
     run = ", ".join(f"element_at({words}, i + {k})" for k in range(1, size + 1))
-    return f"if(size({words}) < {size}, array(xxhash64(array_join({words}, ' '))), transform(sequence(0, size({words}) - {size}), i -> xxhash64({run})))"
+    return f"if(size({words}) < {size}, array(), transform(sequence(0, size({words}) - {size}), i -> xxhash64({run})))"
 
 
 def window_shape(length: int, distinct: int, least: float) -> tuple[int, int, int]:
@@ -71,7 +71,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
     rows = lambda structs: spark.range(1).select(F.inline(F.array(*structs)))
     texts = rows(F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, t in notices)
     split = texts.select("license", words(F.col("text")).alias("words")).where("size(words) > 0")
-    known = split.select("license", F.greatest(F.size("words"), F.lit(SHINGLE)).alias("length"), F.expr(f"array_distinct({shingles('words', SHINGLE)})").alias("wanted")).collect()
+    by_size = " ".join(f"when {k} then {shingles('words', k)}" for k in range(1, SHINGLE + 1))
+    known = split.select("license", F.size("words").alias("length"), F.expr(f"array_distinct(case least(size(words), {SHINGLE}) {by_size} end)").alias("wanted")).collect()
 
     shapes = []
     for length in sorted({r.length for r in known}):

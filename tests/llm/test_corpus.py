@@ -262,6 +262,13 @@ def test_short_license_notices_in_long_sentences(spark):
     assert license_scan.scan_licenses(docs).where("license = 'MIT' and containment = 1").count() == len(texts)
 
 
+def test_license_notices_of_few_words_within_sentences(spark):
+    texts = ["(c) 2024 Acme GmbH, all rights reserved", f"{prose(1, 70)} all rights reserved {prose(2, 70)}", "all rights", "rights reserved, all", "free"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    notices = [*license_scan.NOTICES, ("free", "free")]
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs, notices).collect()} == {(0, "all-rights-reserved"), (1, "all-rights-reserved"), (4, "free")}
+
+
 def test_nearest_vectors(spark, monkeypatch):
     draw = np.random.default_rng(3)
     points = [draw.normal(size=8).round(1).tolist() for _ in range(900)]
