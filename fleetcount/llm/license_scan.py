@@ -23,8 +23,6 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("all-rights-reserved", "All rights reserved"),
 ]
-#: A sentence ends at a line break, or at a mark before white space.
-SENTENCE_END = r"\n|(?<=[.!?])\s"
 #: Words in a shingle; a shorter notice is one shingle of its own length.
 SHINGLE = 5
 #: Least probability with which a notice is retrieved, whatever stands around it.
@@ -64,8 +62,9 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
     """``doc_id, license, containment``: a row for each document and license whose notice it holds,
     with the largest share of the notice's shingles found in one window.
 
-    Windows overlap within a sentence; their length follows the notice's. Null and empty texts
-    give no row; rows that share a ``doc_id`` are reported together.
+    Windows overlap and run over the whole text's words, across line breaks and sentence marks;
+    their length follows the notice's. Null and empty texts give no row; rows that share a
+    ``doc_id`` are reported together.
     """
     spark = docs.sparkSession
     rows = lambda structs: spark.range(1).select(F.inline(F.array(*structs)))
@@ -86,8 +85,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
 
     # a text without any notice's shingle has no window to look at
     sizes = sorted({s[1] for s in shapes})
-    sentences = docs.select("doc_id", F.explode(F.split("text", SENTENCE_END)).alias("sentence")).where("sentence <> ''")
-    hashed = sentences.select("doc_id", words(F.col("sentence")).alias("words")).select("doc_id", F.explode(F.array(*(F.struct(F.lit(k).alias("size"), F.expr(shingles("words", k)).alias("hashes")) for k in sizes))).alias("s"))
+    hashed = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(F.array(*(F.struct(F.lit(k).alias("size"), F.expr(shingles("words", k)).alias("hashes")) for k in sizes))).alias("s"))
     every = {h for s in shapes for h in s[5]}
     near = hashed.select("doc_id", "s.*").where(F.exists("hashes", lambda h: h.isin(every)))
     # windows start at multiples of the step; those around a shingle of a notice are cut

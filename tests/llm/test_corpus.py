@@ -269,6 +269,17 @@ def test_license_notices_of_few_words_within_sentences(spark):
     assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs, notices).collect()} == {(0, "all-rights-reserved"), (1, "all-rights-reserved"), (4, "free")}
 
 
+def test_license_notices_wrapped_at_any_word(spark):
+    wrapped = []
+    for name, notice in license_scan.NOTICES:
+        own = notice.split()
+        wrapped += [(name, f"{prose(1, 30)} {' '.join(own[:i])}\n{' '.join(own[i:])} {prose(2, 30)}") for i in range(1, len(own))]
+        wrapped.append((name, "\n".join(own)))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(wrapped)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).where("containment = 1").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(wrapped)}
+
+
 def test_nearest_vectors(spark, monkeypatch):
     draw = np.random.default_rng(3)
     points = [draw.normal(size=8).round(1).tolist() for _ in range(900)]
