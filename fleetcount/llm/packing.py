@@ -85,7 +85,7 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> l
                 gain = np.where((sizes < size) & (size - sizes <= room), size - sizes, 0)
                 best = int(np.argmax(gain))
                 target, back = int(owner[best]), [int(items[best])] if gain[best] else []
-                for b in others[np.argsort(fill[others])[:64]] if not back else ():  # two for one
+                for b in others[np.argsort(fill[others])] if not back else ():  # two for one
                     own = np.array(bins[b])
                     both = lengths[own][:, None] + lengths[own][None, :]
                     np.fill_diagonal(both, capacity + size)

@@ -99,6 +99,15 @@ def test_local_search_empties_bins():
     assert all(lengths[b].sum() <= 10 for b in bins)
 
 
+def test_local_search_exchanges_with_any_bin():
+    # only the fullest bin has two that can change places with the 40
+    bins = [[40], [80], [85], *([90] for _ in range(70)), [15, 20, 60]]
+    lengths, ends = np.array([x for b in bins for x in b]), np.cumsum([len(b) for b in bins])
+    packed = packing.local_search([list(range(e - len(b), e)) for b, e in zip(bins, ends)], lengths, 100)
+    assert sorted(i for b in packed for i in b) == list(range(len(lengths))) and len(packed) == len(bins) - 1
+    assert all(lengths[b].sum() <= 100 for b in packed)
+
+
 def plain_simhash(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
