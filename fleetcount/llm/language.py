@@ -24,16 +24,19 @@ def plain_words(text: str) -> bytes:
 
 
 def learn_dictionaries(docs: DataFrame, rows: int = 400, size: int = 110_000) -> dict[str, bytes]:
-    """Raw dictionary content per ``lang``, from about ``rows`` texts of each language, drawn by a
-    hash of the text, and ``size`` bytes at most. Rows without a language or text are left out."""
+    """Raw dictionary content per ``lang``, from about ``rows`` distinct texts of each language, drawn
+    by a hash of the text, and ``size`` bytes at most. A long text gives one piece, from anywhere in
+    it, so that openings shared by many texts don't fill the dictionary. Rows without a language or
+    text are left out."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / n))))
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     each = size // rows * 4  # of one text, so that one long text doesn't fill the dictionary
-    drawn = drawn.select("lang", F.substring("text", 1, each).alias("text")).dropDuplicates().orderBy(F.xxhash64("text")).toPandas()
+    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - each, F.lit(0)) + 1) + 1
+    drawn = drawn.select("lang", F.substring("text", start.cast("int"), each).alias("text")).dropDuplicates().orderBy(F.xxhash64("text")).toPandas()
     texts = {lang: b" ".join(map(plain_words, group))[:size] for lang, group in drawn.groupby("lang")["text"]}
     return {lang: text for lang, text in sorted(texts.items()) if len(text) >= 8}
 

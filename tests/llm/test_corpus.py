@@ -194,6 +194,15 @@ def test_languages_by_compression(spark):
     assert language.keep_identified(docs.where("false"), F.lit(True)).count() == 0
 
 
+def test_dictionaries_learn_from_whole_distinct_texts(spark):
+    opening = "zebra " * 400
+    rows = [("aa", opening + prose(i, 2000)) for i in range(40)]
+    rows += [("bb", "the same copy")] * 3000 + [("bb", f"{prose(i, 5)} own") for i in range(10)]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"), rows=100)
+    assert learned["aa"].count(b"zebra") < len(learned["aa"].split()) / 2
+    assert learned["bb"].count(b"the same copy") == 1 and learned["bb"].count(b"own") == 10
+
+
 def test_leaks_with_edits_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)]
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, " "), (92, "cean")], "item_id long, text string")
