@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcount.llm import decontamination, language, license_scan, neighbours, packing, quality, simhash, token_codes, url_trust, warc
+from fleetcount.llm import decontamination, language, license_scan, neighbours, packing, personal_data, quality, simhash, token_codes, url_trust, warc
 from fleetcount.llm.storage import shared_folder
 
 URL_RULES = [
@@ -89,3 +89,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents: how many spans of each certain kind, a digest of where
+    these lie, and all spans as ``kind:start:end``."""
+    rows = table(spark, folder, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
+    certain = [kind.name for kind in personal_data.CERTAIN_KINDS]
+    number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return rows.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in certain),
+        F.sha2(written(F.filter("found", lambda s: s["kind"].isin(certain))), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"),
+    )
