@@ -22,6 +22,8 @@ from fleetcount.llm.storage import stored
 PLANES = 6
 #: Anchors and vectors that one task compares; the counts of tasks follow from them.
 ANCHORS_PER_TASK, ROWS_PER_TASK = 16_384, 16_384
+#: Anchors that are compared with a task's vectors at once.
+ANCHORS_AT_ONCE = 32
 
 
 @lru_cache(maxsize=8)
@@ -31,76 +33,83 @@ def rotation(dims: int) -> np.ndarray:
 
 def bits_to_words(bits: np.ndarray) -> np.ndarray:
     """Rows of bits as rows of unsigned 64-bit integers."""
-    packed = np.packbits(bits, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    packed = np.packbits(bits, axis=-1)
+    room = np.zeros((*packed.shape[:-1], -(-packed.shape[-1] // 8) * 8), np.uint8)
+    room[..., : packed.shape[-1]] = packed
+    return room.view(np.uint64) if room.shape[-1] else np.zeros(room.shape, np.uint64)
 
 
-def encode(vector: np.ndarray) -> tuple[bytes, bytes, float, float]:
-    """A whole vector as bytes, its one-bit code, its length, and the inner product of the code and
-    the vector, both as unit vectors."""
-    turned = vector @ rotation(len(vector))
-    norm = float(np.sqrt((turned**2).sum()))
-    aligned = float(np.abs(turned).sum() / np.sqrt(len(vector)) / norm) if norm else 0.0
-    return vector.tobytes(), bits_to_words(turned[None] > 0).tobytes(), norm, min(1.0, aligned)
+def encode(vectors: np.ndarray) -> pd.DataFrame:
+    """Rows of whole numbers as bytes with their one-bit codes, their lengths, and the inner products
+    of codes and vectors, both as unit vectors."""
+    turned = vectors @ rotation(vectors.shape[1])
+    norms = np.sqrt((turned**2).sum(axis=1))
+    aligned = np.abs(turned).sum(axis=1) / np.maximum(norms, 1e-300) / np.sqrt(max(1, vectors.shape[1]))
+    as_bytes = lambda rows: pd.Series([row.tobytes() for row in rows], dtype=object)
+    return pd.DataFrame({"vector": as_bytes(vectors), "signs": as_bytes(bits_to_words(turned > 0)), "norm": norms, "aligned": np.minimum(1, aligned)})
+
+
+def matrix(rows: pd.Series, kind: type) -> np.ndarray:
+    width = len(rows.iloc[0]) // 8 if len(rows) else 0
+    return np.frombuffer(b"".join(rows), kind).reshape(len(rows), width)
 
 
 class Block:
     """Rows of equally long vectors with their codes."""
 
     def __init__(self, rows: pd.DataFrame):
-        width = lambda column: len(rows[column].iloc[0]) // 8 if len(rows) else 0
-        matrix = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind).reshape(len(rows), width(column))
         self.ids, self.labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        self.vectors, self.signs = matrix("vector", np.int64), matrix("signs", np.uint64)
+        self.vectors, self.signs = matrix(rows["vector"], np.int64), matrix(rows["signs"], np.uint64)
         self.norms, self.aligned = rows["norm"].to_numpy(), rows["aligned"].to_numpy()
-        self.ones = np.bitwise_count(self.signs).sum(axis=1, dtype=np.int64)
-
-
-class Probe:
-    """One anchor, ready to be compared with codes."""
-
-    def __init__(self, vector: np.ndarray):
-        self.vector, self.dims = vector, len(vector)
-        self.square = float((vector.astype(float) ** 2).sum())
-        turned = vector @ rotation(self.dims)
-        self.low, high = (turned.min(), turned.max()) if self.dims else (0.0, 0.0)
-        self.step = (high - self.low) / (2**PLANES - 1) or 1.0
-        levels = np.rint((turned - self.low) / self.step).astype(np.int64)
-        self.planes = bits_to_words(np.stack([levels >> p & 1 for p in range(PLANES)])) if self.dims else None
-        self.total = float((self.low + self.step * levels).sum())
-        self.lost = float(np.sqrt(((self.low + self.step * levels - turned) ** 2).sum()))
-
-    def bounds(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Between which values the inner product with each vector surely lies."""
-        if not self.dims:
-            return np.zeros(len(block.ids)), np.zeros(len(block.ids))
-        counts = sum(np.bitwise_count(block.signs & plane).sum(axis=1, dtype=np.int64) << p for p, plane in enumerate(self.planes))
-        along = (2 * (self.low * block.ones + self.step * counts) - self.total) / np.sqrt(self.dims)  # the code's own direction
-        across = np.sqrt(np.maximum(0, self.square - np.maximum(0, np.abs(along) - self.lost) ** 2))
-        middle = block.norms * block.aligned * along
-        spread = block.norms * (block.aligned * self.lost + np.sqrt(1 - block.aligned**2) * across)
-        spread += 1e-9 * block.norms * np.sqrt(self.square) + 1e-6  # rounding
-        return middle - spread, middle + spread
-
-
-def best_in(probe: Probe, block: Block, allowed: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], low: int, high: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``scores, ids`` of the ``k`` allowed rows with the greatest inner products from ``low`` to
-    ``high``; equal ones by id."""
-    at_least, at_most = bounds
-    rows = np.flatnonzero(allowed & (at_most >= low) & (at_least <= high))
-    if len(rows) > 8 * k:
-        # the likeliest first: their scores rule out most of the others
-        middle = at_least[rows] + at_most[rows]
-        first = rows[np.argsort(np.where(middle <= 2.0 * high, -middle, np.inf))[: 4 * k]]
-        scores = block.vectors[first] @ probe.vector
-        scores = np.sort(scores[(scores >= low) & (scores <= high)])
-        if len(scores) >= k:
-            rows = rows[at_most[rows] >= scores[-k]]
-    scores = block.vectors[rows] @ probe.vector
-    fits = (scores >= low) & (scores <= high)
-    scores, ids = scores[fits], block.ids[rows[fits]]
-    best = np.lexsort((ids, -scores))[:k]
-    return scores[best], ids[best]
+        self.ones = np.bitwise_count(self.signs).sum(axis=1, dtype=np.int32)
+        self.floats = self.vectors.astype(float)
+
+    def bounds(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Between which values each anchor's inner product with each vector surely lies."""
+        dims = anchors.shape[1]
+        if not dims:
+            return (np.zeros((len(anchors), len(self.ids))),) * 2
+        turned = anchors @ rotation(dims)
+        low = turned.min(axis=1, keepdims=True)
+        step = np.maximum(turned.max(axis=1, keepdims=True) - low, 1e-9) / (2**PLANES - 1)
+        levels = np.rint((turned - low) / step).astype(np.int64)
+        lost = np.sqrt(((low + step * levels - turned) ** 2).sum(axis=1, keepdims=True))
+        counts = np.zeros((len(anchors), len(self.ids)), np.int32)
+        for plane in range(PLANES):
+            for mine, own in zip(bits_to_words(levels >> plane & 1).T, self.signs.T):
+                counts += np.bitwise_count(own & mine[:, None]).astype(np.int32) << plane
+        total = (low + step * levels).sum(axis=1, keepdims=True)
+        along = (2 * (low * self.ones + step * counts) - total) / np.sqrt(dims)  # the code's own direction
+        square = (turned**2).sum(axis=1, keepdims=True)
+        across = np.sqrt(np.maximum(0, square - np.maximum(0, np.abs(along) - lost) ** 2))
+        spread = self.aligned * lost + np.sqrt(1 - self.aligned**2) * across + 1e-9 * np.sqrt(square)
+        return self.norms * (self.aligned * along - spread) - 1e-6, self.norms * (self.aligned * along + spread) + 1e-6
+
+    def scores(self, anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact inner products; floating point holds whole numbers up to 2 ** 53."""
+        longest = np.linalg.norm(anchors.astype(float), axis=1).max(initial=0) * self.norms[rows].max(initial=0)
+        if longest < 2.0**52:
+            return (anchors.astype(float) @ self.floats[rows].T).astype(np.int64)
+        return anchors @ self.vectors[rows].T
+
+
+def best_within(scores: np.ndarray, ids: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[np.ndarray]:
+    """For each window from a least to a greatest score the places of its ``k`` greatest scores;
+    equal ones by id."""
+    beyond = int((scores > min(high for _, high in windows)).sum()) + k
+    if beyond < len(scores):
+        least = np.partition(scores, len(scores) - beyond)[len(scores) - beyond]
+        places = np.flatnonzero(scores >= least)
+    else:
+        places = np.arange(len(scores))
+    places = places[np.lexsort((ids[places], -scores[places]))]
+    ranked = -scores[places]
+    found = []
+    for low, high in windows:
+        first = np.searchsorted(ranked, -high)
+        top = places[first : first + k]
+        found.append(top[scores[top] >= low])
+    return found
 
 
 def closest(asks: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -112,19 +121,26 @@ def closest(asks: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataF
     """
 
     def search(questions: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.zeros((4, 0), np.int64)]
         labels = questions["label"].unique() if len(rows) else []
         for label in labels if same_label else [None] * bool(len(labels)):
             block = Block(rows[rows["label"] == label] if same_label else rows)
             mine = questions[questions["label"] == label] if same_label else questions
-            for anchor, own in mine.groupby("anchor_id") if len(block.ids) else []:
-                probe = Probe(np.frombuffer(own["vector"].iloc[0], np.int64))
-                bounds = probe.bounds(block)
-                allowed = block.ids != anchor if same_label else block.labels != own["label"].iloc[0]
-                for ask in own.itertuples():
-                    scores, ids = best_in(probe, block, allowed, bounds, ask.low, ask.high, k)
-                    found.append(pd.DataFrame({"anchor_id": anchor, "positive_id": ask.positive_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"anchor_id": [], "positive_id": [], "vec_id": [], "score": []})
+            asked = [(anchor, own) for anchor, own in mine.groupby("anchor_id")] if len(block.ids) else []
+            for at in range(0, len(asked), ANCHORS_AT_ONCE):
+                group = asked[at : at + ANCHORS_AT_ONCE]
+                anchors = matrix(pd.Series([own["vector"].iloc[0] for _, own in group]), np.int64)
+                least, greatest = (np.array([[f(own[side])] for _, own in group]) for side, f in (("low", min), ("high", max)))
+                at_least, at_most = block.bounds(anchors)
+                open_pairs = (at_most >= least) & (at_least <= greatest)
+                some = np.flatnonzero(open_pairs.any(axis=0))
+                scores = block.scores(anchors, some)
+                for (anchor, own), fits, exact in zip(group, open_pairs[:, some], scores):
+                    fits &= block.ids[some] != anchor if same_label else block.labels[some] != own["label"].iloc[0]
+                    ids, exact = block.ids[some[fits]], exact[fits]
+                    for name, best in zip(own["positive_id"], best_within(exact, ids, list(zip(own["low"], own["high"])), k)):
+                        found.append(np.stack([np.full(len(best), anchor), np.full(len(best), name), ids[best], exact[best]]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["anchor_id", "positive_id", "vec_id", "score"])
 
     n_rows, n_anchors = rows.count(), asks.select("anchor_id").distinct().count()
     row_blocks, anchor_blocks = -(-n_rows // ROWS_PER_TASK) or 1, -(-n_anchors // ANCHORS_PER_TASK) or 1
@@ -148,12 +164,12 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
 
     @F.pandas_udf("vector binary, signs binary, norm double, aligned double")
     def coded(batch: pd.Series) -> pd.DataFrame:
-        out = []
-        for vector in batch:
-            whole = np.floor(scale * np.asarray(vector, float))
-            fits = float(np.linalg.norm(np.minimum(np.abs(whole), 2.0**31))) < 2.0**31
-            out.append(encode(whole.astype(np.int64)) if fits else (None,) * 4)
-        return pd.DataFrame(out, columns=["vector", "signs", "norm", "aligned"])
+        out = [pd.DataFrame({"vector": [], "signs": [], "norm": [], "aligned": []})]
+        for _, alike in batch.groupby(batch.map(len)):
+            whole = np.floor(scale * np.stack(alike.to_numpy()).astype(float))
+            fits = np.linalg.norm(np.minimum(np.abs(whole), 2.0**31), axis=1) < 2.0**31
+            out.append(encode(whole[fits].astype(np.int64)).set_index(alike.index[fits]))
+        return pd.concat(out).reindex(batch.index)
 
     rows = once.select("vec_id", F.col("row.label").cast("long").alias("label"), coded("row.embedding").alias("code"))
     return rows.select("vec_id", "label", "code.*").where("vector is not null")

@@ -35,15 +35,15 @@ def test_equals_comparing_everything(spark, monkeypatch, block):
 
 def test_bounds_hold_and_rule_rows_out():
     draw = np.random.default_rng(5)
-    import pandas as pd
-
     vectors = (256 * draw.normal(size=(3_000, 64))).astype(np.int64)
-    block = hard_negatives.Block(pd.DataFrame([(i, 0, *hard_negatives.encode(v)) for i, v in enumerate(vectors)], columns=["vec_id", "label", "vector", "signs", "norm", "aligned"]))
-    for vector in vectors[:50]:
-        low, high = hard_negatives.Probe(vector).bounds(block)
-        exact = vectors @ vector
-        assert ((low <= exact) & (exact <= high)).all()
-        assert np.corrcoef(low + high, exact)[0, 1] > 0.7
+    vectors[1_000:] += vectors[0] * 8  # a far group
+    block = hard_negatives.Block(hard_negatives.encode(vectors).assign(vec_id=range(3_000), label=0))
+    low, high = block.bounds(vectors[:50])
+    exact = vectors[:50] @ vectors.T
+    assert (block.scores(vectors[:50], np.arange(3_000)) == exact).all()
+    assert ((low <= exact) & (exact <= high)).all()
+    assert np.corrcoef((low + high)[1, :1_000], exact[1, :1_000])[0, 1] > 0.7
+    assert (high[0, 1:1_000] < np.sort(exact[0])[-10]).mean() > 0.9  # ruled out without a score
 
 
 def test_no_rows(spark):
