@@ -7,7 +7,7 @@ that is available (one micro-batch per file), and returns the final state of its
 
 from __future__ import annotations
 
-import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from fleetcount.operators import frames
 from fleetcount.plans.ingest import open_store
 from fleetcount.session import new_work_path
 from fleetcount.sources.tables import stream_table
-from fleetcount.streaming import batching, boards, metrics, pipelines
+from fleetcount.streaming import batching, boards, bulletin, clock, metrics, pipelines
 from fleetcount.streaming.sinks import latest_epoch, latest_per_key, run_available
 
 
@@ -113,6 +113,23 @@ def stream_crowding_alerts(spark: SparkSession, folder: str, work_root: str | No
     return boards.crowding_alerts(spark, f"{root}/episodes", quiet_seconds)
 
 
+def stream_hourly_bulletin(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
+                           grace_minutes: int = 10, shards: int = 1, input_ends: bool = True) -> DataFrame:
+    """Each route's load per hour, published once.  More ``shards`` spread one hour's buses over more
+    tasks, which pays from some 100,000 messages an hour.  ``input_ends`` also publishes the hours still
+    open after the last record; leave it off where a later run goes on with the same ``work_root``."""
+    root = work_root or new_work_path(spark, "stream-bulletin")
+    source = stream_table(spark, folder, "volume_records", schemas.RECORDS, max_files)
+    clock.tick(spark, f"{root}/ticks")
+    with clock.timers_and_lists(spark):
+        writer = bulletin.bulletin_stream(source, root, grace_minutes, shards, ticks=f"{root}/ticks")
+        run_available(writer, f"{root}/checkpoint")
+        if input_ends:
+            clock.tick(spark, f"{root}/ticks", clock.END)
+            run_available(writer, f"{root}/checkpoint")
+    return bulletin.published_hours(spark, root)
+
+
 def stream_feed_quality(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Frames seen, failed, repeated and missing per camera feed."""
     root = work_root or new_work_path(spark, "stream-feed-quality")
@@ -149,62 +166,25 @@ def stream_volumes_to_readings(spark: SparkSession, folder: str, work_root: str
 
 
 def stream_batches(spark: SparkSession, folder: str, work_root: str | None = None, max_files: int | None = None,
-                   size: int = 15, idle_timeout_seconds: float = 20.0, codec=None) -> DataFrame:
-    """Batch the captured-frame stream into camera messages.  The stream runs on a short
-    processing-time trigger until the input is consumed and the idle timeout has flushed
-    every feed's short last batch, then stops.
+                   size: int = 15, idle_timeout_seconds: float = 20.0, codec=None, input_pauses: bool = True) -> DataFrame:
+    """Batch the captured-frame stream into camera messages.  A file's frames arrive when it does.
 
-    The timeout must be longer than a micro-batch takes: a frame that comes after its batch was
-    flushed as idle is written beside the messages, marked ``late``."""
+    ``input_pauses`` tells the stream that nothing more arrived for the idle timeout, which sends every
+    feed's short last batch; leave it off where a later run goes on with the same ``work_root``."""
     root = work_root or new_work_path(spark, "stream-batches")
-    source = stream_table(spark, folder, "camera_frames", schemas.FRAMES, max_files)
-    packed = frames.pack_frames(frames.crop_square(source), codec)
-    out = batching.batch_stream(packed, size, f"{idle_timeout_seconds} seconds")
-    query = (out.writeStream.format("parquet").option("path", f"{root}/messages")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="1 second").start())
-    try:
-        _wait_until_drained(query, idle_timeout_seconds)
-        # Stop between micro-batches when possible; an interrupted batch is simply redone
-        # from the checkpoint by the next run (the file sink commits exactly once).
-        settle = time.time() + 5.0
-        while query.status["isTriggerActive"] and time.time() < settle:
-            time.sleep(0.02)
-    finally:
-        query.stop()
+    source = stream_table(spark, folder, "camera_frames", schemas.FRAMES, max_files).select("*", "_metadata.file_modification_time")
+    clock.tick(spark, f"{root}/ticks")
+    timed = clock.with_event_time(source, F.col("file_modification_time"), "0 seconds", f"{root}/ticks")
+    packed = frames.pack_frames(frames.crop_square(timed), codec)
+    out = batching.batch_stream(packed, size, idle_timeout_seconds)
+    writer = out.writeStream.format("parquet").option("path", f"{root}/messages")
+    with clock.timers_and_lists(spark):
+        run_available(writer, f"{root}/checkpoint")
+        if input_pauses:
+            newest = spark.read.parquet(f"{folder.rstrip('/')}/camera_frames*.parquet").agg(F.max("_metadata.file_modification_time")).first()[0]
+            # the clock must move once for idle time to begin and once more for it to pass
+            for step in (1, 2) if newest is not None else ():
+                clock.tick(spark, f"{root}/ticks", newest + step * timedelta(seconds=idle_timeout_seconds + 1))
+                run_available(writer, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/messages").where(~F.col("late")).select(
         "bus_id", "route", "batch_no", "timestamp", "n_frames", "frame_nos", "value")
-
-
-
-def _wait_until_drained(query, idle_timeout_seconds: float, limit_seconds: float = 3600.0) -> None:
-    """Wait until the source is drained and the idle timeout has fired for every feed.
-
-    Progress reports are followed by batch id: the wait ends once two micro-batches
-    without input have started more than ``idle_timeout_seconds`` after the last batch
-    that had input (timeouts fire in such no-data batches).  ``processAllAvailable`` cannot
-    be used because processing-time timeouts keep no-data batches running forever.
-    """
-    from datetime import datetime
-
-    def started(progress) -> float:
-        return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp()
-
-    deadline = time.time() + limit_seconds
-    seen, last_input, flushed, empty = -1, None, 0, 0
-    while time.time() < deadline:
-        if query.exception():
-            raise query.exception()
-        for progress in query.recentProgress:
-            if progress["batchId"] <= seen:
-                continue
-            seen = progress["batchId"]
-            if progress["numInputRows"] > 0:
-                last_input, flushed = started(progress), 0
-            elif last_input is None:
-                empty += 1
-            elif started(progress) > last_input + idle_timeout_seconds + 0.5:
-                flushed += 1
-        if flushed >= 2 or (last_input is None and empty >= 3):
-            return
-        time.sleep(0.25)
-    raise TimeoutError(f"the stream still had input after {limit_seconds:.0f} seconds")

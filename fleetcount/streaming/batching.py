@@ -1,12 +1,15 @@
 """Batching an endless frame stream into fifteen-slot camera messages per feed.
 
-Each feed (bus_id, route) keeps in state only its open batch: at most ``size - 1`` packed
-frames (compressed), the latest capture time and the last batch number emitted.  A batch
-is emitted as soon as all its slots have arrived, at the end of a micro-batch that brought its
-last slot or a frame of a later batch, or when the feed has been idle for the timeout; a batch
-number is never emitted twice.  A frame that comes after its batch was emitted goes out alone,
-marked ``late``.  Feeds must arrive in frame order across micro-batches; within a micro-batch
-rows may be in any order.
+Each feed (bus_id, route) keeps in state only its open batch: at most ``size - 1`` packed frames
+(compressed) and the last batch number sent. A batch is sent as soon as all its slots have
+arrived, at the end of a micro-batch that brought its last slot or a frame of a later batch, or
+when the feed has been idle; a batch number is never sent twice. A frame that comes after its batch
+was sent goes out alone, marked ``late``. Feeds must arrive in frame order across micro-batches;
+within a micro-batch rows may be in any order.
+
+A feed is idle when the stream's clock has moved on by the timeout since the micro-batch that
+brought its last frame. The clock follows the times at which frames arrived at the source, not the
+time of processing, so a slow micro-batch or a backlog can't close a batch early.
 """
 
 from __future__ import annotations
@@ -16,114 +19,119 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetcount.functions.timefmt import iso_micros_offset
 
-EMITTED = T.StructType([
-    T.StructField("bus_id", T.IntegerType()),
-    T.StructField("route", T.IntegerType()),
-    T.StructField("batch_no", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("frame_nos", T.ArrayType(T.LongType())),
-    T.StructField("frames", T.ArrayType(T.StringType())),
-    T.StructField("late", T.BooleanType()),
-])
-
-STATE = T.StructType([
-    T.StructField("batch_no", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("frame_nos", T.ArrayType(T.LongType())),
-    T.StructField("frames", T.ArrayType(T.StringType())),
-    T.StructField("last_emitted", T.LongType()),
-])
-
-
-class OpenBatch:
-    """What has arrived of a batch."""
-
-    def __init__(self, timestamp=None, frame_nos=(), frames=()):
-        self.timestamp, self.slots, self.frames = timestamp, set(frame_nos), dict(zip(frame_nos, frames))
-
-    def add(self, frame_no: int, captured_at, frame: str | None) -> None:
-        self.timestamp = captured_at if self.timestamp is None else max(self.timestamp, captured_at)
-        self.slots.add(frame_no)
-        if frame is not None:
-            self.frames[frame_no] = frame
-
-
-def _batcher(size: int, idle_timeout_ms: int):
-    def step(key, pieces: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        bus_id, route = int(key[0]), int(key[1])
-        waiting: dict[int, OpenBatch] = {}
-        last = -1
-        if state.exists:
-            batch_no, *held, last = state.get
-            if batch_no is not None:
-                waiting[batch_no] = OpenBatch(*held)
-        sent: set[int] = set()  # in this micro-batch
-
-        def emit(number: int) -> list[tuple]:
-            sent.add(number)
-            batch = waiting.pop(number)
-            nos = sorted(batch.frames)
-            return [(bus_id, route, number, batch.timestamp, nos, [batch.frames[n] for n in nos], False)] if nos else []
-
-        def table(rows: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=EMITTED.fieldNames())
-
-        # A feed's rows come piece by piece and in any order.  A batch with all its slots goes out
-        # at once, so only open batches are held, however long the backlog.
-        for piece in () if state.hasTimedOut else pieces:
-            out = []
-            for r in piece.itertuples(index=False):
-                no, frame = int(r.frame_no), r.wire_text if pd.isna(r.error) else None
-                number = no // size
-                if number <= last or number in sent:
-                    if frame is not None:
-                        out.append((bus_id, route, number, r.captured_at, [no], [frame], True))
-                    continue
-                batch = waiting.setdefault(number, OpenBatch())
-                batch.add(no, r.captured_at, frame)
-                if len(batch.slots) == size:
-                    out += emit(number)
-            if out:
-                yield table(out)
-        newest = max([*waiting, *sent], default=-1)
-        closed = [n for n in sorted(waiting) if state.hasTimedOut or n < newest or n * size + size - 1 in waiting[n].slots]
-        if out := [message for n in closed for message in emit(n)]:
-            yield table(out)
-        last = max([last, *sent])
-        if waiting:
-            (number, batch), = waiting.items()
-            nos = sorted(batch.frames)
-            state.update((number, batch.timestamp, nos, [batch.frames[n] for n in nos], last))
-            state.setTimeoutDuration(idle_timeout_ms)
+SENT = "bus_id int, route int, batch_no long, captured_us long, frame_nos array<long>, frames array<string>, late boolean"
+SENT_COLUMNS = ["bus_id", "route", "batch_no", "captured_us", "frame_nos", "frames", "late"]
+
+
+class FeedBatches:
+    """The batches of one feed that still miss slots, and the number of the last one sent."""
+
+    def __init__(self, size: int, last: int = -1, slots: Iterator[tuple] = ()):
+        self.size, self.last = size, last
+        self.sent: set[int] = set()  # since this object was made
+        self.open: dict[int, dict[int, tuple[int, str | None]]] = {}
+        for frame_no, captured_us, frame in slots:
+            self.open.setdefault(frame_no // size, {})[frame_no] = (captured_us, frame)
+
+    def slots(self) -> list[tuple]:
+        return [(no, captured_us, frame) for batch in self.open.values() for no, (captured_us, frame) in batch.items()]
+
+    def send(self, number: int) -> list[tuple]:
+        self.sent.add(number)
+        batch = self.open.pop(number)
+        nos = sorted(no for no, (_, frame) in batch.items() if frame is not None)
+        newest = max(captured_us for captured_us, _ in batch.values())
+        return [(number, newest, nos, [batch[no][1] for no in nos], False)] if nos else []
+
+    def add(self, frame_no: int, captured_us: int, frame: str | None) -> list[tuple]:
+        """What can be sent now that this slot has arrived; ``frame`` is None where it failed."""
+        number = frame_no // self.size
+        if number <= self.last or number in self.sent:
+            return [] if frame is None else [(number, captured_us, [frame_no], [frame], True)]
+        batch = self.open.setdefault(number, {})
+        batch[frame_no] = (captured_us, frame)
+        return self.send(number) if len(batch) == self.size else []
+
+    def close(self, idle: bool) -> list[tuple]:
+        """The batches to which nothing more will come: all when idle, else all that end before the
+        newest frame."""
+        newest = max([*self.open, *self.sent], default=-1)
+        done = [n for n in sorted(self.open) if idle or n < newest or (n + 1) * self.size - 1 in self.open[n]]
+        out = [message for n in done for message in self.send(n)]
+        self.last = max([self.last, *self.sent])
+        return out
+
+
+class FrameBatcher(StatefulProcessor):
+    def __init__(self, size: int, idle_ms: int):
+        self.size, self.idle_ms = size, idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.slots = handle.getListState("slots", "frame_no long, captured_us long, frame string")
+        self.last = handle.getValueState("last", "batch_no long")
+        self.counting = handle.getValueState("counting", "since_ms long")
+
+    def feed(self) -> FeedBatches:
+        return FeedBatches(self.size, self.last.get()[0] if self.last.exists() else -1, self.slots.get())
+
+    def keep(self, feed: FeedBatches) -> None:
+        self.last.update((feed.last,))
+        if slots := feed.slots():
+            self.slots.put(slots)
         else:
-            state.update((None, None, [], [], last))
-
-    return step
-
-
-def batch_stream(packed_stream: DataFrame, size: int = 15, idle_timeout: str = "30 seconds") -> DataFrame:
-    """Camera batch messages from a stream of packed frames (see ``frames.pack_frames``).
+            self.slots.clear()
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # rows come piece by piece; full batches go out at once, so only open ones are held
+        feed = self.feed()
+        for piece in rows:
+            frames = piece["wire_text"].astype(object).where(piece["error"].isna(), None)
+            yield from table(key, [m for slot in zip(piece["frame_no"], piece["captured_us"], frames) for m in feed.add(*slot)])
+        yield from table(key, feed.close(idle=False))
+        self.keep(feed)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.counting.clear()
+        if feed.open:  # idle time counts from the end of this micro-batch, when the clock next moves
+            self.handle.registerTimer(timerValues.getCurrentWatermarkInMs() + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentWatermarkInMs()
+        if not self.counting.exists():
+            self.counting.update((now,))
+            self.handle.registerTimer(now + self.idle_ms)
+            return
+        feed = self.feed()
+        yield from table(key, feed.close(idle=True))
+        self.keep(feed)
+        self.counting.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def table(key: tuple, messages: list[tuple]) -> Iterator[pd.DataFrame]:
+    if messages:
+        yield pd.DataFrame([(int(key[0]), int(key[1]), *m) for m in messages], columns=SENT_COLUMNS)
+
+
+def batch_stream(packed_stream: DataFrame, size: int = 15, idle_seconds: float = 30.0) -> DataFrame:
+    """Camera batch messages from a stream of packed frames (see ``frames.pack_frames``) that has
+    event time (see ``clock.with_event_time``).
 
     Output columns match ``frames.batch_messages``: bus_id, route, batch_no, timestamp,
-    n_frames, frame_nos and the JSON value.
+    n_frames, frame_nos and the JSON value; ``late`` marks frames that came after their batch.
     """
-    ms = _duration_ms(idle_timeout)
-    rows = packed_stream.select("bus_id", "route", "frame_no", "captured_at", "wire_text", "error")
-    emitted = rows.groupBy("bus_id", "route").applyInPandasWithState(
-        _batcher(size, ms), EMITTED, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    value = F.to_json(F.struct(iso_micros_offset("timestamp").alias("timestamp"), F.col("frames"),
-                               F.col("bus_id"), F.col("route")))
-    return emitted.select("bus_id", "route", "batch_no", "timestamp", F.size("frame_nos").cast("int").alias("n_frames"),
-                          "frame_nos", value.alias("value"), "late")
-
-
-def _duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
-    unit = unit.rstrip("s")
-    return int(float(amount) * scale[unit])
+    rows = packed_stream.where("bus_id is not null and route is not null").select(
+        "bus_id", "route", "frame_no", F.unix_micros("captured_at").alias("captured_us"), "wire_text", "error")
+    sent = rows.groupBy("bus_id", "route").transformWithStateInPandas(
+        FrameBatcher(size, int(idle_seconds * 1000)), SENT, "Append", "EventTime")
+    timed = sent.withColumn("timestamp", F.timestamp_micros("captured_us"))
+    value = F.to_json(F.struct(iso_micros_offset("timestamp").alias("timestamp"), F.col("frames"), F.col("bus_id"), F.col("route")))
+    return timed.select("bus_id", "route", "batch_no", "timestamp", F.size("frame_nos").cast("int").alias("n_frames"),
+                        "frame_nos", value.alias("value"), "late")

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetcount.operators import messages
 from fleetcount.plans import camera, ingest, reports, streams, topics
-from fleetcount.streaming.batching import _batcher
+from fleetcount.streaming.batching import FeedBatches
+from fleetcount.streaming.bulletin import late_messages
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -181,37 +183,57 @@ def test_two_streams_load_one_table(spark, sf001, scratch):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
-class HeldState:
-    """A feed's state between micro-batches, without a stream."""
-
-    exists, hasTimedOut, get = False, False, None
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-    def setTimeoutDuration(self, _):
-        pass
+def test_a_feed_is_batched_slot_by_slot():
+    rows = pd.DataFrame({"no": range(52), "us": range(0, 520, 10), "frame": [f"f{i}" for i in range(52)]})
+    rows.loc[[3, 20], "frame"] = None  # unreadable frames keep their slots
+    feed, out = FeedBatches(15), []
+    for part in (rows[:37].sample(frac=1, random_state=1).sort_values("no", key=lambda n: n // 8), rows[37:]):
+        for slot in part.itertuples(index=False):
+            out += feed.add(*slot)
+            assert len(feed.slots()) < 30  # full batches aren't held
+        out += feed.close(idle=False)
+        feed = FeedBatches(15, feed.last, feed.slots())  # as kept between micro-batches
+    assert [m[0] for m in out] == [0, 1, 2] and not any(m[-1] for m in out)
+    out += feed.close(idle=True)
+    assert [n for m in out for n in m[2]] == [n for n in range(52) if n not in (3, 20)]
+    assert [m[1] for m in out] == [140, 290, 440, 510]
+    assert feed.close(idle=True) == [] and feed.add(51, 510, "again") == [(3, 510, [51], ["again"], True)]
+
+
+def test_slow_micro_batches_close_nothing_early(spark, tiny, scratch, monkeypatch):
+    """Frames that arrived together are processed minutes apart, as seen by the idle timeout."""
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    arrived = 1_750_000_000
+    for path in split_table(tiny, scratch, "camera_frames", 3, sort_by=["frame_no", "bus_id", "route"]):
+        os.utime(shutil.copy(path, live), (arrived, arrived))
+    work = os.path.join(scratch, "work")
+    got = streams.stream_batches(spark, live, work_root=work, max_files=1, idle_timeout_seconds=0.001)
+    assert_same_rows(spark_rows(got), spark_rows(camera.frames_to_batch_messages(spark, tiny), got.columns))
+    assert spark.read.parquet(os.path.join(work, "messages")).where("late").isEmpty()
 
 
-def test_a_feed_is_batched_piece_by_piece():
-    rows = pd.DataFrame({"frame_no": range(52), "captured_at": pd.date_range("2026-03-02", periods=52, freq="s"),
-                         "wire_text": [f"f{i}" for i in range(52)], "error": [None] * 52})
-    rows.loc[[3, 20], ["wire_text", "error"]] = [None, "unreadable"]
-    step, state, left = _batcher(15, 1000), HeldState(), []
+def hourly(parsed, grace="10min"):
+    """The bulletin of all messages at once, in pandas."""
+    parsed = parsed.assign(hour=parsed["timestamp"].dt.floor("h"))
+    late = parsed["record_time"] > parsed["hour"] + pd.Timedelta("1h") + pd.Timedelta(grace)
+    first = parsed[~late].sort_values(["record_time", "partition", "offset"]).drop_duplicates(["bus_id", "timestamp"])
+    rows = first.groupby(["hour", "route"]).agg(n=("volume", "size"), buses=("bus_id", "nunique"), mean=("volume", "mean"), top=("volume", "max"))
+    return [tuple(r) for r in rows.reset_index().itertuples(index=False)], int(late.sum())
 
-    def pieces(part):
-        for at in range(0, len(part), 4):
-            left.append(len(part) - at - 4)
-            yield part.iloc[at:at + 4]
 
-    out, early = [], False
-    for part in (rows[:37].sample(frac=1, random_state=1).sort_values("frame_no", key=lambda n: n // 8), rows[37:]):
-        for table in step((1, 7), pieces(part), state):
-            early |= left[-1] > 0
-            out += table.itertuples(index=False)
-    assert early and [m.batch_no for m in out] == [0, 1, 2] and not any(m.late for m in out)
-    state.hasTimedOut = True
-    out += [m for table in step((1, 7), iter(()), state) for m in table.itertuples(index=False)]
-    assert [n for m in out for n in m.frame_nos] == [n for n in range(52) if n not in (3, 20)]
-    assert [m.timestamp for m in out] == [rows.captured_at[n] for n in (14, 29, 44, 51)]
-    assert list(step((1, 7), iter(()), state)) == []
+def test_hourly_bulletin_over_micro_batches_and_a_restart(spark, tiny, scratch):
+    live, pending = staged(tiny, scratch, ["volume_records"], sort_by={"volume_records": ["timestamp", "partition", "offset"]})
+    work = os.path.join(scratch, "work")
+    early = streams.stream_hourly_bulletin(spark, live, work, max_files=1, shards=2, input_ends=False).collect()
+    release(live, pending)
+    got = [tuple(r) for r in streams.stream_hourly_bulletin(spark, live, work, max_files=1, shards=2).collect()]
+    parsed = messages.parse_volume_messages(spark.read.parquet(os.path.join(tiny, "volume_records.parquet"))).where("reason is null").toPandas()
+    want, n_late = hourly(parsed)
+    assert early and set(map(tuple, early)) < set(got)  # published hours stay as they were
+    assert sorted(got) == sorted(want)
+    assert late_messages(spark, work).count() == n_late > 0
+    assert not spark.read.parquet(os.path.join(work, "rejects")).isEmpty()
+    # nothing is kept for published hours
+    state = spark.read.format("statestore").option("stateVarName", "held").load(os.path.join(work, "checkpoint"))
+    assert state.isEmpty()
