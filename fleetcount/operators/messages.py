@@ -9,9 +9,10 @@ instead of failing the job.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -53,22 +54,60 @@ def computed_once(df: DataFrame, keep: list[str], columns: list[Column]) -> Data
     return held.select(*keep, F.inline_outer("_once"))
 
 
-def with_json_object(recs: DataFrame, value: str = "value") -> DataFrame:
+#: Texts beyond this many bytes are not parsed into one VARIANT, which holds at most 128 MiB.
+LARGE_TEXT = 64 << 20
+_LARGE = ("message struct<timestamp variant, bus_id variant, route variant, route_id variant, volume variant, "
+          "frames array<variant>, frame variant>, closed int")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession):
+    """Of a repeated key the last value counts.  Spark notes this setting when an expression is made."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def with_json_object(recs: DataFrame, value: str = "value", large: bool = True) -> DataFrame:
     """Add ``v``, the value parsed once into a VARIANT when it is UTF-8 text of one JSON
     object, and ``object_reason`` saying why not otherwise.
 
-    The parse is its own projection, referenced by later steps, so each value is parsed
-    exactly once.  A valid JSON text is an object exactly when it starts with "{".
+    The text is parsed as the first of two array elements, since the parser ignores whatever
+    follows a complete value; the second is the text's checksum, which no text can hold itself.  A valid JSON text is an object exactly when it
+    starts with "{".  The parse is its own projection, referenced by later steps, so each value
+    is parsed exactly once.
+
+    Objects too large for a VARIANT keep only the fields of camera and volume messages in ``v``;
+    their frames are in ``large_frames``.  With ``large=False`` they are "not_json".
     """
-    text = F.col(value).cast("string")
-    utf8 = recs.select("*", F.is_valid_utf8(text).alias("_utf8"))
-    parsed = utf8.select("*", F.when(F.col("_utf8"), F.try_parse_json(F.col(value).cast("string"))).alias("_parsed"))
-    is_object = F.col(value).cast("string").rlike(r"^[ \t\r\n]*\{")
-    reason = (F.when(F.col(value).isNull(), F.lit("no_value"))
-              .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(F.col("_parsed").isNull(), F.lit("not_json"))
-              .when(~is_object, F.lit("not_an_object")))
-    return computed_once(parsed, recs.columns, [F.when(reason.isNull(), F.col("_parsed")).alias("v"), reason.alias("object_reason")])
+    with _repeated_keys_allowed(recs.sparkSession):
+        text = F.col(value).cast("string")
+        field = F.concat(F.lit('{"message":'), text, F.lit(',"closed":1}'))
+        is_large = F.octet_length(value) > LARGE_TEXT
+        is_object = text.rlike(r"^[ \t\r\n]*\{")
+        utf8 = recs.select("*", F.is_valid_utf8(text).alias("_utf8"), F.crc32(value).alias("_sum"))
+        pair = F.concat(F.lit("["), text, F.lit(","), F.col("_sum").cast("string"), F.lit("]"))
+        whole = utf8.select("*", F.when(F.col("_utf8") & ~is_large, F.try_parse_json(pair)).alias("_whole"))
+        closed = (F.try_variant_get("_whole", "$[1]", "long") == F.col("_sum")) & F.variant_get("_whole", "$[2]", "variant").isNull()
+        parsed = whole.select(*utf8.columns, F.when(closed, F.variant_get("_whole", "$[0]", "variant")).alias("_parsed"))
+        parsed = parsed.select("*", F.when(F.lit(large) & F.col("_utf8") & is_large & is_object, F.from_json(field, _LARGE, _STRICT)).alias("_large"))
+        message = F.when(F.col("_large.closed") == 1, F.col("_large.message"))
+        small = F.to_json(F.struct(*(message[name].alias(name) for name in ("timestamp", "bus_id", "route", "route_id", "volume"))))
+        v = F.coalesce("_parsed", F.when(message.isNotNull(), F.try_parse_json(small)))
+        frames = F.coalesce(message["frames"], F.when(message["frame"].isNotNull(), F.array(message["frame"])))
+        texts = F.when(F.forall(frames, lambda f: F.schema_of_variant(f) == "STRING"),
+                       F.transform(frames, lambda f: F.try_variant_get(f, "$", "string")))
+        reason = (F.when(F.col(value).isNull(), F.lit("no_value"))
+                  .when(~F.col("_utf8"), F.lit("not_utf8"))
+                  .when(F.col("_parsed").isNull() & message.isNull(), F.lit("not_json"))
+                  .when(~is_object, F.lit("not_an_object")))
+        return computed_once(parsed, recs.columns, [
+            F.when(reason.isNull(), v).alias("v"), texts.alias("large_frames"), reason.alias("object_reason")])
 
 
 def _timestamp_field(v: Column, offset_needed: bool = True) -> tuple[Column, Column]:
@@ -107,7 +146,7 @@ def parse_camera_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     frames = (F.when(variant_has(v, "$.frames"),
                      F.when(frames_kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, "$.frames", "array<string>")))
               .when(frame_kind == "STRING", F.array(F.try_variant_get(v, "$.frame", "string"))))
-    frames = F.when(F.forall(frames, lambda f: f.isNotNull()), frames)
+    frames = F.coalesce("large_frames", F.when(F.forall(frames, lambda f: f.isNotNull()), frames))
     ts, bad_ts = _timestamp_field(v, offset_needed=False)
     typed = computed_once(parsed, ["topic", "partition", "offset", "record_time", "value", "object_reason"], [
         ts.alias("timestamp"), bad_ts.alias("bad_ts"), variant_int32(v, "$.bus_id").alias("bus_id"),
@@ -198,9 +237,9 @@ def to_documents(records: DataFrame) -> DataFrame:
     ``frames``/``frame`` payloads.  Columns: doc_id, topic, partition, offset, record_time,
     doc (JSON text, null when rejected), reason.
 
-    Spark's parser keeps numbers of up to 38 digits and refuses repeated keys; only messages
-    beyond that are parsed in Python."""
-    recs = with_json_object(distinct_records(records))
+    Spark's parser keeps numbers of up to 38 digits; only messages with longer ones and very
+    large messages are parsed in Python."""
+    recs = with_json_object(distinct_records(records), large=False)
     fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
     doc = F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("frames", "frame")))
     text = F.col("value").cast("string")
