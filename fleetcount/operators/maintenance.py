@@ -7,6 +7,8 @@ Plain Parquet has no UPDATE, DELETE or MERGE, so each operator returns the new t
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 from fleetcount import schemas
 from fleetcount.functions.ids import assign_new_ids
 from fleetcount.functions.numbers import form_int32
+from fleetcount.functions.pandas_rows import in_pieces
 from fleetcount.functions.timefmt import utc_date
 
 FIELDS = ["bus_id", "route", "passengers"]
@@ -199,29 +202,11 @@ def _replay_group(rows: list[dict]) -> list[tuple]:
 
 
 def _replay_sorted(batches):
-    """Replay a partition sorted by timestamp, one timestamp group at a time, in plain
-    Python over the rows.  A group may straddle Arrow batches, so the last (possibly
-    unfinished) group is carried over; memory is bounded by the largest timestamp group."""
-    names = _REPLAY_OUT.fieldNames()
-    pending: list[dict] = []
-    for batch in batches:
-        rows = pending + batch.to_dict("records")
-        if not rows:
-            continue
-        last = rows[-1]["timestamp"]
-        cut = len(rows)
-        while cut > 0 and rows[cut - 1]["timestamp"] == last:
-            cut -= 1
-        pending = rows[cut:]
-        out, start = [], 0
-        for i in range(1, cut + 1):
-            if i == cut or rows[i]["timestamp"] != rows[start]["timestamp"]:
-                out.extend(_replay_group(rows[start:i]))
-                start = i
-        if out:
-            yield pd.DataFrame(out, columns=names)
-    if pending:
-        yield pd.DataFrame(_replay_group(pending), columns=names)
+    """Replay a partition sorted by group, one group at a time, in plain Python over the rows;
+    memory is bounded by the largest group."""
+    rows = (row for batch in batches for row in batch.to_dict("records"))
+    groups = groupby(rows, key=lambda r: (r["timestamp"], r["conflict"]))
+    yield from in_pieces((out for _, group in groups for out in _replay_group(list(group))), _REPLAY_OUT.fieldNames())
 
 
 def delete_readings(readings: DataFrame, ids: DataFrame) -> DataFrame:
@@ -238,7 +223,30 @@ def to_submissions(counted: DataFrame, time_source: str = "capture") -> DataFram
         F.col("volume").cast("string").alias("passengers"), when.alias("timestamp"))
 
 
-def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conflict_groups(rows: DataFrame) -> DataFrame:
+    """``timestamp, id, conflict``: readings whose changes can affect each other share a number.
+
+    ``rows`` has the timestamp, id and bus_id of readings and of their changes.  Two readings of one
+    timestamp can clash when some bus is held by or proposed for both, directly or over others
+    in between.  Each reading learns the smallest id that its buses know, then what that
+    reading has learned, until nothing changes.  Every step is a few small aggregates and joins.
+    """
+    at = ["timestamp", "id"]
+    links = rows.where("bus_id is not null").select(*at, "bus_id").distinct().checkpoint()
+    known = rows.select(*at).distinct().withColumn("conflict", F.col("id")).checkpoint()
+    while True:
+        by_bus = links.join(known, at).groupBy("timestamp", "bus_id").agg(F.min("conflict").alias("least"))
+        heard = links.join(by_bus, ["timestamp", "bus_id"]).groupBy(*at).agg(F.min("least").alias("least"))
+        nearer = known.join(heard, at, "left").select(*at, "conflict", F.least("conflict", "least").alias("least"))
+        further = known.select("timestamp", F.col("id").alias("least"), F.col("conflict").alias("jump"))
+        after = nearer.join(further, ["timestamp", "least"], "left").select(
+            *at, F.least("least", "jump").alias("conflict"), (F.least("least", "jump") < F.col("conflict")).alias("moved")).checkpoint()
+        known = after.drop("moved")
+        if after.where("moved").isEmpty():
+            return known
+
+
+def change_effects(readings: DataFrame, changes: DataFrame, busy: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Replay PUT/PATCH/DELETE requests one at a time in (requested_at, change_id) order.
 
     Returns (finals, outcomes).  finals has the final state of every reading a change
@@ -247,10 +255,11 @@ def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 
     Only readings a change can touch take part in the replay: the targeted ids and the
     readings a change could collide with, i.e. those at the target's timestamp whose
-    bus_id some change proposes.  The replay runs per timestamp group, the unit in which
-    changes can interact (timestamps never change), so its work scales with the change
-    queue, not the table.  Rows are hash-partitioned and sorted by timestamp and each task
-    replays its timestamp groups in order, so there is no per-group scheduling overhead.
+    bus_id some change proposes.  The replay runs per group of changes that can interact: those
+    of one timestamp, as timestamps never change, and where one timestamp has more than
+    ``busy`` of them, the conflict groups within it.  So its work scales with the change queue, not
+    the table, and a busy timestamp is spread over tasks.  Rows are hash-partitioned and sorted by
+    group and each task replays its groups in order, so there is no per-group scheduling overhead.
     The replay output is persisted because it is read twice.
     """
     targets = readings.select("id", "timestamp")
@@ -270,7 +279,15 @@ def change_effects(readings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         F.lit("change").alias("kind"), "id", "bus_id", "route", "passengers", "timestamp", "change_id",
         "requested_at", "method"))
     n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = replay_in.repartition(n, "timestamp").sortWithinPartitions("timestamp")
+    crowded = known.groupBy("timestamp").count().where(F.col("count") > busy).select("timestamp")
+    whole = F.lit(0).cast("long").alias("conflict")  # timestamps are either whole or apart
+    if crowded.isEmpty():
+        grouped = replay_in.select("*", whole)
+    else:
+        apart = replay_in.join(crowded, "timestamp", "left_semi")
+        grouped = replay_in.join(crowded, "timestamp", "left_anti").select("*", whole).unionByName(
+            apart.join(conflict_groups(apart), ["timestamp", "id"]))
+    ordered = grouped.repartition(n, "timestamp", "conflict").sortWithinPartitions("timestamp", "conflict")
     replayed = ordered.mapInPandas(_replay_sorted, _REPLAY_OUT).persist()
     finals = replayed.where((F.col("kind") == "final") & F.col("touched")).select(*schemas.READING_COLUMNS, "deleted")
     outcomes = replayed.where(F.col("kind") == "outcome").select("change_id", "id", "reason").unionByName(unknown)

@@ -22,12 +22,25 @@ from fleetcount.functions.timefmt import parse_iso_with_offset
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
+#: Hash buckets in which repeated records are looked for; also the most rows that are broadcast.
+REPEAT_BUCKETS = 1 << 22
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).  Overlapping exports repeat whole rows exactly,
-    so a plain ``distinct`` (a hash aggregate with map-side combining) removes them; a
-    key-only ``dropDuplicates`` would need ``first()`` over the binary value, which falls
-    back to a sort-based aggregate."""
-    return records.distinct()
+    """One row per record.  Overlapping exports repeat a few whole rows exactly.
+
+    Keys that occur more than once are found without the payloads.  Only records in the hash
+    buckets of such keys are compared whole and shuffled; all others stay where they were read.
+    The buckets bound what is broadcast: beyond some millions of repeated keys more payloads are
+    shuffled, with the same result."""
+    if records.isStreaming:
+        return records.distinct()
+    bucket = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(REPEAT_BUCKETS)).alias("_bucket")
+    repeated = records.groupBy(*RECORD_KEY).count().where("count > 1").select(bucket).distinct()
+    placed = records.select("*", bucket)
+    once = placed.join(F.broadcast(repeated), "_bucket", "left_anti").drop("_bucket")
+    suspects = placed.join(F.broadcast(repeated), "_bucket", "left_semi").drop("_bucket")
+    return once.unionByName(suspects.distinct())
 
 
 def _text(value: str = "value") -> Column:
@@ -181,13 +194,29 @@ def message_size_stats(parsed: DataFrame) -> DataFrame:
     return stats.dropDuplicates(RECORD_KEY).drop("topic")
 
 
-def first_messages(parsed: DataFrame, n: int = 1) -> DataFrame:
-    """The first n valid camera messages by record time, then partition, then offset."""
-    valid = valid_messages(parsed).select(
-        "topic", "partition", "offset", "record_time", "bus_id", "route", "n_frames").dropDuplicates(RECORD_KEY).drop("topic")
-    if n <= 0:
-        return valid.limit(0)
-    return valid.orderBy("record_time", "partition", "offset").limit(n)
+def first_messages(records: DataFrame, n: int = 1, slice_rows: int = 64) -> DataFrame:
+    """The first n valid camera messages by record time, then partition, then offset.
+
+    Only the earliest records are parsed: slices of growing size, found without their values,
+    until they hold n valid messages."""
+    order = ["timestamp", "partition", "offset"]
+    place = F.struct(*order)
+    keys = records.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
+    start, taken, found = None, max(slice_rows, 2 * n), 0
+    until = F.lit(False)
+    while found < n:
+        ahead = keys if start is None else keys.where(place > start)
+        row = ahead.orderBy(*order).limit(taken).agg(F.max(place).alias("last")).first()
+        if row.last is None:
+            break
+        end = F.struct(*(F.lit(row.last[c]).cast(keys.schema[c].dataType).alias(c) for c in order))
+        early = F.col("timestamp") <= row.last["timestamp"]  # reaches the scan
+        piece = records.where(early & (place <= end) & (F.lit(True) if start is None else place > start))
+        found += valid_messages(parse_camera_messages(piece, dedupe=False)).select(*RECORD_KEY).distinct().count()
+        start, taken, until = end, taken * 4, early & (place <= end)
+    valid = valid_messages(parse_camera_messages(records.where(until), dedupe=False)).select(
+        *RECORD_KEY, "record_time", "bus_id", "route", "n_frames").dropDuplicates(RECORD_KEY).drop("topic")
+    return valid.orderBy("record_time", "partition", "offset").limit(max(0, n))
 
 
 def parse_volume_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -232,24 +261,27 @@ def exact_document(texts: pd.Series) -> pd.Series:
     return texts.map(one).astype(object)
 
 
-def to_documents(records: DataFrame) -> DataFrame:
+def to_documents(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Archive form of any topic: each JSON-object value becomes a document without its
     ``frames``/``frame`` payloads.  Columns: doc_id, topic, partition, offset, record_time,
-    doc (JSON text, null when rejected), reason.
+    doc (JSON text, null when rejected), reason, value (of rejects only).  Repeated records
+    are removed last, when the frame payloads are gone.
 
     Spark's parser keeps numbers of up to 38 digits; only messages with longer ones and very
     large messages are parsed in Python."""
-    recs = with_json_object(distinct_records(records), large=False)
+    recs = with_json_object(records, large=False)
     fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
     doc = F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("frames", "frame")))
     text = F.col("value").cast("string")
     hard = ((F.col("object_reason") == "not_json") & text.rlike(r"^[ \t\r\n]*\{")) | (F.col("v").isNotNull() & text.rlike("[0-9.]{39}"))
     read = recs.select("*", doc.alias("doc"), F.coalesce(hard, F.lit(False)).alias("hard"), exact_document(F.when(hard, text)).alias("exact"))
-    return read.select(
+    documents = read.select(
         F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
         "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
         F.when(F.col("hard"), F.col("exact")).otherwise(F.col("doc")).alias("doc"),
-        F.when(~F.col("hard"), F.col("object_reason")).when(F.col("exact").isNull(), "not_json").alias("reason"), "value")
+        F.when(~F.col("hard"), F.col("object_reason")).when(F.col("exact").isNull(), "not_json").alias("reason"), "value").withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return documents.dropDuplicates(RECORD_KEY) if dedupe else documents
 
 
 def repeated_messages(records: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ de-duplication of individuals is attempted.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from pyspark.sql import types as T
 from fleetcount import schemas
 from fleetcount.functions import codecs
 from fleetcount.functions.detectors import MarkerDetector, person_count
-from fleetcount.functions.pandas_rows import clean, map_rows
+from fleetcount.functions.pandas_rows import PIECE_ROWS, clean, in_pieces, map_rows
 from fleetcount.operators.messages import RECORD_KEY, parse_camera_messages
 from fleetcount.operators.quality import frame_persons
 
@@ -27,12 +30,13 @@ def _boxes(boxes):
              "x2": float(b[4]), "y2": float(b[5])} for b in boxes]
 
 
-def detect_objects(images: DataFrame, detector_factory=MarkerDetector, keys: list[str] | None = None) -> DataFrame:
+def detect_objects(images: DataFrame, detector_factory=MarkerDetector, keys: list[str] | None = None,
+                   batch_bytes: int = 32 << 20) -> DataFrame:
     """Run a detector over decoded images (height, width, channels, data) and add
     ``detections`` (class, confidence and box per object; null when the image is missing).
 
     ``detector_factory`` is called once per task, so a model loads once per worker task
-    rather than per frame.  Images are converted to the channel order the detector declares.
+    rather than per frame.  It gets several images a call, up to about ``batch_bytes`` of pixels.  Images are converted to the channel order the detector declares.
     """
     keys = keys or [c for c in images.columns if c not in ("height", "width", "channels", "data", "error")]
     key_fields = [images.schema[k] for k in keys]
@@ -40,22 +44,34 @@ def detect_objects(images: DataFrame, detector_factory=MarkerDetector, keys: lis
         T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
         T.StructField("detections", schemas.DETECTIONS), T.StructField("error", T.StringType())])
 
-    def one(row, detector):
-        base = {k: row[k] for k in keys}
+    def decoded(row) -> tuple[dict, np.ndarray | None]:
+        out = {**{k: row[k] for k in keys}, "height": None, "width": None, "detections": None}
         if clean(row.get("error")) is not None or clean(row["data"]) is None:
-            yield {**base, "height": None, "width": None, "detections": None, "error": clean(row.get("error")) or "no_image"}
-            return
+            return {**out, "error": clean(row.get("error")) or "no_image"}, None
         try:
-            pixels = codecs.image_array(row["height"], row["width"], row["data"])
-            rgb = codecs.to_rgb(pixels, row["channels"])
+            rgb = codecs.to_rgb(codecs.image_array(row["height"], row["width"], row["data"]), row["channels"])
         except codecs.FrameError as err:
-            yield {**base, "height": None, "width": None, "detections": None, "error": str(err)}
-            return
-        image = rgb[:, :, ::-1] if getattr(detector, "channels", "RGB") == "BGR" else rgb
-        boxes = detector.detect([image])[0]
-        yield {**base, "height": int(row["height"]), "width": int(row["width"]), "detections": _boxes(boxes), "error": None}
-
-    return map_rows(images, one, schema, setup=detector_factory)
+            return {**out, "error": str(err)}, None
+        return {**out, "height": int(row["height"]), "width": int(row["width"]), "error": None}, rgb
+
+    def detected(rows: list[tuple[dict, np.ndarray | None]], detector) -> Iterator[dict]:
+        flip = getattr(detector, "channels", "RGB") == "BGR"
+        images = [rgb[:, :, ::-1] if flip else rgb for _, rgb in rows if rgb is not None]
+        found = iter(detector.detect(images) if images else [])
+        for out, rgb in rows:
+            yield out if rgb is None else {**out, "detections": _boxes(next(found))}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        detector, waiting, size = detector_factory(), [], 0
+        for row in (row for batch in batches for row in batch.to_dict("records")):
+            waiting.append(decoded(row))
+            size += 0 if waiting[-1][1] is None else waiting[-1][1].nbytes
+            if size >= batch_bytes or len(waiting) >= PIECE_ROWS:
+                yield from in_pieces(detected(waiting, detector), schema.fieldNames())
+                waiting, size = [], 0
+        yield from in_pieces(detected(waiting, detector), schema.fieldNames())
+
+    return images.mapInPandas(run, schema)
 
 
 COUNTED = T.StructType([

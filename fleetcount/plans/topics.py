@@ -32,8 +32,7 @@ def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_messages(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
-    parsed = messages.parse_camera_messages(read_table(spark, folder, "camera_records"), dedupe=False)
-    return messages.first_messages(parsed, n)
+    return messages.first_messages(read_table(spark, folder, "camera_records"), n)
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:

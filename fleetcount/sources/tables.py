@@ -7,6 +7,7 @@ stored; column pruning and filters applied afterwards reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetcount import schemas
 
@@ -35,9 +36,18 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema=None, max_f
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def read_readings_jdbc(spark: SparkSession, url: str, table: str, lower_id: int, upper_id: int,
-                       partitions: int, properties: dict | None = None) -> DataFrame:
-    """The readings table from an operational database, read in ``partitions`` parallel
-    ranges of the surrogate id (each executor reads one range)."""
-    return spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
-                           numPartitions=partitions, properties=properties or {}).select(*schemas.READING_COLUMNS)
+def read_readings_jdbc(spark: SparkSession, url: str, table: str, partitions: int, properties: dict | None = None) -> DataFrame:
+    """The readings table from an operational database, read in ``partitions`` parallel ranges of
+    the surrogate id that hold about as many rows each, however uneven the ids are.
+
+    The ranges come from the quantiles of the ids, for which only that column is read first.
+    """
+    given = dict(properties=properties or {})
+    low, high = spark.read.jdbc(url, f"(select min(id) as low, max(id) as high from {table}) bounds", **given).first()
+    if low is None or partitions < 2:
+        return spark.read.jdbc(url, table, **given).toDF(*schemas.READING_COLUMNS)
+    ids = spark.read.jdbc(url, f"(select id from {table}) ids", column="id", lowerBound=low, upperBound=high + 1, numPartitions=partitions, **given).toDF("id")
+    shares = [i / partitions for i in range(1, partitions)]
+    cuts = sorted(set(ids.agg(F.percentile_approx("id", shares, 100 * partitions)).first()[0]))
+    ranges = [f"id <= {cuts[0]}", *(f"id > {a} and id <= {b}" for a, b in zip(cuts, cuts[1:])), f"id > {cuts[-1]}"]
+    return spark.read.jdbc(url, table, predicates=ranges, **given).toDF(*schemas.READING_COLUMNS)

@@ -145,14 +145,14 @@ def arrivals_stream(records_stream: DataFrame, store: VersionedReadings, out_roo
 
 def archive_stream(records_stream: DataFrame, out_root: str, dedupe_horizon: str | None = None):
     """Every JSON-object message as a document without frame payloads; rejects beside."""
+    documents = messages.to_documents(records_stream, dedupe=False)
     if dedupe_horizon is None:
-        unique = records_stream.dropDuplicates(messages.RECORD_KEY)
+        unique = documents.dropDuplicates(messages.RECORD_KEY)
     else:
-        unique = records_stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(
-            messages.RECORD_KEY)
+        unique = documents.withWatermark("record_time", dedupe_horizon).dropDuplicatesWithinWatermark(messages.RECORD_KEY)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        docs = messages.to_documents(batch).persist()
+        docs = batch.persist()
         write_epoch(docs.where(F.col("reason").isNull()).select("partition", "offset", "record_time", "doc"),
                     f"{out_root}/documents", epoch)
         write_epoch(docs.where(F.col("reason").isNotNull()).select("partition", "offset", "record_time", "value", "reason"),

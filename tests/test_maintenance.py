@@ -1,5 +1,6 @@
 """Table maintenance and message parsing against row-by-row Python statements of the rules."""
 
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -77,6 +78,26 @@ def test_changes_edge_cases(spark):
     assert reasons == {1: "key_clash", 2: "not_found", 3: None, 4: None, 5: "incomplete_put", 6: "not_found"}
 
 
+def test_a_busy_timestamp_is_replayed_in_parts(spark):
+    """Splitting a timestamp into conflict groups gives what replaying it one by one gives."""
+    t, draw = datetime(2025, 2, 15, 8, 30, tzinfo=timezone.utc), random.Random(2)
+    readings = spark.createDataFrame([(i, 10 * i, 1, i % 50, t) for i in range(1, 301)], schemas.READINGS)
+    queue = []
+    for n in range(900):
+        target = draw.randint(1, 305)
+        near = 10 * min(300, max(1, target + draw.choice([-1, 0, 1]))) if draw.random() < 0.4 else 10 * target + draw.randint(1, 3)
+        method = draw.choice(["PUT", "PATCH", "PATCH", "DELETE"])
+        fields = (None, None, None) if method == "DELETE" else (near if draw.random() < 0.8 else None, 7, n % 60)
+        queue.append((n, t.replace(minute=n % 60), method, target, *fields))
+    changes = spark.createDataFrame(queue, schemas.READING_CHANGES)
+    whole, parts = (maintenance.change_effects(readings, changes, busy) for busy in (10**6, 10))
+    for one, other in zip(whole, parts):
+        assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+    links = readings.select("timestamp", "id", "bus_id").unionByName(changes.select(F.lit(t).alias("timestamp"), "id", "bus_id"))
+    groups = maintenance.conflict_groups(links).groupBy("conflict").count().collect()
+    assert 10 < len(groups) < 300 and max(g["count"] for g in groups) > 3
+
+
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_volumes_to_readings(spark, request, folder_name, scratch):
     folder = request.getfixturevalue(folder_name)
