@@ -2,7 +2,7 @@
 uniqueness rule, appending with new ids, and queued edit/delete requests.
 
 Plain Parquet has no UPDATE, DELETE or MERGE, so each operator returns the new table state
-(and the rejects, each with a reason); ``fleetcount.sinks.versioned`` persists it.
+(and the rejects, each with a reason); ``fleetcount.sinks.readings`` persists it.
 """
 
 from __future__ import annotations

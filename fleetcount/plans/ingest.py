@@ -1,30 +1,24 @@
 """Write jobs on the readings table: validation, uniqueness, bulk create, edits and deletes,
-and loading counted volume messages.  Each writes a new table version under the shared
-folder and returns the table as it is afterwards."""
+and loading counted volume messages.  Each writes to a readings table under the shared folder
+and returns the table as it is afterwards."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcount.functions.timefmt import utc_date
 from fleetcount.operators import maintenance, messages
 from fleetcount.session import new_work_path
-from fleetcount.sinks.versioned import VersionedReadings, highest_id
+from fleetcount.sinks.readings import ReadingsTable
 from fleetcount.sources.tables import read_readings, read_table, table_path
 
 
-def _highest(*ids):
-    known = [i for i in ids if i is not None]
-    return max(known) if known else None
-
-
-def open_store(spark: SparkSession, folder: str, table_root: str | None = None) -> VersionedReadings:
-    """A versioned readings table whose first snapshot is ``folder``'s readings, adopted in place."""
-    store = VersionedReadings(spark, table_root or new_work_path(spark, "readings"))
-    if not store.exists():
-        store.adopt(table_path(folder, "readings"), highest_id(read_readings(spark, folder)))
-    return store
+def open_store(spark: SparkSession, folder: str, table_root: str | None = None) -> ReadingsTable:
+    """A readings table that begins with the readings of ``folder``."""
+    return ReadingsTable(spark, table_root or new_work_path(spark, "readings"), table_path(folder, "readings"))
 
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,16 +37,16 @@ def enforce_unique(spark: SparkSession, folder: str) -> DataFrame:
     return admitted.select("request_id", "bus_id", "route", "passengers", "timestamp")
 
 
-def _store_new_rows(store: VersionedReadings, new_rows: DataFrame, last_id, rejects: DataFrame, label: str,
-                    epoch: int | None = None) -> None:
-    version = store.append(new_rows, last_id, epoch=epoch, known_empty=(last_id == store.max_issued_id()))
-    rejects.write.parquet(f"{store.root}/_rejects/{label}-{version}")
+def _store_new_rows(store: ReadingsTable, new_rows: DataFrame, last_id, rejects: DataFrame, label: str) -> None:
+    part = f"{label}-{uuid.uuid4().hex[:12]}"
+    rejects.write.parquet(f"{store.root}/rejects/{part}")
+    store.add(new_rows, part, last_id)
 
 
 def ingest_submissions(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Bulk create from the submissions table; returns readings after the new version."""
     store = open_store(spark, folder, table_root)
-    before, max_id = store.read(with_day=True), store.max_issued_id()
+    before, max_id = store.read(with_day=True), store.highest_id()
     new_rows, _, rejects, last = maintenance.ingest_submissions(before, read_table(spark, folder, "submissions"), max_id)
     _store_new_rows(store, new_rows, last, rejects, "ingest")
     return store.read()
@@ -60,22 +54,20 @@ def ingest_submissions(spark: SparkSession, folder: str, table_root: str | None
 
 def apply_reading_changes(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Apply the change queue.  Only the UTC days holding a touched reading are rewritten
-    (timestamps never change, so a reading never moves between days); the new version
-    keeps every other day's files."""
+    (timestamps never change, so a reading never moves between days)."""
     store = open_store(spark, folder, table_root)
-    before, max_id = store.read(with_day=True), store.max_issued_id()
-    finals, outcomes = maintenance.change_effects(before, read_table(spark, folder, "reading_changes"))
+    finals, outcomes = maintenance.change_effects(store.read(with_day=True), read_table(spark, folder, "reading_changes"))
     days = [r.day for r in finals.select(utc_date("timestamp").alias("day")).distinct().collect()]
-    touched_days = before.where(F.col("day").isin(*[F.lit(d) for d in days])) if days else before.limit(0)
-    version = store.replace_days(maintenance.with_changes(touched_days, finals), days, max_id)
-    outcomes.write.parquet(f"{store.root}/_outcomes/changes-{version}")
+    part = f"changes-{uuid.uuid4().hex[:12]}"
+    outcomes.write.parquet(f"{store.root}/outcomes/{part}")
+    store.edit(finals, days, part)
     return store.read()
 
 
 def volumes_to_readings(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Load counted volume messages into readings by capture time."""
     store = open_store(spark, folder, table_root)
-    before, max_id = store.read(with_day=True), store.max_issued_id()
+    before, max_id = store.read(with_day=True), store.highest_id()
     volumes = messages.parse_volume_messages(read_table(spark, folder, "volume_records"))
     new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_id)
     _store_new_rows(store, new_rows, last, rejects, "volumes")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcount.operators import listing, planning, quality, ridership
 from fleetcount.session import new_work_path
-from fleetcount.sinks.versioned import VersionedReadings, highest_id
+from fleetcount.sinks.readings import EXPORT, ReadingsTable, highest_id
 from fleetcount.sources.tables import read_readings, read_table
 
 
@@ -135,11 +135,8 @@ def label_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_readings(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Copy readings into a day-partitioned analytics table version; the highest issued id
-    is stored with the version."""
+    """Copy readings into a day-partitioned analytics table; the highest issued id is stored with it."""
     readings = read_readings(spark, folder)
-    store = VersionedReadings(spark, table_root or new_work_path(spark, "readings-snapshot"))
-    store.write_snapshot(readings, highest_id(readings))
-    entry = store.current_entries()[-1]
-    return spark.read.parquet(entry.path).select(
-        "id", "bus_id", "route", "passengers", "timestamp", F.col("day").cast("date"))
+    table = ReadingsTable(spark, table_root or new_work_path(spark, "readings-snapshot"))
+    table.add(readings, EXPORT, highest_id(readings))
+    return table.read(with_day=True)

@@ -1 +1 @@
-"""Writers: versioned readings tables, document tables, message topics and file exports."""
+"""Writers: the readings table, document tables, message topics and file exports."""

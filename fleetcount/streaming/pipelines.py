@@ -1,7 +1,7 @@
 """Streaming pipelines: camera messages to volumes, to readings and to the document archive;
 submissions and volume messages into readings; detector output into batch volumes.
 
-Writers into the readings table go through ``foreachBatch`` and the versioned store. A
+Writers into the readings table go through ``foreachBatch``. A
 micro-batch is known by its stream and number, so a replay adds nothing and other streams can
 load the same table. The folder of a stream's rejects names it: like the checkpoint, it belongs
 to one stream. Rejects are written before the rows, so a crash in between loses none.
@@ -9,6 +9,7 @@ to one stream. Rejects are written before the rows, so a crash in between loses
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from fleetcount.functions.detectors import MarkerDetector
 from fleetcount.functions.ids import assign_new_ids
 from fleetcount.operators import maintenance, messages, occupancy
 from fleetcount.sinks.topics import publish as publish_messages
-from fleetcount.sinks.versioned import VersionedReadings
+from fleetcount.sinks.readings import ReadingsTable
 from fleetcount.streaming.sinks import write_epoch
 
 
@@ -28,13 +29,17 @@ def _highest(*ids):
     return max(known) if known else None
 
 
-def _append_new(store: VersionedReadings, new_rows: DataFrame, stream: str, epoch: int, max_before, last,
-                kept: list[DataFrame]) -> None:
+def _part(stream: str, epoch: int) -> str:
+    """The name of a micro-batch's write.  Every new checkpoint counts from 0, so the number alone
+    does not identify a micro-batch."""
+    return f"{hashlib.sha1(stream.encode()).hexdigest()[:12]}-{epoch}"
+
+
+def _append_new(store: ReadingsTable, new_rows: DataFrame, part: str, max_before, last, kept: list[DataFrame]) -> None:
     """Append one micro-batch, then free what was cached for it."""
-    store.append(new_rows, _highest(last, max_before), epoch=epoch, known_empty=(last == max_before), stream=stream)
+    store.add(new_rows, part, _highest(last, max_before))
     for df in kept:
         df.unpersist()
-    store.compact_if_needed()
 
 
 def counted_stream(records_stream: DataFrame, detector_factory=MarkerDetector,
@@ -83,14 +88,14 @@ def volumes_stream(records_stream: DataFrame, out_root: str, detector_factory=Ma
     return counted.writeStream.foreachBatch(publish)
 
 
-def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects_root: str,
+def readings_stream(records_stream: DataFrame, store: ReadingsTable, rejects_root: str,
                     detector_factory=MarkerDetector):
     """Camera messages into the readings table by capture time.  Within a micro-batch the
     earliest record (record time, partition, offset) wins a key; keys stored before win
     over everything."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(rejects_root, epoch):
+        if store.has(part := _part(rejects_root, epoch)):
             return
         parsed = messages.parse_camera_messages(batch, dedupe=False)
         counted = occupancy.count_passengers(parsed, detector_factory, include_rejected=True).dropDuplicates(
@@ -99,8 +104,8 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
         ok = counted.where(F.col("error").isNull() & F.col("timestamp").isNotNull())
         candidates = ok.select("bus_id", "route", F.col("volume").alias("passengers"), "timestamp",
                                "record_time", "partition", "offset", "topic")
-        before = store.read(with_day=True)
-        max_before = store.max_issued_id()
+        before = store.read(with_day=True, but=part)
+        max_before = store.highest_id()
         admitted, clashes = maintenance.enforce_unique(before, candidates, ["record_time", "partition", "offset"], kept)
         untimed = counted.where(F.col("error").isNull() & F.col("timestamp").isNull()).select(
             "partition", "offset", F.col("volume_message").cast("binary").alias("value"), F.lit("no_timestamp").alias("reason"))
@@ -108,37 +113,40 @@ def readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects
             clashes.select("partition", "offset", "reason"), allowMissingColumns=True)
         write_epoch(rejects, rejects_root, epoch)
         new_rows, _, last = maintenance.append_readings(before, admitted, max_before)
-        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
+        _append_new(store, new_rows, part, max_before, last, kept)
 
     return records_stream.writeStream.foreachBatch(load)
 
 
-def arrivals_stream(records_stream: DataFrame, store: VersionedReadings, out_root: str,
+def arrivals_stream(records_stream: DataFrame, store: ReadingsTable, out_root: str,
                     detector_factory=MarkerDetector, dedupe_horizon: str | None = None):
     """Every valid camera message as a new reading under its time of storing.
 
-    A micro-batch's times start after the newest stored reading and differ by as many
-    microseconds as the new ids, which have no gaps, so no two readings share a bus and time. The
+    A micro-batch's times start now and differ by as many microseconds as the new ids, which have
+    no gaps. They start a little later where a bus already has a reading of such a time. The
     added readings stay under ``out_root/arrivals`` with their messages' offsets; the table takes
     them from there, so both always agree.
     """
     counted = counted_stream(records_stream, detector_factory, dedupe_horizon)
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(out_root, epoch):
+        if store.has(part := _part(out_root, epoch)):
             return
         batch = batch.persist()
         write_epoch(_rejected(batch), f"{out_root}/rejects", epoch)
-        now, before = time.time_ns() // 1000, store.max_issued_id()
-        recent = store.read(with_day=True).where(F.col("day") >= F.date_from_unix_date(F.lit(now // 86_400_000_000).cast("int")))
-        newest = recent.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        start = max(now, (newest or 0) + 1)
+        now, before = time.time_ns() // 1000, store.highest_id()
         valid = batch.where(F.col("error").isNull()).select(*messages.RECORD_KEY, "bus_id", "route", F.col("volume").alias("passengers"))
         numbered, last = assign_new_ids(valid, before, messages.RECORD_KEY)
-        timed = numbered.withColumn("timestamp", F.timestamp_micros(F.col("id") + F.lit(start - 1 - (before or 0))))
+        today = F.col("day") >= F.date_from_unix_date(F.lit(now // 86_400_000_000).cast("int"))
+        recent = store.read(with_day=True, but=part).where(today).select("bus_id", "timestamp")
+        while True:
+            timed = numbered.withColumn("timestamp", F.timestamp_micros(F.col("id") + F.lit(now - 1 - (before or 0))))
+            if timed.join(recent, ["bus_id", "timestamp"], "left_semi").isEmpty():
+                break
+            now += (last or 0) - (before or 0)  # a bus already has one of these times
         write_epoch(timed.select("partition", "offset", *schemas.READING_COLUMNS), f"{out_root}/arrivals", epoch)
         stored = batch.sparkSession.read.parquet(f"{out_root}/arrivals/epoch={epoch}")
-        _append_new(store, stored.select(*schemas.READING_COLUMNS), out_root, epoch, before, last, [batch])
+        _append_new(store, stored.select(*schemas.READING_COLUMNS), part, before, last, [batch])
 
     return counted.writeStream.foreachBatch(load)
 
@@ -162,35 +170,35 @@ def archive_stream(records_stream: DataFrame, out_root: str, dedupe_horizon: str
     return unique.writeStream.foreachBatch(publish)
 
 
-def submissions_stream(submissions_stream: DataFrame, store: VersionedReadings, rejects_root: str,
+def submissions_stream(submissions_stream: DataFrame, store: ReadingsTable, rejects_root: str,
                        time_source: str = "capture"):
     """Validate arriving submissions and append accepted, unseen readings, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(rejects_root, epoch):
+        if store.has(part := _part(rejects_root, epoch)):
             return
-        before = store.read(with_day=True)
-        max_before = store.max_issued_id()
+        before = store.read(with_day=True, but=part)
+        max_before = store.highest_id()
         new_rows, _, rejects, last = maintenance.ingest_submissions(
             before, batch, max_before, time_source, kept := [])
         write_epoch(rejects, rejects_root, epoch)
-        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
+        _append_new(store, new_rows, part, max_before, last, kept)
 
     return submissions_stream.writeStream.foreachBatch(load)
 
 
-def volume_readings_stream(records_stream: DataFrame, store: VersionedReadings, rejects_root: str):
+def volume_readings_stream(records_stream: DataFrame, store: ReadingsTable, rejects_root: str):
     """Counted volume messages into readings by capture time, once per epoch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(rejects_root, epoch):
+        if store.has(part := _part(rejects_root, epoch)):
             return
-        before = store.read(with_day=True)
-        max_before = store.max_issued_id()
+        before = store.read(with_day=True, but=part)
+        max_before = store.highest_id()
         volumes = messages.parse_volume_messages(batch)
         new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_before, kept := [])
         write_epoch(rejects, rejects_root, epoch)
-        _append_new(store, new_rows, rejects_root, epoch, max_before, last, kept)
+        _append_new(store, new_rows, part, max_before, last, kept)
 
     return records_stream.writeStream.foreachBatch(load)
 
