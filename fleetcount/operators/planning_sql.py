@@ -49,3 +49,12 @@ SELECT bus_id, section, CAST(count(*) AS BIGINT) AS n_frames, CAST(sum(persons)
        CAST(sum(persons) / nullif(sum(sum(persons)) OVER (PARTITION BY bus_id), 0) AS DOUBLE) AS share
 FROM counts GROUP BY bus_id, section
 """
+
+ESTIMATE_BOARDINGS = """
+WITH steps AS (
+  SELECT *, lag(passengers) OVER bus AS before, lag("timestamp") OVER bus AS before_at
+  FROM readings WHERE passengers >= 0 WINDOW bus AS (PARTITION BY bus_id ORDER BY "timestamp", id))
+SELECT route, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_readings,
+       CAST(sum(greatest(passengers - CASE WHEN "timestamp" - before_at <= INTERVAL 30 MINUTE THEN before ELSE 0 END, 0)) AS BIGINT) AS boardings
+FROM steps GROUP BY ALL
+"""

@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcount.functions.detectors import MarkerDetector
+from fleetcount.functions.ids import assign_new_ids
 from fleetcount.functions.timefmt import utc_date
-from fleetcount.operators import maintenance, messages
+from fleetcount.operators import frames, maintenance, messages, occupancy
 from fleetcount.session import new_work_path
 from fleetcount.sinks.readings import ReadingsTable
 from fleetcount.sources.tables import read_readings, read_table, table_path
@@ -72,3 +74,32 @@ def volumes_to_readings(spark: SparkSession, folder: str, table_root: str | None
     new_rows, _, rejects, last = maintenance.load_volumes(before, volumes, max_id)
     _store_new_rows(store, new_rows, last, rejects, "volumes")
     return store.read()
+
+
+def count_footage(spark: SparkSession, folder: str, table_root: str | None = None, detector_factory=MarkerDetector,
+                  size: int = 15, first_frames: int = -1, first_batches: int = -1) -> DataFrame:
+    """Count raw captured frames into readings, one for every ``size`` capture slots of a feed; returns
+    the added readings.  Counting the same footage again adds none.
+
+    ``first_frames`` and ``first_batches`` stop each feed after so many of them; negative counts all.
+    Frames that can't be counted and readings that clash are kept with a reason."""
+    store = open_store(spark, folder, table_root)
+    label = f"footage-{uuid.uuid4().hex[:12]}"
+    slots = ["bus_id", "route", "frame_no", "captured_at"]
+    captured = frames.limit_frames(read_table(spark, folder, "camera_frames"), first_frames)
+    found = occupancy.detect_objects(frames.crop_square(captured), detector_factory, slots)
+    persons = F.size(F.filter("detections", lambda d: d["class_id"] == 0))
+    found.select(*slots, F.when(F.col("error").isNull(), persons).alias("persons"), "error").write.parquet(f"{store.root}/frames/{label}")
+    counted = spark.read.parquet(f"{store.root}/frames/{label}")  # the detector runs once
+    counted.where("error is not null").write.parquet(f"{store.root}/rejects/{label}/frames")
+    batches = counted.groupBy("bus_id", "route", F.floor(F.col("frame_no") / size).cast("long").alias("batch_no")).agg(
+        F.max("captured_at").alias("timestamp"), F.max("persons").alias("passengers"))
+    batches = frames.limit_batches(batches.where("passengers is not null"), first_batches)
+    before, highest = store.read(with_day=True), store.highest_id()
+    admitted, clashes = maintenance.enforce_unique(before, batches, ["route", "batch_no"])
+    clashes.write.parquet(f"{store.root}/rejects/{label}/readings")
+    numbered, last = assign_new_ids(admitted, highest, maintenance.KEY)
+    added = f"{store.root}/added/{label}"
+    numbered.select("bus_id", "route", "batch_no", "id", "passengers", "timestamp").write.parquet(added)
+    store.add(spark.read.parquet(added), label, last)
+    return spark.read.parquet(added)

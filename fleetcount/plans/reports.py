@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcount.operators import listing, planning, quality, ridership
+from fleetcount.operators import listing, planning, quality, ridership, tracking
 from fleetcount.session import new_work_path
 from fleetcount.sinks.readings import EXPORT, ReadingsTable, highest_id
 from fleetcount.sources.tables import read_readings, read_table
@@ -140,3 +140,13 @@ def snapshot_readings(spark: SparkSession, folder: str, table_root: str | None =
     table = ReadingsTable(spark, table_root or new_work_path(spark, "readings-snapshot"))
     table.add(readings, EXPORT, highest_id(readings))
     return table.read(with_day=True)
+
+
+def estimate_boardings(spark: SparkSession, folder: str, break_seconds: int = 1800) -> DataFrame:
+    """The least number of people who boarded on each route and day."""
+    return tracking.estimate_boardings(read_readings(spark, folder), break_seconds)
+
+
+def unique_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Different people seen by each camera."""
+    return tracking.unique_passengers(read_table(spark, folder, "frame_detections"))
