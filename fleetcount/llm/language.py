@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, other ASCII signs as spaces, parts of other letters as they are.
 LETTERS_ONLY = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 UNKNOWN = "und"
@@ -63,7 +61,7 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     def identified(texts: pd.Series) -> pd.DataFrame:
         tools, rows = compressors(known), []
         for text in texts:
-            if not known or text is None or text != text or not LETTER.search(text):
+            if not known or text is None or text != text or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0, 0.0))
                 continue
             words = plain_words(text)

@@ -78,9 +78,9 @@ def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn from ``features`` and ``quality`` (1 good, 0 bad; others are left out).
 
     The weights come from about ``max_rows`` rows of each label at most, drawn by a hash; copies
-    count once there, so a large group of them can't fill the sample. The cut lies
-    halfway between two score quantiles over all labelled rows: the 99th percentile of the bad
-    and the first of the good. Without rows of both labels every text is good.
+    count once there, so a large group of them can't fill the sample. The cut is the quantile of
+    the scores of all labelled rows that puts the fewest of them on the wrong side, so a few wrong
+    labels don't move it. Without rows of both labels every text is good.
     """
     counts = {r["quality"]: r["count"] for r in labelled.where("quality in (0, 1)").groupBy("quality").count().collect()}
     sides = []
@@ -95,9 +95,30 @@ def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel:
     raw = F.aggregate(
         F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x.cast("double") * w), F.lit(0.0), lambda a, b: a + b
     )
-    bad, good = (F.percentile_approx(F.when(F.col("quality") == label, F.col("raw")), share) for label, share in ((0, 0.99), (1, 0.01)))
-    low, high = labelled.select("quality", raw.alias("raw")).agg(bad, good).first()
-    return QualityModel(weights, (low + high) / 2)
+    scored = stored(labelled.where("quality in (0, 1)").select("quality", raw.alias("raw")))
+    return QualityModel(weights, best_cut(scored))
+
+
+def best_cut(scored: DataFrame, steps: int = 1000) -> float:
+    """The score between two of ``steps`` quantiles that parts ``quality`` 0 and 1 with the fewest
+    errors; in the middle of a stretch where several do equally well."""
+    quantiles = np.unique(scored.agg(F.percentile_approx("raw", [i / steps for i in range(steps + 1)], 100 * steps)).first()[0])
+    cuts = np.concatenate([quantiles[:1], (quantiles[:-1] + quantiles[1:]) / 2])
+
+    @F.pandas_udf("int")
+    def cuts_below(raw: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, raw, side="right").astype("int32"))
+
+    counts = np.zeros((2, len(cuts) + 1), np.int64)
+    for row in scored.groupBy("quality", cuts_below("raw").alias("below")).count().collect():
+        counts[int(row["quality"]), row["below"]] = row["count"]
+    lost = np.cumsum(counts[1])[:-1]  # good ones below each cut
+    kept = counts[0].sum() - np.cumsum(counts[0])[:-1]  # bad ones above it
+    errors = lost + kept
+    first = last = int(errors.argmin())
+    while last + 1 < len(cuts) and errors[last + 1] == errors[first]:
+        last += 1
+    return float(cuts[first] + cuts[last]) / 2
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:

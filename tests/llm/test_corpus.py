@@ -171,6 +171,18 @@ def test_quality_learns_from_pairs(spark):
     assert quality.with_quality(docs.where("false"), labels, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("wrong", [0, 1])
+@pytest.mark.parametrize("share", [1, 5])
+def test_the_quality_cut_withstands_wrong_labels(spark, wrong, share):
+    """Good scores lie above 0, bad ones below; some labels are wrong on one side."""
+    draw = np.random.default_rng(share)
+    raw = np.concatenate([draw.normal(4, 1, 6_000), draw.normal(-4, 1, 2_000)])
+    label = (raw > 0).astype(int)
+    label[(label != wrong) & (draw.random(8_000) < share / 100)] = wrong
+    cut = quality.best_cut(spark.createDataFrame(zip(label.tolist(), raw.tolist()), "quality int, raw double"))
+    assert ((raw > 0) & (raw < cut)).sum() <= 12 and ((raw < 0) & (raw >= cut)).sum() <= 12
+
+
 def test_copies_count_once_in_the_quality_sample(spark, monkeypatch):
     row = lambda x: [float(x)] * quality.N_FEATURES
     copied = [(row(1), 1)] * 500 + [(row(2), 1), (row(-1), 0), (row(-2), 0)]
@@ -183,7 +195,7 @@ def test_copies_count_once_in_the_quality_sample(spark, monkeypatch):
 def test_languages_by_compression(spark):
     foreign = lambda i: " ".join(w[::-1] + "ø" for w in prose(i, 30).split())
     rows = [(i, prose(i, 30), "aa") for i in range(60)] + [(i, foreign(i), "bb") for i in range(60, 120)]
-    rows += [(200, None, "aa"), (201, "", None), (202, "12 !", "bb"), (203, prose(1, 9000), None)]
+    rows += [(200, None, "aa"), (201, "", None), (202, "12 ½ Ⅷ² !", "bb"), (203, prose(1, 9000), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     learned = language.learn_dictionaries(docs.where("doc_id % 3 <> 1"))
     found = {r.doc_id: r.f for r in docs.select("doc_id", language.identify(F.col("text"), learned).alias("f")).collect()}
