@@ -110,8 +110,9 @@ def with_json_object(recs: DataFrame, value: str = "value", large: bool = True)
         parsed = whole.select(*utf8.columns, F.when(closed, F.variant_get("_whole", "$[0]", "variant")).alias("_parsed"))
         parsed = parsed.select("*", F.when(F.lit(large) & F.col("_utf8") & is_large & is_object, F.from_json(field, _LARGE, _STRICT)).alias("_large"))
         message = F.when(F.col("_large.closed") == 1, F.col("_large.message"))
-        small = F.to_json(F.struct(*(message[name].alias(name) for name in ("timestamp", "bus_id", "route", "route_id", "volume"))))
-        v = F.coalesce("_parsed", F.when(message.isNotNull(), F.try_parse_json(small)))
+        fields = F.create_map(*(x for name in ("timestamp", "bus_id", "route", "route_id", "volume") for x in (F.lit(name), message[name])))
+        small = F.to_variant_object(F.map_filter(fields, lambda _, field: field.isNotNull()))
+        v = F.coalesce("_parsed", F.when(message.isNotNull(), small))
         frames = F.coalesce(message["frames"], F.when(message["frame"].isNotNull(), F.array(message["frame"])))
         texts = F.when(F.forall(frames, lambda f: F.schema_of_variant(f) == "STRING"),
                        F.transform(frames, lambda f: F.try_variant_get(f, "$", "string")))
