@@ -214,15 +214,6 @@ def delete_readings(readings: DataFrame, ids: DataFrame) -> DataFrame:
     return readings.join(ids.select(F.col("id").cast("long").alias("id")), "id", "left_anti")
 
 
-def to_submissions(counted: DataFrame, time_source: str = "capture") -> DataFrame:
-    """Counted camera messages as create-endpoint submissions: the three form fields as text
-    and, in capture mode, the capture time; the frames never leave the counting step."""
-    when = F.col("timestamp") if time_source == "capture" else F.current_timestamp()
-    return counted.where(F.col("error").isNull()).select(
-        F.col("bus_id").cast("string").alias("bus_id"), F.col("route").cast("string").alias("route"),
-        F.col("volume").cast("string").alias("passengers"), when.alias("timestamp"))
-
-
 def conflict_groups(rows: DataFrame) -> DataFrame:
     """``timestamp, id, conflict``: readings whose changes can affect each other share a number.
 
