@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Letters and digits in lower case; runs of anything else become one space.
-SIGNS = {i: " " for i in range(128) if not chr(i).isalnum()}
+
+class Signs(dict):
+    """What a character becomes: punctuation, symbols and white space of any script a space,
+    invisible marks such as soft hyphens nothing, and letters, digits and accents themselves."""
+
+    def __missing__(self, code: int) -> int | str | None:
+        kind = unicodedata.category(chr(code))
+        self[code] = None if kind == "Cf" else " " if kind[0] in "PSZ" or kind == "Cc" else code
+        return self[code]
+
+
+SIGNS = Signs()
 MAX_ERROR = 0.05
 #: Letters of benchmark text that are searched for in one pass over the documents.
 BLOCK_LETTERS = 4_000_000

@@ -1,7 +1,6 @@
 """Corpus operators against plain versions of themselves, on small made-up rows with odd ones."""
 
-import base64
-import hashlib
+import gzip
 import math
 import os
 import random
@@ -227,6 +226,10 @@ def test_leaks_with_edits_are_found(spark):
     assert decontamination.drop_leaks(docs, benchmark.where("false")).count() == len(texts)
 
 
+def test_punctuation_of_any_script_does_not_count():
+    assert decontamination.plain("“Don’t” — sto\u00adp… 12€、हिन्दी。") == decontamination.plain("\"Don't\" - stop... 12$, हिन्दी.") == "don t stop 12 हिन्दी"
+
+
 def test_edits_equal_the_full_table():
     draw = random.Random(4)
     for _ in range(300):
@@ -251,14 +254,44 @@ def test_archives_return_every_page(spark):
     for i, text in enumerate(html):
         raw, page = (text or "").encode(), i * 7 - 14
         to = newest[text or ""]
-        sha = base64.b32encode(hashlib.sha1(raw).digest()).decode()
-        assert tuple(got[page]) == (page, len(raw), sha, "response" if to == page else "revisit", None if to == page else to)
+        assert tuple(got[page]) == (page, len(raw), warc.sha1_base32(raw), "response" if to == page else "revisit", None if to == page else to)
     texts = {r.page_id: r.payload for r in warc.read_pages(spark, folder).collect()}
     assert all(texts[i * 7 - 14].decode() == (h or "") for i, h in enumerate(html) if newest[h or ""] == i * 7 - 14)
     warc.write_warc(pages.where("false"), folder := shared_folder(spark))
     assert warc.read_pages(spark, folder).count() == 0
 
 
+@pytest.mark.parametrize("least", [0, 100_000])
+def test_archives_keep_repeated_and_unnamed_pages(spark, least):
+    long = "y" * 50_000
+    rows = [(1, "http://a", long)] * 3 + [(1, "http://b", long), (1, "http://a", "other"), (None, "http://c", long), (None, None, "lone"), (None, None, "lone"), (7, None, None), (7, None, "")]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder := shared_folder(spark), least)
+    got = warc.payload_digests(warc.read_pages(spark, folder)).collect()
+    by = lambda values: sorted(values, key=repr)
+    assert by((r.page_id, r.payload_bytes, r.payload_digest) for r in got) == by((i, len(h or ""), warc.sha1_base32((h or "").encode())) for i, _, h in rows)
+    assert sum(r.record_type == "response" for r in got) == (len(rows) if least else 4)
+    assert all(r.refers_to == (1 if r.payload_bytes == 50_000 else 7 if r.payload_bytes == 0 else None) for r in got if r.record_type == "revisit")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records as crawlers write them: random ids, other types, plain lengths, one gzip member each."""
+
+    def record(kind, name, block, *more):
+        return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", *more, f"content-length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\nContent-Length: %d\r\n\r\n"
+    records = [
+        record("warcinfo", "i", b"software: x\r\n"), record("request", "q", b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", "r", http % 7 + b"a\r\n\r\n\xffb", "WARC-Target-URI: http://a:80/"), record("metadata", "m", b""),
+        record("response", "s", (http % 6 + b"one")[:-3], "WARC-Segment-Number: 1"), record("resource", "t", b"plain"), record("revisit", "v", b"", "WARC-Refers-To: <urn:r>"),
+        record("continuation", "s2", b"onetwo", "WARC-Segment-Origin-ID: <urn:s>", "WARC-Segment-Number: 2", f"WARC-Segment-Total-Length: {len(http % 6) + 6}"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    pages = warc.read_pages(spark, str(tmp_path))
+    assert {r.record_id: r.payload for r in pages.collect()} == {"<urn:r>": b"a\r\n\r\n\xffb", "<urn:s>": b"onetwo", "<urn:t>": b"plain", "<urn:v>": None}
+    assert {r.record_type: r.payload_bytes for r in warc.payload_digests(pages.where("record_id <> '<urn:s>'")).collect()} == {"response": 7, "resource": 5, "revisit": 7}
+
+
 def test_url_rules_and_link_trust(spark):
     link = lambda *hosts: "".join(f'<a class=x href="https://{h}/p">l</a>' for h in hosts)
     rows = [
