@@ -55,35 +55,56 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 16, share: float = 0.05, block_rows: int = 4096) -> DataFrame:
+def windows(count: int, k: int, curves: int, share: float, block_rows: int) -> tuple[int, int, int]:
+    """Curves to use, blocks on each, and blocks that a query looks through to either side.
+
+    Each window is ``share`` of its curve, but at least ten times ``k`` vectors. Where the windows
+    would add up to the whole table, one curve is looked through from end to end instead, so no
+    table takes more work than comparing all.
+    """
+    share = max(share, 10 * k / max(count, 1))
+    if curves * share >= 1:
+        blocks = max(1, -(-count // block_rows))
+        return 1, blocks, blocks
+    reach = max(3, -(-int(share * count) // (2 * block_rows)))
+    return curves, round((2 * reach + 1) / share), reach
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 16, share: float = 0.05, block_rows: int = 32_768) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, itself left out.
 
-    Takes ``vec_id`` and ``embedding``; all vectors must have the same number of components. The
-    score is the Euclidean distance. Equal distances go to the smaller ``vec_id``.
+    Takes ``vec_id`` and ``embedding``. The score is the Euclidean distance. Equal distances go to
+    the smaller ``vec_id``. Rows without ``vec_id`` take no part, nor do vectors that aren't
+    ``usable`` or whose length isn't the table's commonest (of two as common, the longer). A
+    repeated ``vec_id`` counts once, with the vector that sorts first.
 
     Equal vectors are searched once. On each curve the vectors lie in blocks of neighbouring
     places; a query looks through the blocks around its own, ``share`` of the curve, and what the
     curves find is merged. More curves and a larger share find more; their product is the part of
     all distances that is computed. Many narrow windows find more than few wide ones.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("asks"))
-    rows = stored(rows)
+    rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("asks"))
+    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    rows = rows.where(F.size("vector") == (common.n if common else 0))
+    rows = stored(rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     few = lambda ids: F.slice(F.sort_array(ids), 1, k + 1)  # a query needs no more of equal vectors
     equal = rows.groupBy("vector", F.spark_partition_id().alias("part")).agg(few(F.collect_list("vec_id")).alias("ids"), F.max("asks").alias("asks"))
     equal = equal.groupBy("vector").agg(few(F.flatten(F.collect_list("ids"))).alias("ids"), F.max("asks").alias("asks"))
 
+    most_curves = curves
+
     @F.pandas_udf("array<long>")
     def places(batch: pd.Series, parting: pd.Series) -> pd.Series:
         if not len(batch):
             return pd.Series([], dtype=object)
         points, last = np.stack(batch.to_numpy()).astype(float), parting.to_numpy()
         # the last bits part vectors that share a cell
-        return pd.Series(list(np.stack([curve_places(points, c) * 1024 + last for c in range(curves)], axis=1)))
+        return pd.Series(list(np.stack([curve_places(points, c) * 1024 + last for c in range(most_curves)], axis=1)))
 
     parting = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(1024))
     nodes = stored(equal.select(F.col("ids")[0].alias("node"), "vector", "ids", "asks", places("vector", parting).alias("places")))
     count, asked_count = nodes.agg(F.count("*"), F.count_if("asks")).first()
-    n_blocks = max(1, round(count / block_rows))
+    curves, n_blocks, reach = windows(count, k, curves, share, block_rows)
     cuts = [i / n_blocks for i in range(1, n_blocks)]
     ends = nodes.agg(*(F.percentile_approx(F.col("places")[c], cuts, 100 * n_blocks).alias(str(c)) for c in range(curves))).first() if cuts else [[]] * curves
     ends = [np.array(e, np.int64) for e in ends] if count else []
@@ -92,12 +113,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 16,
     def blocks(batch: pd.Series) -> pd.Series:
         return pd.Series([[int(np.searchsorted(e, p)) for e, p in zip(ends, own)] for own in batch], dtype=object)
 
-    reach = int(np.ceil(share * n_blocks / 2)) if n_blocks > 1 else 0
     # a block with many queries is compared by several tasks, each with its part of them
     parts = max(1, -(-asked_count * min(n_blocks, 2 * reach + 1) // (n_blocks * QUERIES_PER_TASK)))
     placed = nodes.select("node", "vector", "asks", F.posexplode(blocks("places")).alias("curve", "block"))
     dealt = placed.select("node", "vector", "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    around = F.explode(F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(n_blocks - 1))))
+    # a window at an end of the curve is as wide as any other
+    start = F.greatest(F.least(F.col("block") - reach, F.lit(n_blocks - 1 - 2 * reach)), F.lit(0))
+    around = F.explode(F.sequence(start, F.least(start + 2 * reach, F.lit(n_blocks - 1))))
     asking = placed.where("asks").select("node", "vector", "curve", around.alias("block"), F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int").alias("part"))
 
     def search(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:

@@ -343,23 +343,40 @@ def test_license_notices_wrapped_at_any_word(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(wrapped)}
 
 
-def test_nearest_vectors(spark, monkeypatch):
+def nearest_by_force(points: np.ndarray, i: int) -> list[int]:
+    far = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+    return [j for _, j in sorted((d, j) for j, d in enumerate(far.tolist()) if j != i)[:10]]
+
+
+def test_nearest_vectors_with_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 7)
     draw = np.random.default_rng(3)
     points = [draw.normal(size=8).round(1).tolist() for _ in range(900)]
     points[50:90] = [points[0]] * 40
-    rows = [*enumerate(points), (2000, None), (2010, [0.0] * 8), (2020, [float("nan")] * 8), (2030, [None] * 8), (2040, [])]
+    rows = [*enumerate(points), (2000, None), (2010, [0.0] * 8), (2020, [float("nan")] * 8), (2030, [None] * 8), (2040, []), (2050, [1.0] * 7), (None, points[3])]
+    rows += [(10, points[10]), (11, points[11]), (11, [99.0] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("clash"))
     all_ = np.array(points, np.float32).astype(float)
-    for block_rows, per_task, least in ((10_000, 8192, 1.0), (60, 8192, 0.9), (60, 7, 0.9)):
-        monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", per_task)
+    for block_rows in (10_000, 200):
         got = {}
         for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, 10, block_rows=block_rows).orderBy("query_id", "rank").collect():
-            got.setdefault(r.query_id, []).append((r.score, r.vec_id))
-        hits = 0
-        for i in range(0, 900, 10):
-            far = np.sqrt(((all_ - all_[i]) ** 2).sum(axis=1))
-            want = sorted((d, j) for j, d in enumerate(far.tolist()) if j != i)[:10]
-            hits += len({j for _, j in want} & {j for _, j in got[i]})
-        assert set(got) == set(range(0, 900, 10)) and hits / 900 >= least
-    assert neighbours.nearest(table.where("vec_id >= 2000"), F.lit(True)).count() == 0
+            got.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+        assert got == {i: [*enumerate(nearest_by_force(all_, i), 1)] for i in range(0, 900, 10)}
+    assert neighbours.nearest(table.where("vec_id >= 2000 and vec_id < 2050"), F.lit(True)).count() == 0
     assert neighbours.nearest(table.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+@pytest.mark.parametrize("count", [3_000, 12_000])
+def test_windows_find_nine_tenths(spark, count):
+    points = np.random.default_rng(count).normal(size=(count, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    want = {(i, j) for i in range(0, count, 20) for j in nearest_by_force(points.astype(float), i)}
+    assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
+
+
+def test_windows_are_the_share_asked_for():
+    for count in (0, 1, 500, 1_599, 1_700, 6_000, 51_282, 10**6, 10**9):
+        curves, blocks, reach = neighbours.windows(count, 10, 16, 0.05, 32_768)
+        part = curves * min(1, (2 * reach + 1) / blocks)
+        assert part == pytest.approx(max(0.8, min(1, 1600 / max(count, 1))), rel=0.02) and count / blocks <= 32_768 * 1.01
