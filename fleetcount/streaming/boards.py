@@ -2,7 +2,8 @@
 
 Every micro-batch leaves its own small part of the result in a folder named by its number; a
 replayed one overwrites its folder. The parts combine in any order, so late rows count like
-others, and the current board is one aggregation over the parts.
+others, and the current board is one aggregation over the parts. Old parts are folded into one from
+time to time, so a board that has run for years reads no more folders than a new one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcount.operators import messages
-from fleetcount.streaming.sinks import latest_per_key, write_epoch
+from fleetcount.streaming.sinks import board_parts, latest_per_key, newest_per_key, write_board_part, write_epoch
 
 
 # -- latest load of each bus ------------------------------------------------------------
@@ -30,14 +31,14 @@ def occupancy_stream(records_stream: DataFrame, out_root: str):
         rejects = parsed.where("reason is not null").select("topic", "partition", "offset", "value", "reason")
         write_epoch(rejects, f"{out_root}/rejects", epoch)
         valid = parsed.where("reason is null").withColumnRenamed("volume", "passengers")
-        write_epoch(_latest(valid), f"{out_root}/latest", epoch)
+        write_board_part(_latest(valid), f"{out_root}/latest", epoch, _latest)
         parsed.unpersist()
 
     return records_stream.writeStream.foreachBatch(publish)
 
 
 def live_occupancy(spark: SparkSession, out_root: str) -> DataFrame:
-    return _latest(spark.read.parquet(f"{out_root}/latest")).select("bus_id", "route", "passengers", "timestamp")
+    return _latest(board_parts(spark, f"{out_root}/latest")).select("bus_id", "route", "passengers", "timestamp")
 
 
 # -- crowding alerts ----------------------------------------------------------------------
@@ -68,20 +69,22 @@ def crowding_stream(readings_stream: DataFrame, out_root: str, limit: int = 60,
         F.lit(1).cast("long").alias("n_readings"), F.col("passengers").alias("peak_passengers"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        write_epoch(_by_hour_then_bus(batch, quiet_seconds), out_root, epoch)
+        write_board_part(_by_hour_then_bus(batch, quiet_seconds), out_root, epoch,
+                         lambda parts: _by_hour_then_bus(parts.drop("epoch"), quiet_seconds))
 
     return crowded.writeStream.foreachBatch(publish)
 
 
 def crowding_alerts(spark: SparkSession, out_root: str, quiet_seconds: float = 1800.0) -> DataFrame:
     """One row per alert; one that is still going on is there already."""
-    return _by_hour_then_bus(spark.read.parquet(out_root).drop("epoch"), quiet_seconds)
+    return _by_hour_then_bus(board_parts(spark, out_root).drop("epoch"), quiet_seconds)
 
 
 # -- camera health ------------------------------------------------------------------------
 
 #: Frame numbers whose counts are kept together; a state entry holds no more numbers than this.
 FRAMES_PER_BLOCK = 256
+BLOCK_KEY = ["bus_id", "route", "block"]
 
 
 def feed_quality_stream(detections_stream: DataFrame, out_root: str):
@@ -94,16 +97,16 @@ def feed_quality_stream(detections_stream: DataFrame, out_root: str):
         F.min("captured_at").alias("first_captured_at"), F.max("captured_at").alias("last_captured_at"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.select(
+        write_board_part(batch.select(
             "bus_id", "route", "block", "n_rows", F.size("frames").alias("n_frames"), F.size("failed").alias("n_failed"),
             F.array_min("frames").alias("first_frame_no"), F.array_max("frames").alias("last_frame_no"),
-            "first_captured_at", "last_captured_at"), out_root, epoch)
+            "first_captured_at", "last_captured_at"), out_root, epoch, lambda parts: newest_per_key(parts, BLOCK_KEY))
 
     return state.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def feed_quality(spark: SparkSession, out_root: str) -> DataFrame:
-    blocks = latest_per_key(spark, out_root, ["bus_id", "route", "block"])
+    blocks = latest_per_key(spark, out_root, BLOCK_KEY)
     feeds = blocks.groupBy("bus_id", "route").agg(
         F.sum("n_frames").alias("n_frames"), F.sum("n_failed").alias("n_failed"),
         (F.sum("n_rows") - F.sum("n_frames")).alias("n_repeats"),

@@ -21,7 +21,7 @@ from fleetcount.functions.ids import assign_new_ids
 from fleetcount.operators import maintenance, messages, occupancy
 from fleetcount.sinks.topics import publish as publish_messages
 from fleetcount.sinks.readings import ReadingsTable
-from fleetcount.streaming.sinks import write_epoch
+from fleetcount.streaming.sinks import newest_per_key, write_board_part, write_epoch
 
 
 def _highest(*ids):
@@ -225,7 +225,7 @@ def detection_volumes_stream(detections_stream: DataFrame, out_root: str, size:
         out = batch.select("bus_id", "route", "batch_no", "timestamp",
                            F.size(F.array_distinct(F.transform(scored_frames, lambda f: f["frame_no"]))).cast("int").alias("n_frames"),
                            F.array_max(F.transform(scored_frames, lambda f: f["persons"])).cast("int").alias("volume"))
-        write_epoch(out, out_root, epoch)
+        write_board_part(out, out_root, epoch, lambda parts: newest_per_key(parts, ["bus_id", "route", "batch_no"]))
 
     return state.writeStream.outputMode("update").foreachBatch(publish)
 

@@ -1,8 +1,10 @@
 """Planning reports against DuckDB, the forecast against plain means, live boards against plain
 Python with input split, shuffled and stopped midway, and blurred previews."""
 
+import glob
 import json
 import os
+import tempfile
 from datetime import timedelta
 
 import numpy as np
@@ -10,10 +12,11 @@ import pytest
 
 from fleetcount.functions import codecs
 from fleetcount.functions.detectors import OnnxYoloDetector
-from fleetcount.operators import messages, planning_sql
+from fleetcount.operators import messages, planning_sql, previews
 from fleetcount.operators.previews import blurred
 from fleetcount.plans import camera, reports, streams
 from fleetcount.sources.tables import read_readings
+from fleetcount.streaming import sinks
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.test_streams import release, staged
 
@@ -54,12 +57,32 @@ def run_in_two_parts(spark, source, scratch, job, table):
     return job(spark, live, work_root=work, max_files=1)
 
 
-def test_feed_quality_stream(spark, sf001, scratch):
+@pytest.fixture()
+def often_folded(monkeypatch, scratch):
+    """Folds a board's parts after every second micro-batch."""
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    yield
+    assert glob.glob(os.path.join(scratch, "work", "*-folded", "upto=*", "_SUCCESS"))
+
+
+def test_a_board_reads_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    root, fold = os.path.join(scratch, "board"), lambda parts: sinks.newest_per_key(parts, ["k"])
+    part = lambda epoch: spark.createDataFrame([(epoch % 4, epoch), (9, epoch)], "k int, v int")
+    for epoch in (0, 1, 2, 3, 4, 5, 5, 6, 7, 7):  # some are replayed
+        sinks.write_board_part(part(epoch), root, epoch, fold)
+        newest = {e % 4: e for e in range(epoch + 1)} | {9: epoch}
+        assert {r.k: r.v for r in sinks.latest_per_key(spark, root, ["k"]).collect()} == newest
+    folders = {os.path.dirname(f) for f in sinks.board_parts(spark, root).inputFiles()}
+    assert {f.rsplit("/", 1)[1] for f in folders} == {"upto=6", "epoch=6", "epoch=7"}
+
+
+def test_feed_quality_stream(spark, sf001, scratch, often_folded):
     got = run_in_two_parts(spark, sf001, scratch, streams.stream_feed_quality, "frame_detections")
     assert_same_rows(spark_rows(got), spark_rows(camera.feed_quality_report(spark, sf001), got.columns))
 
 
-def test_crowding_alerts(spark, sf001, scratch):
+def test_crowding_alerts(spark, sf001, scratch, often_folded):
     got = run_in_two_parts(spark, sf001, scratch, streams.stream_crowding_alerts, "readings")
     want = []
     for r in read_readings(spark, sf001).where("passengers > 60").orderBy("bus_id", "timestamp").collect():
@@ -72,7 +95,7 @@ def test_crowding_alerts(spark, sf001, scratch):
     assert found == want and len(want) > 0
 
 
-def test_live_occupancy(spark, sf001, scratch):
+def test_live_occupancy(spark, sf001, scratch, often_folded):
     got = run_in_two_parts(spark, sf001, scratch, streams.stream_live_occupancy, "volume_records")
     latest = {}
     valid = messages.parse_volume_messages(spark.read.parquet(f"{sf001}/volume_records.parquet")).where("reason is null")
@@ -94,8 +117,16 @@ def test_readings_on_arrival(spark, sf001, scratch):
     assert rejects and all(r.reason and r.value is not None for r in rejects)
 
 
-def test_previews_are_blurred(spark, sf001):
+def test_previews_are_blurred(spark, sf001, scratch, monkeypatch):
+    real = previews.last_picture
+
+    def noted(frames):
+        os.close(tempfile.mkstemp(dir=scratch)[0])
+        return real(frames)
+
+    monkeypatch.setattr(previews, "last_picture", noted)
     got = {r.bus_id: r for r in camera.anonymized_previews(spark, sf001).collect()}
+    assert len(got) <= len(os.listdir(scratch)) <= 2 * len(got)  # messages decoded
     parsed = messages.parse_camera_messages(spark.read.parquet(f"{sf001}/camera_records.parquet")).where("reason is null and timestamp is not null")
     latest = {}
     for r in parsed.orderBy("timestamp", "record_time", "partition", "offset").collect():
