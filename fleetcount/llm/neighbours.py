@@ -58,11 +58,11 @@ def usable(vector: Column) -> Column:
 def windows(count: int, k: int, curves: int, share: float, block_rows: int) -> tuple[int, int, int]:
     """Curves to use, blocks on each, and blocks that a query looks through to either side.
 
-    Each window is ``share`` of its curve, but at least ten times ``k`` vectors. Where the windows
+    Each window is ``share`` of its curve, but at least forty times ``k`` vectors. Where the windows
     would add up to the whole table, one curve is looked through from end to end instead, so no
     table takes more work than comparing all.
     """
-    share = max(share, 10 * k / max(count, 1))
+    share = max(share, 40 * k / max(count, 1))
     if curves * share >= 1:
         blocks = max(1, -(-count // block_rows))
         return 1, blocks, blocks
@@ -70,7 +70,7 @@ def windows(count: int, k: int, curves: int, share: float, block_rows: int) -> t
     return curves, round((2 * reach + 1) / share), reach
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 16, share: float = 0.05, block_rows: int = 32_768) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 20, share: float = 0.045, block_rows: int = 32_768) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, itself left out.
 
     Takes ``vec_id`` and ``embedding``. The score is the Euclidean distance. Equal distances go to

@@ -366,7 +366,7 @@ def test_nearest_vectors_with_odd_rows(spark, monkeypatch):
     assert neighbours.nearest(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
-@pytest.mark.parametrize("count", [3_000, 12_000])
+@pytest.mark.parametrize("count", [9_000, 14_000])
 def test_windows_find_nine_tenths(spark, count):
     points = np.random.default_rng(count).normal(size=(count, 32)).astype(np.float32)
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
@@ -376,7 +376,7 @@ def test_windows_find_nine_tenths(spark, count):
 
 
 def test_windows_are_the_share_asked_for():
-    for count in (0, 1, 500, 1_599, 1_700, 6_000, 51_282, 10**6, 10**9):
-        curves, blocks, reach = neighbours.windows(count, 10, 16, 0.05, 32_768)
+    for count in (0, 1, 500, 7_999, 8_500, 51_282, 10**6, 10**9):
+        curves, blocks, reach = neighbours.windows(count, 10, 20, 0.045, 32_768)
         part = curves * min(1, (2 * reach + 1) / blocks)
-        assert part == pytest.approx(max(0.8, min(1, 1600 / max(count, 1))), rel=0.02) and count / blocks <= 32_768 * 1.01
+        assert part == pytest.approx(max(0.9, min(1, 8_000 / max(count, 1))), rel=0.02) and count / blocks <= 32_768 * 1.01
