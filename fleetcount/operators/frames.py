@@ -1,9 +1,9 @@
 """Frame table jobs: crop, pack, batch into camera messages, unpack, size statistics and
 the audit export.
 
-Pixel steps run in Python workers (``mapInPandas``) on small Arrow batches and never
-shuffle raw pixels: frames are cropped and compressed where they are read, and the only
-shuffle (grouping a feed's capture slots in fifteens) moves compressed payloads, at most
+Frames are cropped by Spark's own functions; codecs run in Python workers (``mapInPandas``) on
+small Arrow batches. Raw pixels are never shuffled: frames are cropped and compressed where they
+are read, and the only shuffle (grouping a feed's capture slots in fifteens) moves compressed payloads, at most
 ``size`` per group.
 """
 
@@ -21,18 +21,6 @@ from fleetcount.functions.timefmt import iso_micros_offset
 FEED = ["bus_id", "route"]
 FRAME_KEY = ["bus_id", "route", "frame_no"]
 
-CROPPED = T.StructType([
-    T.StructField("bus_id", T.IntegerType()),
-    T.StructField("route", T.IntegerType()),
-    T.StructField("frame_no", T.LongType()),
-    T.StructField("captured_at", T.TimestampType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("channels", T.StringType()),
-    T.StructField("data", T.BinaryType()),
-    T.StructField("error", T.StringType()),
-])
-
 PACKED = T.StructType([
     T.StructField("bus_id", T.IntegerType()),
     T.StructField("route", T.IntegerType()),
@@ -67,50 +55,39 @@ def limit_batches(batches: DataFrame, n: int = -1) -> DataFrame:
     return batches if n < 0 else batches.where(F.col("batch_no") < n)
 
 
-def _flat(frames: DataFrame) -> DataFrame:
-    return frames.select(
-        *FRAME_KEY, "captured_at", F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-        F.col("image.channels").alias("channels"), F.col("image.data").alias("data"), "error")
-
-
-def _failed(row, error):
-    return {**{k: row[k] for k in ("bus_id", "route", "frame_no", "captured_at")},
-            "height": None, "width": None, "channels": None, "data": None, "error": error}
-
-
 def _crop(frames: DataFrame, region) -> DataFrame:
-
-    def one(row, _):
-        if clean(row["error"]) is not None or clean(row["data"]) is None:
-            yield _failed(row, clean(row["error"]) or "no_image")
-            return
-        h, w = int(row["height"]), int(row["width"])
-        try:
-            pixels = codecs.image_array(h, w, row["data"])
-        except codecs.FrameError as err:
-            yield _failed(row, str(err))
-            return
-        r0, r1, c0, c1 = region(h, w)
-        if r1 <= r0 or c1 <= c0:
-            yield _failed(row, "empty_crop")
-            return
-        crop = np.ascontiguousarray(pixels[r0:r1, c0:c1])
-        yield {**{k: row[k] for k in ("bus_id", "route", "frame_no", "captured_at")},
-               "height": r1 - r0, "width": c1 - c0, "channels": row["channels"], "data": crop.tobytes(), "error": None}
-
-    return map_rows(_flat(frames), one, CROPPED)
+    """Cut ``region(height, width)``, which gives the first and last row and column (ends exclusive), out of
+    each image.  Pixels stay in Spark: no Python worker holds whole images for this."""
+    flat = frames.select(
+        *FRAME_KEY, "captured_at", F.col("image.height").alias("h"), F.col("image.width").alias("w"),
+        F.col("image.channels").alias("channels"), F.col("image.data").alias("pixels"), "error")
+    h, w, pixels = F.col("h"), F.col("w"), F.col("pixels")
+    top, bottom, left, right = region(h, w)
+    fits = F.octet_length(pixels) == h.cast("long") * w * 3
+    error = (F.when(F.col("error").isNotNull(), F.when(F.col("error") == "", "no_image").otherwise(F.col("error")))
+             .when(pixels.isNull(), "no_image")
+             .when(~F.coalesce(fits, F.lit(False)), "bad_pixel_buffer")
+             .when((bottom <= top) | (right <= left), "empty_crop"))
+    checked = flat.withColumn("error", error)
+    part = lambda row, n: F.substring(pixels, (row * w + left) * 3 + 1, n * 3)
+    lines = F.transform(F.sequence(top, bottom - 1), lambda row: F.hex(part(row, right - left)))
+    crop = F.when((left == 0) & (right == w), part(top, (bottom - top) * w)).otherwise(F.unhex(F.array_join(lines, "")))
+    good = F.col("error").isNull()
+    return checked.select(
+        *FRAME_KEY, "captured_at", F.when(good, bottom - top).alias("height"), F.when(good, right - left).alias("width"),
+        F.when(good, F.col("channels")).alias("channels"), F.when(good, crop).alias("data"), "error")
 
 
 def crop_square(frames: DataFrame, x_offset: int = 75) -> DataFrame:
     """Keep all rows and columns x_offset .. min(width, height + x_offset) - 1 (the video
     camera's square); narrow frames give a narrower crop, an empty range fails the frame."""
-    return _crop(frames, lambda h, w: (0, h, x_offset, min(w, h + x_offset)))
+    return _crop(frames, lambda h, w: (F.lit(0), h, F.lit(x_offset), F.least(w, h + x_offset)))
 
 
 def crop_corner(frames: DataFrame, size: int = 512) -> DataFrame:
     """Keep the bottom-left corner of at most size x size pixels (the webcam's crop); frames
     shorter than ``size`` keep all their rows."""
-    return _crop(frames, lambda h, w: (max(0, h - size), h, 0, min(w, size)))
+    return _crop(frames, lambda h, w: (F.greatest(F.lit(0), h - size), h, F.lit(0), F.least(w, F.lit(size))))
 
 
 def pack_frames(cropped: DataFrame, codec=None, wire: str = "literal") -> DataFrame:

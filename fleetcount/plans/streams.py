@@ -16,7 +16,7 @@ from fleetcount import schemas
 from fleetcount.functions.detectors import MarkerDetector
 from fleetcount.operators import frames
 from fleetcount.plans.ingest import open_store
-from fleetcount.session import new_work_path
+from fleetcount.session import new_work_path, small_python_batches
 from fleetcount.sources.tables import stream_table
 from fleetcount.streaming import batching, boards, bulletin, clock, metrics, pipelines
 from fleetcount.streaming.sinks import latest_epoch, latest_per_key, run_available
@@ -178,7 +178,7 @@ def stream_batches(spark: SparkSession, folder: str, work_root: str | None = Non
     packed = frames.pack_frames(frames.crop_square(timed), codec)
     out = batching.batch_stream(packed, size, idle_timeout_seconds)
     writer = out.writeStream.format("parquet").option("path", f"{root}/messages")
-    with clock.timers_and_lists(spark):
+    with clock.timers_and_lists(spark), small_python_batches(spark):
         run_available(writer, f"{root}/checkpoint")
         if input_pauses:
             newest = spark.read.parquet(f"{folder.rstrip('/')}/camera_frames*.parquet").agg(F.max("_metadata.file_modification_time")).first()[0]

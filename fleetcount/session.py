@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,17 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_folder(spark)}/fleetcount/{name}-{uuid.uuid4().hex[:12]}"
 
+
+@contextmanager
+def small_python_batches(spark: SparkSession, size: str = "4m"):
+    """Jobs and streams started within hand rows to Python workers in batches of about ``size``.
+
+    A worker holds a batch several times over (as Arrow, as pandas, as Python objects), and each core
+    has a worker, so for pictures Spark's own 64 MB take gigabytes of an executor."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,10 +1,12 @@
 """Physical plan checks: filters reach the Parquet scan, columns are pruned, reports stay in
 the JVM, and counting moves no pixels through a shuffle."""
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcount.operators import listing, messages, occupancy, ridership
-from fleetcount.plans import camera, topics
+from fleetcount.plans import camera, streams, topics
 from fleetcount.sources.tables import read_readings, read_table
 
 
@@ -56,3 +58,32 @@ def test_counting_shuffles_no_payloads(spark, sf001):
 def test_each_message_is_parsed_once(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == plan.count("Relation ") > 0  # one for each table read
+
+
+@pytest.mark.parametrize("job", [camera.crop_square, camera.crop_corner])
+def test_crops_have_no_python(spark, sf001, job):
+    assert not any(node in plan_of(job(spark, sf001)) for node in PYTHON_NODES)
+
+
+class Started(Exception):
+    """Ends a job where it would start its work."""
+
+
+def _python_batch_bytes(spark) -> int:
+    """The most that a Python worker is handed at once, of 20 MB in rows of 10,000 bytes."""
+    rows = spark.range(0, 2000, 1, 1).select(F.expr("repeat('x', 10000)").alias("text"))
+    sizes = rows.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    return 10000 * sizes.agg(F.max("n")).first()[0]
+
+
+@pytest.mark.parametrize("module,start,job", [
+    (streams, "run_available", streams.stream_batches),
+])
+def test_pictures_reach_python_in_small_batches(spark, tiny, monkeypatch, module, start, job):
+    def started(*_, **__):
+        raise Started(_python_batch_bytes(spark))
+
+    monkeypatch.setattr(module, start, started)
+    with pytest.raises(Started) as seen:
+        job(spark, tiny)
+    assert seen.value.args[0] < 5_000_000
