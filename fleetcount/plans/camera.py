@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcount.functions.detectors import MarkerDetector
 from fleetcount.operators import frames, messages, occupancy, previews, quality
-from fleetcount.session import new_work_path
+from fleetcount.session import new_work_path, small_python_batches
 from fleetcount.sinks.topics import publish
 from fleetcount.sources.tables import read_table
 
@@ -41,9 +41,9 @@ def frames_to_batch_messages(spark: SparkSession, folder: str, size: int = 15, x
     frames and the messages are written beside each other under ``sink``."""
     packed = frames.pack_frames(frames.crop_square(read_table(spark, folder, "camera_frames"), x_offset), codec).persist()
     out = sink or new_work_path(spark, "camera-batches")
-    frames.quarantined(packed).write.parquet(f"{out}/quarantine")
-    batches = frames.batch_messages(packed, size)
-    publish(batches, f"{out}/messages", key="bus_id")
+    with small_python_batches(spark):
+        frames.quarantined(packed).write.parquet(f"{out}/quarantine")
+        publish(frames.batch_messages(packed, size), f"{out}/messages", key="bus_id")
     return spark.read.parquet(f"{out}/messages").select(
         "bus_id", "route", "batch_no", "timestamp", "n_frames", "frame_nos", "value")
 
@@ -53,8 +53,9 @@ def frames_to_single_messages(spark: SparkSession, folder: str, size: int = 512,
     """Webcam side: corner crop, pack and one single-frame message per good frame."""
     packed = frames.pack_frames(frames.crop_corner(read_table(spark, folder, "camera_frames"), size), codec).persist()
     out = sink or new_work_path(spark, "camera-singles")
-    frames.quarantined(packed).write.parquet(f"{out}/quarantine")
-    publish(frames.single_frame_messages(packed), f"{out}/messages", key="bus_id")
+    with small_python_batches(spark):
+        frames.quarantined(packed).write.parquet(f"{out}/quarantine")
+        publish(frames.single_frame_messages(packed), f"{out}/messages", key="bus_id")
     return spark.read.parquet(f"{out}/messages").select(
         "bus_id", "route", "frame_no", "timestamp", "crop_height", "crop_width", "value")
 

@@ -78,6 +78,8 @@ def _python_batch_bytes(spark) -> int:
 
 @pytest.mark.parametrize("module,start,job", [
     (streams, "run_available", streams.stream_batches),
+    (camera, "publish", camera.frames_to_single_messages),
+    (camera, "publish", camera.frames_to_batch_messages),
 ])
 def test_pictures_reach_python_in_small_batches(spark, tiny, monkeypatch, module, start, job):
     def started(*_, **__):
