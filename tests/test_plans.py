@@ -78,6 +78,9 @@ def _python_batch_bytes(spark) -> int:
 
 @pytest.mark.parametrize("module,start,job", [
     (streams, "run_available", streams.stream_batches),
+    (streams, "run_available", streams.stream_readings_on_arrival),
+    (streams, "run_available", streams.stream_readings),
+    (streams, "run_available", streams.stream_volumes),
     (camera, "publish", camera.frames_to_single_messages),
     (camera, "publish", camera.frames_to_batch_messages),
 ])
