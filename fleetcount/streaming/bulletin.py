stream_hourly_bulletin: keep open hours' messages in pieces, not one by one

Symptom: The bulletin spent most of its CPU time in Python, and more for each message in an open hour.
Evidence: In a profile, 95 of 145 s went into storing 200,000 messages and reading them back: Spark hands each entry of state to Python with its schema as JSON text, which is parsed every time, and looks at each value it stores.
Fix: An entry of state now holds all messages that arrived together for an hour, one array for each column. Grouping, late messages and rejects are as before. A checkpoint made before this change has another state layout, so publish its open hours first or start a new one.
Effect: at 1 GB of input CPU 634 -> 609 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1498 -> 840 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 743 -> 584 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -8,6 +8,7 @@ bring its state back.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,8 @@ HOUR_US = 3_600_000_000
 NO_HOUR = -(2**62)
 HELD = "bus_id int, route int, volume int, message_us long, record_us long, partition int, offset long"
 HELD_COLUMNS = [field.split()[0] for field in HELD.split(", ")]
+#: Python gets each entry of state with its schema as text, so an entry holds many messages, column by column.
+HELD_PIECE = ", ".join("{} array<{}>".format(*field.split()) for field in HELD.split(", "))
 #: What leaves the stateful step: a route's share of a published hour, or a message set aside.
 OUT = f"hour_us long, {HELD}, topic string, value binary, reason string, n_messages long, n_buses long, passengers long, highest int"
 OUT_COLUMNS = [field.split()[0] for field in OUT.split(", ")]
@@ -47,7 +50,7 @@ class HourDesk(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getListState("held", HELD)
+        self.held = handle.getListState("held", HELD_PIECE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         # state can only be reached before this returns, so this can't be a generator
@@ -60,11 +63,12 @@ class HourDesk(StatefulProcessor):
                 continue
             if not self.held.exists():
                 self.handle.registerTimer(due)
-            self.held.appendList(list(piece[HELD_COLUMNS].astype(int).itertuples(index=False, name=None)))
+            # Spark looks at each number of a list, but takes an array of C longs as it is
+            self.held.appendValue(tuple(array("l", piece[name].astype(int).tolist()) for name in HELD_COLUMNS))
         return iter([rows for rows in aside if len(rows)])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        shares = route_shares(pd.DataFrame(list(self.held.get()), columns=HELD_COLUMNS))
+        shares = route_shares(pd.concat([pd.DataFrame(dict(zip(HELD_COLUMNS, piece))) for piece in self.held.get()]))
         self.held.clear()
         yield outgoing(shares.assign(hour_us=int(key[0])))
 

@@ -3,12 +3,14 @@ shuffled so readings and frames arrive out of order, with a stop and restart mid
 
 import os
 import shutil
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetcount import schemas
 from fleetcount.operators import messages
 from fleetcount.plans import camera, ingest, reports, streams, topics
 from fleetcount.streaming.batching import FeedBatches
@@ -237,3 +239,23 @@ def test_hourly_bulletin_over_micro_batches_and_a_restart(spark, tiny, scratch):
     # nothing is kept for published hours
     state = spark.read.format("statestore").option("stateVarName", "held").load(os.path.join(work, "checkpoint"))
     assert state.isEmpty()
+
+
+def test_open_hours_are_kept_in_few_pieces(spark, scratch):
+    """Python reads each entry of state with its schema, so an entry holds many messages."""
+    at = lambda seconds: datetime(2026, 3, 2, 8, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+
+    def record(offset, seconds, bus_id, volume, delay=1):
+        text = f'{{"timestamp": "{at(seconds).isoformat()}", "bus_id": {bus_id}, "route": {bus_id % 2}, "volume": {volume}}}'
+        return {"topic": "volumes", "partition": 0, "offset": offset, "timestamp": at(seconds + delay), "value": text.encode()}
+
+    rows = [record(i, 10 * i, i % 5, i % 50) for i in range(300)]
+    rows += [record(300, 10, 1, 49, delay=3000), rows[7]]  # a repeated reading with another volume, a repeated record
+    live, work = os.path.join(scratch, "live"), os.path.join(scratch, "work")
+    spark.createDataFrame(rows, schemas.RECORDS).write.parquet(os.path.join(live, "volume_records.parquet"))
+    assert streams.stream_hourly_bulletin(spark, live, work, input_ends=False).isEmpty()
+    state = spark.read.format("statestore").option("stateVarName", "held").load(os.path.join(work, "checkpoint"))
+    assert 0 < state.count() < 10
+    got = sorted(map(tuple, streams.stream_hourly_bulletin(spark, live, work).drop("hour_start").collect()))
+    volumes = [[i % 50 for i in range(300) if i % 5 % 2 == route] for route in (0, 1)]
+    assert got == [(route, len(v), 3 - route, pytest.approx(sum(v) / len(v)), max(v)) for route, v in enumerate(volumes)]
