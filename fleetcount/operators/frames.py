@@ -69,9 +69,12 @@ def _crop(frames: DataFrame, region) -> DataFrame:
              .when(~F.coalesce(fits, F.lit(False)), "bad_pixel_buffer")
              .when((bottom <= top) | (right <= left), "empty_crop"))
     checked = flat.withColumn("error", error)
-    part = lambda row, n: F.substring(pixels, (row * w + left) * 3 + 1, n * 3)
-    lines = F.transform(F.sequence(top, bottom - 1), lambda row: F.hex(part(row, right - left)))
-    crop = F.when((left == 0) & (right == w), part(top, (bottom - top) * w)).otherwise(F.unhex(F.array_join(lines, "")))
+    part = lambda image, row, n: F.substring(image, (row * w + left) * 3 + 1, n * 3)
+    # only texts can be joined; the casts keep every byte
+    lines = lambda image: F.transform(F.sequence(top, bottom - 1), lambda row: part(image, row, right - left).cast("string"))
+    # a lambda copies a whole column value at each call, so the image is handed on in an array and not copied for each line
+    cut = F.transform(F.array(pixels), lambda image: F.array_join(lines(image), "").cast("binary"))[0]
+    crop = F.when((left == 0) & (right == w), part(pixels, top, (bottom - top) * w)).otherwise(cut)
     good = F.col("error").isNull()
     return checked.select(
         *FRAME_KEY, "captured_at", F.when(good, bottom - top).alias("height"), F.when(good, right - left).alias("width"),

@@ -65,6 +65,12 @@ def test_crops_have_no_python(spark, sf001, job):
     assert not any(node in plan_of(job(spark, sf001)) for node in PYTHON_NODES)
 
 
+def test_crops_copy_an_image_once(spark, sf001):
+    """Lines are cut from a lambda's variable: a column's bytes would be copied for each line."""
+    plan = camera.crop_square(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring(lambda " in plan and "substring(pixels#" not in plan
+
+
 class Started(Exception):
     """Ends a job where it would start its work."""
 
