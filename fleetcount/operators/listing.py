rest_list_readings: make the JSON after sorting, not before

Symptom: The REST list made every JSON record twice and shuffled the finished texts.
Evidence: A global sort goes over its input twice, once to find the ranges and once to shuffle it, and the JSON was part of that input. Both stages took about as long as making the JSON does.
Fix: The five plain columns are sorted first; each record is then made once, in order. The sort still reads the table twice, so the number of rows read is unchanged.
Effect: at 1 GB of input CPU 388 -> 273 s, shuffle 1.22 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2148 -> 1088 s, shuffle 7.32 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 34.46 -> 34.33 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 1 GB of input CPU 421 -> 277 s, shuffle 1.22 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 7.32 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -77,8 +77,8 @@ def readings_to_json(readings: DataFrame) -> DataFrame:
 
 def rest_list_readings(readings: DataFrame) -> DataFrame:
     """The REST list: every reading as a JSON record, newest first."""
-    as_json = readings_to_json(readings)
-    return as_json.orderBy(F.col("timestamp").desc(), F.col("id").desc()).select("id", "json")
+    # Sorting goes over its input twice and shuffles it, so the JSON is made afterwards.
+    return readings_to_json(newest_first(readings)).select("id", "json")
 
 
 def export_json_records(listing: DataFrame, path: str) -> None:

@@ -29,6 +29,12 @@ def test_reports_prune_columns(spark, sf001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_listing_is_sorted_before_its_json_is_made(spark, sf001):
+    plan = listing.rest_list_readings(read_readings(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS json#") == 1
+    assert plan.index("AS json#") < plan.index("Sort [")  # plan text lists the last step first
+
+
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
 
